@@ -83,14 +83,17 @@ def landed_lines(landing: DataFrame, spec: TableSpec) -> DataFrame:
     return with_fields.withColumn("__reason", malformed_reason(spec, F.col("__fields")))
 
 
-def parse_landed(landing: DataFrame, spec: TableSpec, well_formed_only: bool = False) -> DataFrame:
+def parse_landed(
+    landing: DataFrame, spec: TableSpec, well_formed_only: bool = False, keep: list[str] = ()
+) -> DataFrame:
     """Typed rows, one per data line per delivery, keyed by file_name,
-    landed_at and line_no.  Unparsable numbers are null and the row is kept,
-    unless ``well_formed_only`` drops the lines quarantine sets aside."""
+    landed_at and line_no (plus the ``keep`` columns of the line table).
+    Unparsable numbers are null and the row is kept, unless
+    ``well_formed_only`` drops the lines quarantine sets aside."""
     lines = landed_lines(landing, spec)
     if well_formed_only:
         lines = lines.where(F.col("__reason").isNull())
-    return lines.select(*LINE_KEY, *bound_columns(spec, F.col("__fields")))
+    return lines.select(*LINE_KEY, *keep, *bound_columns(spec, F.col("__fields")))
 
 
 def quarantine(landing: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:

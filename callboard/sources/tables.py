@@ -203,3 +203,18 @@ def load_declared_tables(
     specs = specs or DEFAULT_SPECS
     paths = resolve_table_paths(base, specs, overrides)
     return {name: read_declared_csv(spark, specs[name], paths[name]) for name in specs}
+
+
+def loaded_table_counts(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
+    """One row per declared table: dataset, rows read, declared columns."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    parts = [
+        tables[name].agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("dataset"), "rows", F.lit(len(spec.column_names)).alias("columns")
+        )
+        for name, spec in specs.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
