@@ -19,7 +19,7 @@ def lookup_join(
     left_key: str,
     right_key: str,
     how: str = "left",
-    isolate_null_keys: bool = True,
+    isolate_null_keys: bool = False,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on ``left_key = right_key``.
 
@@ -27,7 +27,8 @@ def lookup_join(
     caller wants repeated; rename before joining.  With ``isolate_null_keys``
     the rows whose key is null (they can never match) bypass the shuffle and
     are added back with null right columns, so a large share of null keys
-    does not pile into one reducer.
+    does not pile into one reducer.  Use it for row-level joins; after a
+    grouping on the key the null rows are already one row per group.
     """
     cond = left[left_key] == right[right_key]
     if how != "left" or not isolate_null_keys:

@@ -63,16 +63,27 @@ def unique_check(df: DataFrame, dataset: str, column: str, severity: str = "warn
 def table_checks(df: DataFrame, spec: TableSpec, severity: str = "warn") -> DataFrame:
     """The per-table suite of one declaration: row count, not-null for each
     listed column, uniqueness for each listed column on its own, and
-    non-negative for each numeric column (zero and null pass)."""
+    non-negative for each numeric column (zero and null pass).
+
+    With at most one uniqueness column everything is one aggregation (the
+    distinct count is planned as a grouped pre-aggregation on that column);
+    each further uniqueness column gets its own grouped count rather than
+    making Spark expand every row once per distinct column.
+    """
     checks: list[tuple[str, str | None, Column]] = []
     expected = spec.expected_rows if spec.expected_rows is not None else 0
-    checks.append(("row_count", None, F.abs(F.count(F.lit(1)) - F.lit(expected))))
+    rows = F.count(F.lit(1))
+    checks.append(("row_count", None, F.abs(rows - F.lit(expected))))
     for c in spec.not_null_columns:
         checks.append(("not_null", c, F.count_if(F.col(c).isNull())))
+    distinct = list(spec.distinct_columns)
+    if distinct:
+        first = distinct.pop(0)
+        checks.append(("unique", first, rows - F.count_distinct(F.struct(F.col(first)))))
     for c in spec.numeric_columns():
         checks.append(("non_negative", c, F.count_if(F.col(c) < 0)))
     parts = [_results(spec.dataset, severity, checks, df)]
-    parts += [unique_check(df, spec.dataset, c, severity) for c in spec.distinct_columns]
+    parts += [unique_check(df, spec.dataset, c, severity) for c in distinct]
     return reduce(DataFrame.unionByName, parts)
 
 

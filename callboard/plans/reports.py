@@ -56,7 +56,7 @@ def mailing_list(call_areas: DataFrame, staff: DataFrame, area: str = "Marketing
     """
     calls = call_areas.where(F.col("area") == F.lit(area)).select("id")
     people = staff.select(F.col("id").alias("staff_id"), "address")
-    joined = lookup_join(calls, people, "id", "staff_id")
+    joined = lookup_join(calls, people, "id", "staff_id", isolate_null_keys=True)
     return joined.select("address", extract_postcode("address").alias("post_code"))
 
 
@@ -137,7 +137,7 @@ def top_performers(
     people = staff.select(
         F.col("id").alias("staff_id"), "name", F.col("sales_amount").cast("double")
     )
-    joined = lookup_join(calls, people, "id", "staff_id")
+    joined = lookup_join(calls, people, "id", "staff_id", isolate_null_keys=True)
     best = top_n_per_group(joined, ["area"], "sales_amount", n)
     return best.select("name", "area", "sales_amount")
 
@@ -187,7 +187,7 @@ def sales_leaderboard(call_areas: DataFrame, staff: DataFrame) -> DataFrame:
     people = staff.select(
         F.col("id").alias("staff_id"), "name", F.col("sales_amount").cast("double")
     )
-    joined = lookup_join(call_areas.select("id", "area"), people, "id", "staff_id")
+    joined = lookup_join(call_areas.select("id", "area"), people, "id", "staff_id", isolate_null_keys=True)
     ranked = distributed_rank(joined.select("id", "name", "area", "sales_amount"), "area", "sales_amount")
     return ranked.select("id", "name", "area", "sales_amount", F.col("rank").cast("int"))
 
