@@ -22,13 +22,20 @@ from callboard.sources.tables import TableSpec, Tables
 
 log = logging.getLogger(__name__)
 
-# Ordering of the ranked reports inside their single output file.
+# Ranked reports keep their order inside the output file: (measure, tie keys).
 REPORT_FILE_ORDER = {
-    "top_callers": [F.col("sum_calls_successful").desc_nulls_last(), F.col("id").asc_nulls_last(), F.col("name").asc_nulls_last()],
-    "top_products": [F.col("amount").desc_nulls_last(), F.col("product_sold").asc_nulls_last()],
+    "top_callers": ("sum_calls_successful", ["id", "name"]),
+    "top_products": ("amount", ["product_sold"]),
 }
 
 
+def _file_order(name: str):
+    if name not in REPORT_FILE_ORDER:
+        return None
+    measure, ties = REPORT_FILE_ORDER[name]
+    return [F.col(measure).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in ties]
+
+
 class ValidationFailed(RuntimeError):
     """Raised by ``require_valid`` with the failing check rows attached."""
 
@@ -72,7 +79,7 @@ def gated_report_job(
         df = build_report(name, tables)
         if write:
             path = f"{output.rstrip('/')}/{name}"
-            write_single_csv(df, path, REPORT_FILE_ORDER.get(name))
+            write_single_csv(df, path, _file_order(name))
             rows = read_report_csv(spark, path, REPORT_SCHEMAS[name]).count()
         else:
             rows = df.count()
