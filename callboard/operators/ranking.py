@@ -50,7 +50,9 @@ def top_n_per_group(
     return ranked if rank_name else ranked.drop(name)
 
 
-def distributed_rank(df: DataFrame, group: str, measure: str, name: str = "rank") -> DataFrame:
+def distributed_rank(
+    df: DataFrame, group: str, measure: str, name: str = "rank", counts: DataFrame | None = None
+) -> DataFrame:
     """``rank`` of ``measure`` descending (nulls last) within ``group``, for
     groups too large for one task.
 
@@ -68,11 +70,14 @@ def distributed_rank(df: DataFrame, group: str, measure: str, name: str = "rank"
     4. raw rows join their (group, value) rank; nulls match null-safely.
 
     The ranked value table is checkpointed so the range boundaries and
-    partition ids stay fixed if tasks are recomputed.
+    partition ids stay fixed if tasks are recomputed.  ``counts`` may supply
+    step 1 (columns group, measure, ``__n``) when it is cheaper to derive
+    than from ``df`` itself.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(group, measure).agg(F.count(F.lit(1)).alias("__n"))
+    if counts is None:
+        counts = df.groupBy(group, measure).agg(F.count(F.lit(1)).alias("__n"))
     ranged = counts.repartitionByRange(
         parts, F.col(group).asc_nulls_first(), F.col(measure).desc_nulls_last()
     ).withColumn("__pid", F.spark_partition_id())

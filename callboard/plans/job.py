@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.operators.quality import table_quality, validation_results
-from callboard.plans.reports import REPORT_SCHEMAS, REPORTS, build_report
+from callboard.plans.reports import REPORTS, build_report
 from callboard.session import scratch_path
-from callboard.sources.sinks import read_report_csv, write_single_csv
+from callboard.sources.sinks import write_single_csv
 from callboard.sources.tables import TableSpec, Tables
 
 log = logging.getLogger(__name__)
@@ -78,9 +79,14 @@ def gated_report_job(
     for name in REPORTS:
         df = build_report(name, tables)
         if write:
-            path = f"{output.rstrip('/')}/{name}"
-            write_single_csv(df, path, _file_order(name))
-            rows = read_report_csv(spark, path, REPORT_SCHEMAS[name]).count()
+            # The report is computed once, in parallel, then written by one
+            # task and counted from the stored copy.
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                write_single_csv(df, f"{output.rstrip('/')}/{name}", _file_order(name))
+                rows = df.count()
+            finally:
+                df.unpersist()
         else:
             rows = df.count()
         result.append((name, write, rows))

@@ -180,6 +180,8 @@ def sales_leaderboard(call_areas: DataFrame, staff: DataFrame) -> DataFrame:
     """Every call row ranked by its employee's sales within the department.
 
     Equal amounts share a rank and the next skips (1, 1, 3); nulls rank last.
+    The number of joined rows per (area, amount) is derived from per-id
+    counts of both tables, so the row-level join runs once, for the output.
     Columns: id, name, area, sales_amount, rank.
     """
     from callboard.operators.ranking import distributed_rank
@@ -188,7 +190,19 @@ def sales_leaderboard(call_areas: DataFrame, staff: DataFrame) -> DataFrame:
         F.col("id").alias("staff_id"), "name", F.col("sales_amount").cast("double")
     )
     joined = lookup_join(call_areas.select("id", "area"), people, "id", "staff_id", isolate_null_keys=True)
-    ranked = distributed_rank(joined.select("id", "name", "area", "sales_amount"), "area", "sales_amount")
+    call_counts = call_areas.groupBy("id", "area").agg(F.count(F.lit(1)).alias("calls"))
+    staff_counts = (
+        people.where(F.col("staff_id").isNotNull())
+        .groupBy("staff_id", "sales_amount")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+    pairs = lookup_join(call_counts, staff_counts, "id", "staff_id")
+    counts = pairs.groupBy("area", "sales_amount").agg(
+        F.sum(F.col("calls") * F.coalesce(F.col("records"), F.lit(1))).alias("__n")
+    )
+    ranked = distributed_rank(
+        joined.select("id", "name", "area", "sales_amount"), "area", "sales_amount", counts=counts
+    )
     return ranked.select("id", "name", "area", "sales_amount", F.col("rank").cast("int"))
 
 
