@@ -20,8 +20,3 @@ def ratio_of_sums(numerator: str, denominator: str) -> Column:
     the denominator sums to zero.
     """
     return safe_ratio(F.sum(numerator), F.sum(denominator))
-
-
-def count_or_zero(c: Column) -> Column:
-    """An aggregate count that reads 0, never null, over empty input."""
-    return F.coalesce(c, F.lit(0)).cast("bigint")

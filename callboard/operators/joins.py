@@ -48,12 +48,12 @@ def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFram
 
 
 def unmatched_rows(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Rows of ``left`` whose key is null or has no partner in ``right``."""
-    keys = distinct_keys(right, right_key, "__key")
-    keyed = left.join(keys, left[left_key] == keys["__key"], "left_anti")
-    return keyed.unionByName(left.where(F.col(left_key).isNull()))
-
+    """Rows of ``left`` whose key is null or has no partner in ``right``.
 
-def key_counts(df: DataFrame, key: str, name: str = "n", alias: str | None = None) -> DataFrame:
-    """Rows per key, nulls included as their own group."""
-    return df.groupBy(F.col(key).alias(alias or key)).agg(F.count(F.lit(1)).alias(name))
+    Null keys skip the anti join (they can never match), so they do not
+    crowd one reducer; the right side is reduced to its distinct keys.
+    """
+    keys = distinct_keys(right, right_key, "__key")
+    keyed = left.where(F.col(left_key).isNotNull())
+    unmatched = keyed.join(keys, keyed[left_key] == keys["__key"], "left_anti")
+    return unmatched.unionByName(left.where(F.col(left_key).isNull()))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions.addresses import PART_NAMES, PART_PATTERNS, address_parts, part_fails
 from callboard.functions.text import spelling_key
-from callboard.operators.joins import distinct_keys
+from callboard.operators.joins import distinct_keys, unmatched_rows
 from callboard.sources.tables import Tables
 
 # Address parts in check order and the check names used for them.
@@ -109,14 +109,9 @@ UNION ALL SELECT 'postcode', postcode, postcode = 0 FROM c
 def orphan_deals(deals: DataFrame, call_areas: DataFrame) -> DataFrame:
     """Deals whose caller is null ('null_caller') or has no call_areas row
     ('unknown_caller'); staff is not consulted.  Deal columns plus reason."""
-    null_caller = deals.where(F.col("caller_id").isNull()).withColumn("reason", F.lit("null_caller"))
-    ids = distinct_keys(call_areas, "id", "__call_id")
-    unknown = (
-        deals.where(F.col("caller_id").isNotNull())
-        .join(ids, F.col("caller_id") == F.col("__call_id"), "left_anti")
-        .withColumn("reason", F.lit("unknown_caller"))
-    )
-    return null_caller.unionByName(unknown)
+    orphans = unmatched_rows(deals, call_areas, "caller_id", "id")
+    reason = F.when(F.col("caller_id").isNull(), F.lit("null_caller")).otherwise(F.lit("unknown_caller"))
+    return orphans.withColumn("reason", reason)
 
 
 ORPHAN_DEALS_SQL = """

@@ -174,8 +174,10 @@ def parse_landed_call_areas_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_landed_rows_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the quarantine of every declared dataset as its own table and
+    return it as written."""
     t = Tables(spark, base)
-    return quarantine(t.csv_landing, t.specs())
+    return write_table(quarantine(t.csv_landing, t.specs()), f"{scratch_path(spark, 'quarantine')}/quarantine")
 
 
 def landed_file_audit_job(spark: SparkSession, base: str) -> DataFrame:

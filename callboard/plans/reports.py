@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions.addresses import extract_postcode
 from callboard.functions.numbers import safe_ratio
+from callboard.operators.aggregates import grouped_sum, ratio_of_sums
 from callboard.operators.joins import lookup_join
 from callboard.operators.ranking import top_k, top_n_per_group
 from callboard.sources.tables import Tables
@@ -104,7 +105,7 @@ def department_summary(call_areas: DataFrame, staff: DataFrame) -> DataFrame:
     figures = _joined_area_figures(call_areas, staff)
     return figures.groupBy("area").agg(
         F.sum("sales").alias("sum_sales"),
-        safe_ratio(F.sum("ok"), F.sum("made")).alias("successful_ratio"),
+        ratio_of_sums("ok", "made").alias("successful_ratio"),
     )
 
 
@@ -119,7 +120,7 @@ def department_summary_rollup(call_areas: DataFrame, staff: DataFrame) -> DataFr
     return figures.rollup("area").agg(
         F.grouping("area").cast("boolean").alias("is_total"),
         F.sum("sales").alias("sum_sales"),
-        safe_ratio(F.sum("ok"), F.sum("made")).alias("successful_ratio"),
+        ratio_of_sums("ok", "made").alias("successful_ratio"),
     ).select("area", "is_total", "sum_sales", "successful_ratio")
 
 
@@ -148,11 +149,7 @@ def top_products(deals: DataFrame, country: str = "Netherlands", k: int = 3) ->
     amount is units, not money; negative quantities count.
     Columns: product_sold, amount.
     """
-    sold = (
-        deals.where(F.col("country") == F.lit(country))
-        .groupBy("product_sold")
-        .agg(F.sum("quantity").alias("amount"))
-    )
+    sold = grouped_sum(deals.where(F.col("country") == F.lit(country)), ["product_sold"], "quantity", "amount")
     return top_k(sold, "amount", k, ["product_sold"])
 
 
