@@ -196,3 +196,40 @@ def append_landed_call_areas_job(spark: SparkSession, base: str) -> DataFrame:
 def latest_landed_call_counts_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return latest_landed_call_counts(t.csv_landing, t.specs()["call_areas"])
+
+
+def quarantine_summary(landing: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
+    """Malformed landed lines per file, dataset and reason, to send back to
+    the sender of each file.  Columns: file_name, dataset, reason, lines,
+    deliveries, first_line_no."""
+    q = quarantine(landing, specs)
+    return q.groupBy("file_name", "dataset", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("landed_at").alias("deliveries"),
+        F.min("line_no").alias("first_line_no"),
+    )
+
+
+def caller_activity_trend(landing: DataFrame, spec: TableSpec) -> DataFrame:
+    """Deal lines and units per caller and business day from the first
+    delivery of each landed deal file, with the change in units against the
+    caller's previous day with deals.  Columns: caller_id, batch_date, lines,
+    units, units_change."""
+    first = first_deliveries(landing.where(F.col("dataset") == spec.dataset))
+    lines = parse_landed(landing, spec, well_formed_only=True, keep=["batch_date"])
+    kept = lines.join(first, ["file_name", "landed_at"], "left_semi").where(F.col("caller_id").isNotNull())
+    daily = kept.groupBy("caller_id", "batch_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
+    )
+    previous = F.lag("units").over(Window.partitionBy("caller_id").orderBy("batch_date"))
+    return daily.withColumn("units_change", F.col("units") - previous)
+
+
+def quarantine_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return quarantine_summary(t.csv_landing, t.specs())
+
+
+def caller_activity_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return caller_activity_trend(t.csv_landing, t.specs()["deals"])

@@ -157,3 +157,50 @@ def test_parse_edge_lines(spark):
     }
     reasons = {r.line_no: r.reason for r in quarantine(landing, {"deals": DEALS}).collect()}
     assert reasons == {3: "bad_number", 4: "field_count", 5: "field_count", 8: "bad_number"}
+
+
+def test_quarantine_summary(landed):
+    from callboard.plans.landing_jobs import quarantine_summary
+
+    t, specs, lines = landed
+    got = {(r.file_name, r.dataset, r.reason): (r.lines, r.deliveries, r.first_line_no)
+           for r in quarantine_summary(t.csv_landing, specs).collect()}
+    want = {}
+    for r in lines:
+        if r["dataset"] in specs and ref.is_data(r):
+            why = ref.reason(r, specs[r["dataset"]])
+            if why:
+                k = (r["file_name"], r["dataset"], why)
+                n, d, first = want.get(k, (0, set(), None))
+                d = d | {r["landed_at"]}
+                want[k] = (n + 1, d, r["line_no"] if first is None else min(first, r["line_no"]))
+    assert got == {k: (n, len(d), f) for k, (n, d, f) in want.items()}
+
+
+def test_caller_activity_trend(landed):
+    from callboard.plans.landing_jobs import caller_activity_trend
+
+    t, specs, lines = landed
+    spec = specs["deals"]
+    first = ref.first_landed([r for r in lines if r["dataset"] == "deals"])
+    dates = {(r["file_name"], r["landed_at"], r["line_no"]): r["batch_date"] for r in lines}
+    daily = {}
+    for p in ref.parse(lines, spec, well_formed_only=True):
+        row = dict(zip(["file_name", "landed_at", "line_no", *spec.column_names], p))
+        if first[row["file_name"]] != row["landed_at"] or row["caller_id"] is None:
+            continue
+        k = (row["caller_id"], dates[(p[0], p[1], p[2])])
+        n, u = daily.get(k, (0, None))
+        q = row["quantity"]
+        daily[k] = (n + 1, u if q is None else (u or 0) + q)
+    got = {(r.caller_id, r.batch_date): (r.lines, r.units, r.units_change)
+           for r in caller_activity_trend(t.csv_landing, spec).collect()}
+    want = {}
+    for caller in {c for c, _ in daily}:
+        prev = None
+        for day in sorted(d for c, d in daily if c == caller):
+            n, u = daily[(caller, day)]
+            change = None if (u is None or prev is None) else u - prev
+            want[(caller, day)] = (n, u, change)
+            prev = u
+    assert got == want
