@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callboard.session import reliable_checkpoint
+
 
 def _desc_nulls_last(c) -> Column:
     return (F.col(c) if isinstance(c, str) else c).desc_nulls_last()
@@ -85,13 +87,15 @@ def distributed_rank(
     ahead = inside.orderBy(F.col(measure).desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    local = ranged.select(
-        "__pid",
-        group,
-        measure,
-        F.coalesce(F.sum("__n").over(ahead), F.lit(0)).alias("__ahead"),
-        F.sum("__n").over(inside).alias("__total"),
-    ).checkpoint(eager=True)
+    local = reliable_checkpoint(
+        ranged.select(
+            "__pid",
+            group,
+            measure,
+            F.coalesce(F.sum("__n").over(ahead), F.lit(0)).alias("__ahead"),
+            F.sum("__n").over(inside).alias("__total"),
+        )
+    )
     totals = local.groupBy("__pid", group).agg(F.max("__total").alias("__total"))
     earlier = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects on a large cluster.  They are not
 # forced on the caller's session; ``apply_recommended_conf`` sets only those
@@ -28,20 +29,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and report folders
-    below it.  The setting must name storage every executor can reach; the
-    library never falls back to a machine-local folder.
+    below it.  On a cluster the setting must name storage every executor can
+    reach, and a missing setting is an error.  Only a single-machine session
+    (master ``local``), whose executors share the machine's disk, gets a
+    fresh temporary folder when the setting is missing.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="callboard-checkpoints-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example an HDFS or object-store folder)"
         )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/callboard/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and cut its lineage, so a
+    lost executor does not send recomputation back to the sources."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
