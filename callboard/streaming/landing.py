@@ -212,7 +212,8 @@ class TopProducts(FirstDeliveryJob):
 
 def _line_order(spec: TableSpec) -> F.Column:
     """A struct ordering lines by arrival (landed_at, file_name, line_no)
-    that carries the parsed values; min picks the first arrival."""
+    that carries the parsed values; min picks the first arrival, max the
+    newest."""
     return F.struct(
         F.col("landed_at").alias("landed_at"),
         F.col("file_name").alias("file_name"),
@@ -221,6 +222,16 @@ def _line_order(spec: TableSpec) -> F.Column:
     )
 
 
+def _line_order_ddl(spec: TableSpec) -> str:
+    """Schema of a per-id log holding ``_line_order`` structs as ``best``."""
+    fields = ", ".join(f"{n}: {t}" for n, t in zip(spec.column_names, spec.column_types) if n != "id")
+    return f"id bigint, best struct<landed_at: timestamp, file_name: string, line_no: int, {fields}>"
+
+
+def _unpack(spec: TableSpec) -> list:
+    return [F.col(f"best.{c}").alias(c) for c in spec.column_names if c != "id"]
+
+
 class LandingIngest:
     """Restartable load of landed deal lines into the deals table.
 
@@ -245,15 +256,9 @@ class LandingIngest:
             batch.unpersist()
 
     def winners(self, spark: SparkSession) -> DataFrame:
-        cands = read_batches(spark, f"{self.folder}/candidates", self._candidate_ddl())
+        cands = read_batches(spark, f"{self.folder}/candidates", _line_order_ddl(self.spec))
         best = cands.groupBy("id").agg(F.max("best").alias("best"))
-        return best.select("id", *[F.col(f"best.{c}").alias(c) for c in self.spec.column_names if c != "id"])
-
-    def _candidate_ddl(self) -> str:
-        fields = ", ".join(
-            f"{n}: {t}" for n, t in zip(self.spec.column_names, self.spec.column_types) if n != "id"
-        )
-        return f"id bigint, best struct<landed_at: timestamp, file_name: string, line_no: int, {fields}>"
+        return best.select("id", *_unpack(self.spec))
 
     def run(self, stream: DataFrame, deals: DataFrame) -> DataFrame:
         spark = deals.sparkSession
@@ -291,14 +296,9 @@ def first_arrivals(stream: DataFrame, spec: TableSpec, folder: str) -> DataFrame
     run_until_caught_up(
         first.writeStream.outputMode("update").foreachBatch(log_updates), f"{folder}/checkpoint"
     )
-    spark = stream.sparkSession
-    fields = ", ".join(f"{n}: {t}" for n, t in zip(spec.column_names, spec.column_types) if n != "id")
-    ddl = f"id bigint, best struct<landed_at: timestamp, file_name: string, line_no: int, {fields}>"
-    updates = read_batches(spark, f"{folder}/updates", ddl)
+    updates = read_batches(stream.sparkSession, f"{folder}/updates", _line_order_ddl(spec))
     best = updates.groupBy("id").agg(F.min("best").alias("best"))
-    return best.select(
-        "id", *[F.col(f"best.{c}").alias(c) for c in spec.column_names if c != "id"], F.col("best.landed_at").alias("landed_at")
-    )
+    return best.select("id", *_unpack(spec), F.col("best.landed_at").alias("landed_at"))
 
 
 def hourly_arrivals(stream: DataFrame, folder: str) -> DataFrame:
