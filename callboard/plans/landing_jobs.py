@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from callboard.session import scratch_path
 from callboard.sources.landing import (
-    fields_of,
     first_deliveries,
     header_matches,
     is_data_line,
     malformed_reason,
     parse_landed,
     quarantine,
+    with_fields,
 )
 from callboard.sources.tables import TableSpec, Tables
 
@@ -63,7 +63,7 @@ def landed_file_audit(landing: DataFrame, specs: dict[str, TableSpec], late_hour
         malformed = F.when(is_ds, m) if malformed is None else malformed.when(is_ds, m)
     data = is_data_line()
     per_delivery = (
-        landing.withColumn("__fields", fields_of("line"))
+        with_fields(landing)
         .groupBy("file_name", "landed_at")
         .agg(
             F.first("dataset").alias("dataset"),

@@ -40,6 +40,17 @@ def fields_of(line="line") -> Column:
     )
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """``lines`` plus their split fields as column ``__fields``.
+
+    The fields come out of a generator (exactly one output row per line), so
+    a filter on anything derived from them is not pushed beneath it with the
+    split inlined once per reference: the regular-expression split runs once
+    per line.
+    """
+    return lines.select("*", F.explode(F.array(fields_of("line"))).alias("__fields"))
+
+
 def is_data_line() -> Column:
     """A data line: after the header and not empty."""
     return (F.col("line_no") > 1) & (F.col("line") != "")
@@ -78,9 +89,8 @@ def malformed_reason(spec: TableSpec, fields: Column) -> Column:
 
 def landed_lines(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """Data lines of one dataset with their fields and malformed reason."""
-    lines = landing.where((F.col("dataset") == F.lit(spec.dataset)) & is_data_line())
-    with_fields = lines.withColumn("__fields", fields_of("line"))
-    return with_fields.withColumn("__reason", malformed_reason(spec, F.col("__fields")))
+    lines = with_fields(landing.where((F.col("dataset") == F.lit(spec.dataset)) & is_data_line()))
+    return lines.withColumn("__reason", malformed_reason(spec, F.col("__fields")))
 
 
 def parse_landed(
@@ -100,15 +110,14 @@ def quarantine(landing: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     """Every malformed data line of every declared dataset, text unchanged,
     with the reason.  Columns: file_name, dataset, landed_at, line_no, line,
     reason."""
-    data = landing.where(is_data_line() & F.col("dataset").isin(list(specs)))
-    fields = fields_of("line")
+    data = with_fields(landing.where(is_data_line() & F.col("dataset").isin(list(specs))))
     reason = None
     for name, spec in specs.items():
         branch = malformed_reason(spec, F.col("__fields"))
         reason = (F.when(F.col("dataset") == name, branch)) if reason is None else reason.when(
             F.col("dataset") == name, branch
         )
-    with_reason = data.withColumn("__fields", fields).withColumn("reason", reason)
+    with_reason = data.withColumn("reason", reason)
     return with_reason.where(F.col("reason").isNotNull()).select(
         "file_name", "dataset", "landed_at", "line_no", "line", "reason"
     )
