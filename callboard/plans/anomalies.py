@@ -172,14 +172,16 @@ SELECT * FROM (
 def repeated_keys(df: DataFrame, dataset: str, key: str = "id") -> DataFrame:
     """Non-null keys with several rows: rows, and distinct whole rows.
 
-    Two grouped passes: rows collapse to distinct contents first (exact
-    copies of a hot key become one row map-side), then per key.
+    Only the key is shuffled to find repeated keys; whole rows are grouped
+    only for those keys (a semi join, broadcast when the repeated keys are
+    few), so the common case of unique keys never moves whole rows.
     """
-    contents = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = contents.groupBy(key).agg(
-        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
-    return per_key.where(F.col("rows") > 1).select(
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = counts.where(F.col("rows") > 1)
+    rows = df.join(repeated.select(key), key, "left_semi")
+    contents = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+    distinct = contents.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return repeated.join(distinct, key).select(
         F.lit(dataset).alias("dataset"), F.col(key).cast("bigint").alias("id"), "rows", "distinct_rows"
     )
 

@@ -55,5 +55,5 @@ def stream_hourly_arrivals_job(spark: SparkSession, base: str) -> DataFrame:
 
 def restartable_landing_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    ingest = LandingIngest(t.specs()["deals"], scratch_path(spark, "landing-ingest"))
+    ingest = LandingIngest(t.specs(), scratch_path(spark, "landing-ingest"))
     return ingest.run(_landing(spark, base), t.deals)

@@ -235,20 +235,22 @@ def _unpack(spec: TableSpec) -> list:
 class LandingIngest:
     """Restartable load of landed deal lines into the deals table.
 
-    Each micro-batch writes its malformed lines to the quarantine and the
-    newest well-formed line per deal id to a candidates log; after the
-    stream has caught up, the merged table (deals rows of ids without a
-    candidate, plus the newest candidate per id) is written once.
+    Each micro-batch writes the malformed lines of every declared dataset to
+    the quarantine and the newest well-formed deal line per deal id to a
+    candidates log; after the stream has caught up, the merged table (deals
+    rows of ids without a candidate, plus the newest candidate per id) is
+    written once.
     """
 
-    def __init__(self, spec: TableSpec, folder: str):
-        self.spec = spec
+    def __init__(self, specs: dict[str, TableSpec], folder: str, dataset: str = "deals"):
+        self.specs = specs
+        self.spec = specs[dataset]
         self.folder = folder.rstrip("/")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(quarantine(batch, {self.spec.dataset: self.spec}), f"{self.folder}/quarantine", batch_id)
+            write_batch(quarantine(batch, self.specs), f"{self.folder}/quarantine", batch_id)
             rows = parse_landed(batch, self.spec, well_formed_only=True).where(F.col("id").isNotNull())
             best = rows.groupBy("id").agg(F.max(_line_order(self.spec)).alias("best"))
             write_batch(best, f"{self.folder}/candidates", batch_id)

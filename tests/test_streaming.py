@@ -153,9 +153,9 @@ def test_hourly_arrivals(spark, staged):
 def test_ingest_equals_batch_merge(spark, staged):
     t, _ = staged
     spec = t.specs()["deals"]
-    ingest = LandingIngest(spec, tempfile.mkdtemp(prefix="ingest-"))
+    ingest = LandingIngest(t.specs(), tempfile.mkdtemp(prefix="ingest-"))
     got = _run_twice(spark, staged, lambda s: ingest.run(s, t.deals))
     want = upsert_landed_deals(t.deals, t.csv_landing, spec)
     assert sorted(map(tuple, got.collect()), key=_key) == sorted(map(tuple, want.collect()), key=_key)
     q = sorted(map(tuple, ingest.quarantined(spark).collect()))
-    assert q == sorted(map(tuple, quarantine(t.csv_landing, {"deals": spec}).collect()))
+    assert q == sorted(map(tuple, quarantine(t.csv_landing, t.specs()).collect()))
