@@ -6,7 +6,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-import landing_reference as ref
+import landing_rules as ref
 from callboard.plans.landing_jobs import (
     append_landed_call_areas,
     landed_file_audit,

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-import landing_reference as ref
+import landing_rules as ref
 from callboard.plans.landing_jobs import upsert_landed_deals
 from callboard.sources.landing import parse_landed, quarantine
 from callboard.sources.tables import Tables
