@@ -8,20 +8,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this library expects on a large cluster.  They are not
-# forced on the caller's session; ``apply_recommended_conf`` sets only those
-# the session has left at their defaults.
+# forced on the caller's session; ``apply_recommended_conf`` sets them.
 RECOMMENDED_CONF = {
+    # Re-plan at run time: broadcast sides that turn out small, split skewed
+    # join partitions, merge tiny shuffle partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Keyed stream state (first arrival of every deal id) can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the recommended options that the session does not set itself."""
+    """Set the recommended options on a session that has not chosen them.
+
+    Call it before starting stream jobs: the state store of a checkpoint
+    cannot change between runs.
+    """
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
+        if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
 
 
