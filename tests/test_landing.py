@@ -4,7 +4,6 @@ against a plain-Python statement of the rules over whole sample tables."""
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 import landing_rules as ref
 from callboard.plans.landing_jobs import (

@@ -1,7 +1,6 @@
 """Quality checks: the cross-table cases and the per-table rules."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from callboard.operators.quality import cross_table_verdict, table_checks, validation_results
 from callboard.sources.tables import TableSpec

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import landing_rules as ref
 from callboard.plans.landing_jobs import upsert_landed_deals
-from callboard.sources.landing import parse_landed, quarantine
+from callboard.sources.landing import quarantine
 from callboard.sources.tables import Tables
 from callboard.streaming.landing import (
     DailyUnits,
