@@ -51,7 +51,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_sql(spark, name, folder):
     job, sql = CASES[name]

@@ -2,6 +2,8 @@
 and column pruning reach the scan, and no Python evaluation sits in the
 report plans."""
 
+from pyspark.sql import functions as F
+
 from callboard.plans import activity, reports
 from callboard.sources.tables import Tables
 from conftest import data_dir
@@ -54,3 +56,19 @@ def test_results_do_not_depend_on_partitioning(spark):
         t.staff.repartition(7), t.call_areas.repartition(3), t.deals.repartition(11)
     )
     assert sorted(map(tuple, shuffled.collect()), key=str) == base
+
+
+def test_reports_do_not_depend_on_row_order(spark):
+    t = _tables(spark)
+    plain = {"staff": t.staff, "call_areas": t.call_areas, "deals": t.deals}
+    shuffled = {k: v.orderBy(F.rand(3)).repartition(5) for k, v in plain.items()}
+    def rows(df):
+        # Double sums depend on addition order only in the last bits.
+        return sorted(
+            (tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr
+        )
+
+    for name in reports.REPORTS:
+        a = rows(reports.build_report(name, plain))
+        b = rows(reports.build_report(name, shuffled))
+        assert a == b, name
