@@ -233,3 +233,142 @@ def quarantine_summary_job(spark: SparkSession, base: str) -> DataFrame:
 def caller_activity_trend_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return caller_activity_trend(t.csv_landing, t.specs()["deals"])
+
+
+# DuckDB statements of what the landing jobs return, over the tables as
+# views.  Fields are the runs of quoted segments or other non-comma text
+# between commas; the column layouts are those table_specs declares.
+LANDED_FIELDS_SQL = """
+SELECT file_name, dataset, batch_date, landed_at, line_no, line,
+       list_transform(regexp_extract_all(',' || line, ',((?:"[^"]*"|[^,"])*)', 1),
+                      lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                THEN substr(f, 2, length(f) - 2) ELSE f END) AS fs
+FROM csv_landing
+WHERE line_no > 1 AND line <> ''
+"""
+
+PARSED_DEALS_SQL = f"""
+WITH l AS ({LANDED_FIELDS_SQL})
+SELECT file_name, landed_at, line_no, batch_date,
+  CASE WHEN regexp_full_match(fs[1], '-?[0-9]+') THEN TRY_CAST(fs[1] AS BIGINT) END AS id,
+  CASE WHEN regexp_full_match(fs[2], '-?[0-9]+') THEN TRY_CAST(fs[2] AS BIGINT) END AS caller_id,
+  NULLIF(fs[3], '') AS company,
+  NULLIF(fs[4], '') AS recipient,
+  CASE WHEN regexp_full_match(fs[5], '-?[0-9]+') THEN TRY_CAST(fs[5] AS INTEGER) END AS age,
+  NULLIF(fs[6], '') AS country,
+  NULLIF(fs[7], '') AS product_sold,
+  CASE WHEN regexp_full_match(fs[8], '-?[0-9]+') THEN TRY_CAST(fs[8] AS INTEGER) END AS quantity,
+  CASE WHEN len(fs) <> 8 THEN 'field_count'
+       WHEN (fs[1] <> '' AND NOT coalesce(regexp_full_match(fs[1], '-?[0-9]+') AND TRY_CAST(fs[1] AS BIGINT) IS NOT NULL, false))
+         OR (fs[2] <> '' AND NOT coalesce(regexp_full_match(fs[2], '-?[0-9]+') AND TRY_CAST(fs[2] AS BIGINT) IS NOT NULL, false))
+         OR (fs[5] <> '' AND NOT coalesce(regexp_full_match(fs[5], '-?[0-9]+') AND TRY_CAST(fs[5] AS INTEGER) IS NOT NULL, false))
+         OR (fs[8] <> '' AND NOT coalesce(regexp_full_match(fs[8], '-?[0-9]+') AND TRY_CAST(fs[8] AS INTEGER) IS NOT NULL, false))
+       THEN 'bad_number' END AS reason,
+  line
+FROM l WHERE dataset = 'deals'
+"""
+
+PARSED_CALL_AREAS_SQL = f"""
+WITH l AS ({LANDED_FIELDS_SQL})
+SELECT file_name, landed_at, line_no, batch_date,
+  CASE WHEN regexp_full_match(fs[1], '-?[0-9]+') THEN TRY_CAST(fs[1] AS BIGINT) END AS id,
+  NULLIF(fs[2], '') AS area,
+  CASE WHEN regexp_full_match(fs[3], '-?[0-9]+') THEN TRY_CAST(fs[3] AS INTEGER) END AS calls_made,
+  CASE WHEN regexp_full_match(fs[4], '-?[0-9]+') THEN TRY_CAST(fs[4] AS INTEGER) END AS calls_successful,
+  CASE WHEN len(fs) <> 4 THEN 'field_count'
+       WHEN (fs[1] <> '' AND NOT coalesce(regexp_full_match(fs[1], '-?[0-9]+') AND TRY_CAST(fs[1] AS BIGINT) IS NOT NULL, false))
+         OR (fs[3] <> '' AND NOT coalesce(regexp_full_match(fs[3], '-?[0-9]+') AND TRY_CAST(fs[3] AS INTEGER) IS NOT NULL, false))
+         OR (fs[4] <> '' AND NOT coalesce(regexp_full_match(fs[4], '-?[0-9]+') AND TRY_CAST(fs[4] AS INTEGER) IS NOT NULL, false))
+       THEN 'bad_number' END AS reason,
+  line
+FROM l WHERE dataset = 'call_areas'
+"""
+
+PARSE_LANDED_DEALS_SQL = f"""
+SELECT file_name, landed_at, line_no, id, caller_id, company, recipient, age, country, product_sold, quantity
+FROM ({PARSED_DEALS_SQL})
+"""
+
+PARSE_LANDED_CALL_AREAS_SQL = f"""
+SELECT file_name, landed_at, line_no, id, area, calls_made, calls_successful
+FROM ({PARSED_CALL_AREAS_SQL})
+"""
+
+QUARANTINE_LANDED_ROWS_SQL = f"""
+SELECT file_name, 'deals' AS dataset, landed_at, line_no, line, reason FROM ({PARSED_DEALS_SQL}) WHERE reason IS NOT NULL
+UNION ALL
+SELECT file_name, 'call_areas', landed_at, line_no, line, reason FROM ({PARSED_CALL_AREAS_SQL}) WHERE reason IS NOT NULL
+"""
+
+LANDED_FILE_AUDIT_SQL = f"""
+WITH q AS ({QUARANTINE_LANDED_ROWS_SQL}),
+bad AS (SELECT file_name, landed_at, count(*) AS n FROM q GROUP BY ALL),
+d AS (
+  SELECT file_name, landed_at, any_value(dataset) AS dataset, any_value(batch_date) AS batch_date,
+         coalesce(bool_or(line_no = 1 AND
+             (CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END) =
+             (CASE dataset WHEN 'deals' THEN 'id,caller_id,company,recipient,age,country,product_sold,quantity'
+                                      ELSE 'id,area,calls_made,calls_successful' END)), false) AS header_ok,
+         count(*) FILTER (WHERE line_no > 1 AND line <> '') AS data_lines,
+         count(*) FILTER (WHERE line_no > 1 AND line = '') AS blank_lines
+  FROM csv_landing GROUP BY file_name, landed_at
+)
+SELECT d.file_name, d.landed_at, d.dataset, d.batch_date, d.header_ok, d.data_lines, d.blank_lines,
+       coalesce(bad.n, 0) AS malformed_lines,
+       epoch(d.landed_at) - epoch(CAST(d.batch_date AS TIMESTAMP)) > 48 * 3600 AS late,
+       d.landed_at > min(d.landed_at) OVER (PARTITION BY d.file_name) AS repeat
+FROM d LEFT JOIN bad ON d.file_name = bad.file_name AND d.landed_at = bad.landed_at
+"""
+
+UPSERT_LANDED_DEALS_SQL = f"""
+WITH c AS (SELECT * FROM ({PARSED_DEALS_SQL}) WHERE reason IS NULL AND id IS NOT NULL),
+w AS (
+  SELECT id, arg_max(struct_pack(caller_id, company, recipient, age, country, product_sold, quantity),
+                     struct_pack(landed_at, file_name, line_no)) AS v
+  FROM c GROUP BY id
+)
+SELECT * FROM deals d WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.id = d.id)
+UNION ALL
+SELECT id, v.caller_id, v.company, v.recipient, v.age, v.country, v.product_sold, v.quantity FROM w
+"""
+
+APPEND_LANDED_CALL_AREAS_SQL = f"""
+WITH p AS (SELECT * FROM ({PARSED_CALL_AREAS_SQL}) WHERE reason IS NULL),
+f AS (SELECT file_name, min(landed_at) AS landed_at FROM csv_landing WHERE dataset = 'call_areas' GROUP BY file_name)
+SELECT * FROM call_areas
+UNION ALL
+SELECT p.id, p.area, p.calls_made, p.calls_successful FROM p JOIN f ON p.file_name = f.file_name AND p.landed_at = f.landed_at
+"""
+
+LATEST_LANDED_CALL_COUNTS_SQL = f"""
+WITH p AS (SELECT * FROM ({PARSED_CALL_AREAS_SQL}) WHERE reason IS NULL AND id IS NOT NULL),
+w AS (
+  SELECT id, area, arg_max(struct_pack(calls_made, calls_successful, landed_at),
+                           struct_pack(landed_at, file_name, line_no)) AS v
+  FROM p GROUP BY id, area
+)
+SELECT id, area, v.calls_made AS calls_made, v.calls_successful AS calls_successful, v.landed_at AS landed_at FROM w
+"""
+
+FIRST_DELIVERY_DEALS_SQL = f"""
+SELECT p.* FROM ({PARSED_DEALS_SQL}) p
+JOIN (SELECT file_name, min(landed_at) AS landed_at FROM csv_landing WHERE dataset = 'deals' GROUP BY file_name) f
+  ON p.file_name = f.file_name AND p.landed_at = f.landed_at
+WHERE p.reason IS NULL
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT file_name, dataset, reason, count(*) AS lines, count(DISTINCT landed_at) AS deliveries,
+       min(line_no) AS first_line_no
+FROM ({QUARANTINE_LANDED_ROWS_SQL}) GROUP BY file_name, dataset, reason
+"""
+
+CALLER_ACTIVITY_TREND_SQL = f"""
+WITH daily AS (
+  SELECT caller_id, batch_date, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units
+  FROM ({FIRST_DELIVERY_DEALS_SQL}) WHERE caller_id IS NOT NULL GROUP BY caller_id, batch_date
+)
+SELECT caller_id, batch_date, lines, units,
+       units - lag(units) OVER (PARTITION BY caller_id ORDER BY batch_date) AS units_change
+FROM daily
+"""

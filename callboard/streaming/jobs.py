@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callboard.plans.landing_jobs import FIRST_DELIVERY_DEALS_SQL, PARSED_DEALS_SQL, UPSERT_LANDED_DEALS_SQL
 from callboard.session import scratch_path
 from callboard.sources.tables import Tables
 from callboard.streaming.landing import (
@@ -57,3 +58,42 @@ def restartable_landing_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     ingest = LandingIngest(t.specs(), scratch_path(spark, "landing-ingest"))
     return ingest.run(_landing(spark, base), t.deals)
+
+
+# DuckDB statements of the final result of each stream once every landed
+# line has been read.
+STREAM_UNITS_PER_COUNTRY_SQL = f"""
+SELECT country, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units
+FROM ({FIRST_DELIVERY_DEALS_SQL}) GROUP BY country
+"""
+
+STREAM_DAILY_UNITS_SQL = f"""
+SELECT batch_date, country, CAST(sum(quantity) AS BIGINT) AS units
+FROM ({FIRST_DELIVERY_DEALS_SQL})
+WHERE epoch(landed_at) - epoch(CAST(batch_date AS TIMESTAMP)) <= 48 * 3600
+GROUP BY batch_date, country
+"""
+
+STREAM_TOP_PRODUCTS_SQL = f"""
+SELECT product_sold, CAST(sum(quantity) AS BIGINT) AS amount
+FROM ({FIRST_DELIVERY_DEALS_SQL}) WHERE country = 'Netherlands'
+GROUP BY product_sold ORDER BY amount DESC NULLS LAST, product_sold ASC NULLS LAST LIMIT 3
+"""
+
+STREAM_DEDUP_DEALS_SQL = f"""
+WITH w AS (
+  SELECT id, arg_min(struct_pack(caller_id, company, recipient, age, country, product_sold, quantity, landed_at),
+                     struct_pack(landed_at, file_name, line_no)) AS v
+  FROM ({PARSED_DEALS_SQL}) WHERE reason IS NULL AND id IS NOT NULL GROUP BY id
+)
+SELECT id, v.caller_id, v.company, v.recipient, v.age, v.country, v.product_sold, v.quantity, v.landed_at FROM w
+"""
+
+STREAM_HOURLY_ARRIVALS_SQL = """
+SELECT dataset, to_timestamp(floor(epoch(landed_at) / 3600) * 3600) AS window_start,
+       count(DISTINCT (file_name, landed_at)) AS deliveries,
+       count(*) FILTER (WHERE line_no > 1 AND line <> '') AS data_lines
+FROM csv_landing GROUP BY ALL
+"""
+
+RESTARTABLE_LANDING_INGEST_SQL = UPSERT_LANDED_DEALS_SQL

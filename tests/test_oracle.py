@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from callboard.plans import activity, anomalies, checks, reports
+from callboard.plans import activity, anomalies, checks, landing_jobs, reports
+from callboard.streaming import jobs as streams
 from conftest import data_dir
 from oracle import assert_same_rows
 
@@ -48,6 +49,21 @@ CASES = {
     "table_quality": (checks.table_quality_job, checks.TABLE_QUALITY_SQL),
     "validation_results": (checks.validation_results_job, checks.VALIDATION_RESULTS_SQL),
     "cross_table_verdict": (checks.cross_table_verdict_job, checks.CROSS_TABLE_VERDICT_SQL),
+    "parse_landed_deals": (landing_jobs.parse_landed_deals_job, landing_jobs.PARSE_LANDED_DEALS_SQL),
+    "parse_landed_call_areas": (landing_jobs.parse_landed_call_areas_job, landing_jobs.PARSE_LANDED_CALL_AREAS_SQL),
+    "quarantine_landed_rows": (landing_jobs.quarantine_landed_rows_job, landing_jobs.QUARANTINE_LANDED_ROWS_SQL),
+    "landed_file_audit": (landing_jobs.landed_file_audit_job, landing_jobs.LANDED_FILE_AUDIT_SQL),
+    "upsert_landed_deals": (landing_jobs.upsert_landed_deals_job, landing_jobs.UPSERT_LANDED_DEALS_SQL),
+    "append_landed_call_areas": (landing_jobs.append_landed_call_areas_job, landing_jobs.APPEND_LANDED_CALL_AREAS_SQL),
+    "latest_landed_call_counts": (landing_jobs.latest_landed_call_counts_job, landing_jobs.LATEST_LANDED_CALL_COUNTS_SQL),
+    "quarantine_summary": (landing_jobs.quarantine_summary_job, landing_jobs.QUARANTINE_SUMMARY_SQL),
+    "caller_activity_trend": (landing_jobs.caller_activity_trend_job, landing_jobs.CALLER_ACTIVITY_TREND_SQL),
+    "stream_units_per_country": (streams.stream_units_per_country_job, streams.STREAM_UNITS_PER_COUNTRY_SQL),
+    "stream_daily_units": (streams.stream_daily_units_job, streams.STREAM_DAILY_UNITS_SQL),
+    "stream_top_products": (streams.stream_top_products_job, streams.STREAM_TOP_PRODUCTS_SQL),
+    "stream_dedup_deals": (streams.stream_dedup_deals_job, streams.STREAM_DEDUP_DEALS_SQL),
+    "stream_hourly_arrivals": (streams.stream_hourly_arrivals_job, streams.STREAM_HOURLY_ARRIVALS_SQL),
+    "restartable_landing_ingest": (streams.restartable_landing_ingest_job, streams.RESTARTABLE_LANDING_INGEST_SQL),
 }
 
 
