@@ -54,3 +54,10 @@ def approx_heavy_products_job(spark: SparkSession, base: str) -> DataFrame:
 
 def sample_deals_per_country_job(spark: SparkSession, base: str) -> DataFrame:
     return sample_deals_per_country(Tables(spark, base).deals)
+
+
+# DuckDB statement of the heavy products: the counts here are exact.
+APPROX_HEAVY_PRODUCTS_SQL = """
+SELECT product_sold, count(*) AS deals FROM deals GROUP BY product_sold
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM deals)
+"""

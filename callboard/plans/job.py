@@ -107,3 +107,34 @@ def gated_report_job_run(spark: SparkSession, base: str, blocking: bool = True)
     t = Tables(spark, base)
     tables = {"staff": t.staff, "call_areas": t.call_areas, "deals": t.deals}
     return gated_report_job(spark, tables, t.specs(), scratch_path(spark, "reports"), blocking)
+
+
+def _report_sql():
+    from callboard.plans import reports
+
+    return {
+        "top_callers": reports.TOP_CALLERS_SQL,
+        "mailing_list": reports.MAILING_LIST_SQL,
+        "department_summary": reports.DEPARTMENT_SUMMARY_SQL,
+        "top_performers": reports.TOP_PERFORMERS_SQL,
+        "top_products": reports.TOP_PRODUCTS_SQL,
+        "best_sellers": reports.BEST_SELLERS_SQL,
+    }
+
+
+def _gated_report_job_sql() -> str:
+    from callboard.plans.checks import CROSS_TABLE_VERDICT_SQL
+
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS rows" for name, sql in _report_sql().items()
+    )
+    return f"""
+WITH v AS ({CROSS_TABLE_VERDICT_SQL}),
+c AS ({counts})
+SELECT c.report, (SELECT valid FROM v) AS written, c.rows FROM c
+"""
+
+
+# DuckDB statement of the blocking run's result: every report is written
+# exactly when the tables pass validation; rows are the reports' row counts.
+GATED_REPORT_JOB_SQL = _gated_report_job_sql()

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from callboard.plans import activity, anomalies, checks, landing_jobs, reports
+from callboard.plans import activity, anomalies, checks, estimates, job, landing_jobs, reports
 from callboard.streaming import jobs as streams
 from conftest import data_dir
 from oracle import assert_same_rows
@@ -64,6 +64,8 @@ CASES = {
     "stream_dedup_deals": (streams.stream_dedup_deals_job, streams.STREAM_DEDUP_DEALS_SQL),
     "stream_hourly_arrivals": (streams.stream_hourly_arrivals_job, streams.STREAM_HOURLY_ARRIVALS_SQL),
     "restartable_landing_ingest": (streams.restartable_landing_ingest_job, streams.RESTARTABLE_LANDING_INGEST_SQL),
+    "gated_report_job": (job.gated_report_job_run, job.GATED_REPORT_JOB_SQL),
+    "approx_heavy_products": (estimates.approx_heavy_products_job, estimates.APPROX_HEAVY_PRODUCTS_SQL),
 }
 
 
