@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.operators.quality import table_quality, validation_results
+from callboard.plans import reports
+from callboard.plans.checks import CROSS_TABLE_VERDICT_SQL
 from callboard.plans.reports import REPORTS, build_report
 from callboard.session import scratch_path
 from callboard.sources.sinks import write_single_csv
@@ -109,10 +111,8 @@ def gated_report_job_run(spark: SparkSession, base: str, blocking: bool = True)
     return gated_report_job(spark, tables, t.specs(), scratch_path(spark, "reports"), blocking)
 
 
-def _report_sql():
-    from callboard.plans import reports
-
-    return {
+def _gated_report_job_sql() -> str:
+    report_sql = {
         "top_callers": reports.TOP_CALLERS_SQL,
         "mailing_list": reports.MAILING_LIST_SQL,
         "department_summary": reports.DEPARTMENT_SUMMARY_SQL,
@@ -120,13 +120,8 @@ def _report_sql():
         "top_products": reports.TOP_PRODUCTS_SQL,
         "best_sellers": reports.BEST_SELLERS_SQL,
     }
-
-
-def _gated_report_job_sql() -> str:
-    from callboard.plans.checks import CROSS_TABLE_VERDICT_SQL
-
     counts = "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS rows" for name, sql in _report_sql().items()
+        f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS rows" for name, sql in report_sql.items()
     )
     return f"""
 WITH v AS ({CROSS_TABLE_VERDICT_SQL}),
