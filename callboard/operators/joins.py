@@ -47,13 +47,40 @@ def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFram
     return out
 
 
-def unmatched_rows(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_share: float, alias: str = "__hot") -> DataFrame:
+    """Non-null keys holding at least ``min_share`` of the rows of ``df``.
+
+    At most ``1 / min_share`` keys can qualify, so the result has a proven
+    size bound and may be broadcast.  The counts aggregate partially before
+    their shuffle, so a hot key is one row per task there.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(alias)).agg(F.count(F.lit(1)).alias("__n"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("__n") >= total * F.lit(min_share)).select(alias)
+
+
+def unmatched_rows(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot_share: float = 0.001
+) -> DataFrame:
     """Rows of ``left`` whose key is null or has no partner in ``right``.
 
-    Null keys skip the anti join (they can never match), so they do not
-    crowd one reducer; the right side is reduced to its distinct keys.
+    The right side is reduced to its distinct keys.  Left rows are split
+    three ways so no reducer receives a hot key:
+
+    * null keys can never match and skip the join;
+    * rows of hot keys (each holding at least ``hot_share`` of the rows, so
+      at most ``1 / hot_share`` keys) are checked against the right keys
+      that are hot, a table of the same bound, by a broadcast anti join;
+    * all other rows take an ordinary anti join on the key.
     """
     keys = distinct_keys(right, right_key, "__key")
     keyed = left.where(F.col(left_key).isNotNull())
-    unmatched = keyed.join(keys, keyed[left_key] == keys["__key"], "left_anti")
-    return unmatched.unionByName(left.where(F.col(left_key).isNull()))
+    hot = F.broadcast(hot_keys(keyed, left_key, hot_share))
+    flagged = keyed.join(hot, keyed[left_key] == hot["__hot"], "left")
+    hot_rows = flagged.where(F.col("__hot").isNotNull()).drop("__hot")
+    cold_rows = flagged.where(F.col("__hot").isNull()).drop("__hot")
+    hot_present = F.broadcast(keys.join(hot, keys["__key"] == hot["__hot"], "left_semi"))
+    hot_unmatched = hot_rows.join(hot_present, hot_rows[left_key] == hot_present["__key"], "left_anti")
+    cold_unmatched = cold_rows.join(keys, cold_rows[left_key] == keys["__key"], "left_anti")
+    nulls = left.where(F.col(left_key).isNull())
+    return hot_unmatched.unionByName(cold_unmatched).unionByName(nulls)
