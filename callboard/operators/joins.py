@@ -59,28 +59,39 @@ def hot_keys(df: DataFrame, key: str, min_share: float, alias: str = "__hot") ->
     return counts.where(F.col("__n") >= total * F.lit(min_share)).select(alias)
 
 
-def unmatched_rows(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot_share: float = 0.001
+def filter_by_keys(
+    left: DataFrame, keys: DataFrame, left_key: str, keep: bool, hot_share: float = 0.001
 ) -> DataFrame:
-    """Rows of ``left`` whose key is null or has no partner in ``right``.
-
-    The right side is reduced to its distinct keys.  Left rows are split
-    three ways so no reducer receives a hot key:
+    """Rows of ``left`` whose non-null key is (``keep``) or is not in the
+    single-column table of distinct ``keys`` (a semi or anti join).
 
-    * null keys can never match and skip the join;
-    * rows of hot keys (each holding at least ``hot_share`` of the rows, so
-      at most ``1 / hot_share`` keys) are checked against the right keys
-      that are hot, a table of the same bound, by a broadcast anti join;
-    * all other rows take an ordinary anti join on the key.
+    Rows are split so that no reducer receives a hot key: rows of keys that
+    each hold at least ``hot_share`` of ``left`` (at most ``1 / hot_share``
+    keys, a proven bound) meet only the matching hot keys, broadcast; all
+    other rows take an ordinary join on the key.  Rows with a null key never
+    match.
     """
-    keys = distinct_keys(right, right_key, "__key")
+    how = "left_semi" if keep else "left_anti"
+    key_col = keys.columns[0]
     keyed = left.where(F.col(left_key).isNotNull())
     hot = F.broadcast(hot_keys(keyed, left_key, hot_share))
     flagged = keyed.join(hot, keyed[left_key] == hot["__hot"], "left")
     hot_rows = flagged.where(F.col("__hot").isNotNull()).drop("__hot")
     cold_rows = flagged.where(F.col("__hot").isNull()).drop("__hot")
-    hot_present = F.broadcast(keys.join(hot, keys["__key"] == hot["__hot"], "left_semi"))
-    hot_unmatched = hot_rows.join(hot_present, hot_rows[left_key] == hot_present["__key"], "left_anti")
-    cold_unmatched = cold_rows.join(keys, cold_rows[left_key] == keys["__key"], "left_anti")
-    nulls = left.where(F.col(left_key).isNull())
-    return hot_unmatched.unionByName(cold_unmatched).unionByName(nulls)
+    hot_present = F.broadcast(keys.join(hot, keys[key_col] == hot["__hot"], "left_semi"))
+    from_hot = hot_rows.join(hot_present, hot_rows[left_key] == hot_present[key_col], how)
+    from_cold = cold_rows.join(keys, cold_rows[left_key] == keys[key_col], how)
+    out = from_hot.unionByName(from_cold)
+    return out if keep else out.unionByName(left.where(F.col(left_key).isNull()))
+
+
+def unmatched_rows(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot_share: float = 0.001
+) -> DataFrame:
+    """Rows of ``left`` whose key is null or has no partner in ``right``.
+
+    The right side is reduced to its distinct keys; see ``filter_by_keys``
+    for how hot keys are kept off single reducers.
+    """
+    keys = distinct_keys(right, right_key, "__key")
+    return filter_by_keys(left, keys, left_key, keep=False, hot_share=hot_share)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions.addresses import PART_NAMES, PART_PATTERNS, address_parts, part_fails
 from callboard.functions.text import spelling_key
-from callboard.operators.joins import distinct_keys, unmatched_rows
+from callboard.operators.joins import distinct_keys, filter_by_keys, unmatched_rows
 from callboard.sources.tables import Tables
 
 # Address parts in check order and the check names used for them.
@@ -178,7 +178,7 @@ def repeated_keys(df: DataFrame, dataset: str, key: str = "id") -> DataFrame:
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     repeated = counts.where(F.col("rows") > 1)
-    rows = df.join(repeated.select(key), key, "left_semi")
+    rows = filter_by_keys(df, repeated.select(F.col(key).alias("__key")), key, keep=True)
     contents = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
     distinct = contents.groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
     return repeated.join(distinct, key).select(

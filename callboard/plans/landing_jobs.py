@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callboard.operators.joins import filter_by_keys
 from callboard.session import scratch_path
 from callboard.sources.landing import (
     first_deliveries,
@@ -114,7 +115,7 @@ def upsert_landed_deals(deals: DataFrame, landing: DataFrame, spec: TableSpec) -
     cols = list(spec.column_names)
     candidates = parse_landed(landing, spec, well_formed_only=True).where(F.col("id").isNotNull())
     winners = _latest_per(candidates, ["id"], [c for c in cols if c != "id"]).select(*cols)
-    kept = deals.join(winners.select(F.col("id").alias("__id")), deals["id"] == F.col("__id"), "left_anti")
+    kept = filter_by_keys(deals, winners.select(F.col("id").alias("__id")), "id", keep=False)
     return kept.select(*cols).unionByName(winners)
 
 

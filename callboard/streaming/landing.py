@@ -25,6 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callboard.operators.joins import filter_by_keys
 from callboard.plans.landing_jobs import LATE_AFTER_HOURS, late_delivery
 from callboard.sources.landing import is_data_line, parse_landed, quarantine
 from callboard.sources.tables import TableSpec
@@ -267,7 +268,7 @@ class LandingIngest:
         run_until_caught_up(stream.writeStream.foreachBatch(self.process), f"{self.folder}/checkpoint")
         cols = list(self.spec.column_names)
         winners = self.winners(spark).select(*cols)
-        kept = deals.join(winners.select(F.col("id").alias("__id")), deals["id"] == F.col("__id"), "left_anti")
+        kept = filter_by_keys(deals, winners.select(F.col("id").alias("__id")), "id", keep=False)
         merged = kept.select(*cols).unionByName(winners)
         merged.write.mode("overwrite").parquet(f"{self.folder}/deals")
         return spark.read.parquet(f"{self.folder}/deals")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions.numbers import parse_integer, safe_ratio
 from callboard.functions.text import spelling_key
-from callboard.operators.joins import lookup_join, unmatched_rows
+from callboard.operators.joins import filter_by_keys, hot_keys, lookup_join, unmatched_rows
 from callboard.operators.ranking import distributed_rank, top_k, top_n_per_group
 
 
@@ -95,3 +95,17 @@ def test_spelling_key(spark):
         "acme trading bv",
         None,
     ]
+
+
+@pytest.mark.parametrize("keep", [True, False])
+def test_filter_by_keys_with_hot_keys(spark, keep):
+    rnd = random.Random(9)
+    # One key holds about a third of the rows, another a tenth.
+    rows = [(rnd.choice([7] * 10 + [3] * 3 + list(range(20)) + [None]), i) for i in range(600)]
+    left = spark.createDataFrame(rows, "k bigint, i int")
+    keys = spark.createDataFrame([(7,), (1,), (2,), (50,)], "key bigint")
+    assert {r[0] for r in hot_keys(left, "k", 0.05).collect()} >= {7, 3}
+    got = [tuple(r) for r in filter_by_keys(left, keys, "k", keep=keep, hot_share=0.05).collect()]
+    wanted = {7, 1, 2, 50}
+    want = [r for r in rows if (r[0] is not None and r[0] in wanted) == keep]
+    assert sorted(got, key=_key) == sorted(want, key=_key)
