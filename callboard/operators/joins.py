@@ -60,10 +60,12 @@ def hot_keys(df: DataFrame, key: str, min_share: float, alias: str = "__hot") ->
 
 
 def filter_by_keys(
-    left: DataFrame, keys: DataFrame, left_key: str, keep: bool, hot_share: float = 0.001
+    left: DataFrame, keys: DataFrame, left_key, keep: bool, hot_share: float = 0.001
 ) -> DataFrame:
     """Rows of ``left`` whose non-null key is (``keep``) or is not in the
-    single-column table of distinct ``keys`` (a semi or anti join).
+    table of distinct ``keys`` (a semi or anti join).  ``left_key`` is one
+    column, or a list of columns matched in order to the columns of
+    ``keys``.
 
     Rows are split so that no reducer receives a hot key: rows of keys that
     each hold at least ``hot_share`` of ``left`` (at most ``1 / hot_share``
@@ -71,6 +73,10 @@ def filter_by_keys(
     other rows take an ordinary join on the key.  Rows with a null key never
     match.
     """
+    if not isinstance(left_key, str):
+        packed = left.withColumn("__pk", F.struct(*[F.col(c) for c in left_key]))
+        packed_keys = keys.select(F.struct(*[F.col(c) for c in keys.columns]).alias("__pkey"))
+        return filter_by_keys(packed, packed_keys, "__pk", keep, hot_share).drop("__pk")
     how = "left_semi" if keep else "left_anti"
     key_col = keys.columns[0]
     keyed = left.where(F.col(left_key).isNotNull())

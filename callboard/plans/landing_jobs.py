@@ -125,7 +125,7 @@ def append_landed_call_areas(call_areas: DataFrame, landing: DataFrame, spec: Ta
     cols = list(spec.column_names)
     lines = parse_landed(landing, spec, well_formed_only=True)
     first = first_deliveries(landing.where(F.col("dataset") == spec.dataset))
-    new_rows = lines.join(first, ["file_name", "landed_at"], "left_semi").select(*cols)
+    new_rows = filter_by_keys(lines, first, ["file_name", "landed_at"], keep=True).select(*cols)
     return call_areas.select(*cols).unionByName(new_rows)
 
 
@@ -218,7 +218,7 @@ def caller_activity_trend(landing: DataFrame, spec: TableSpec) -> DataFrame:
     units, units_change."""
     first = first_deliveries(landing.where(F.col("dataset") == spec.dataset))
     lines = parse_landed(landing, spec, well_formed_only=True, keep=["batch_date"])
-    kept = lines.join(first, ["file_name", "landed_at"], "left_semi").where(F.col("caller_id").isNotNull())
+    kept = filter_by_keys(lines, first, ["file_name", "landed_at"], keep=True).where(F.col("caller_id").isNotNull())
     daily = kept.groupBy("caller_id", "batch_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
     )
