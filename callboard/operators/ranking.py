@@ -53,7 +53,12 @@ def top_n_per_group(
 
 
 def distributed_rank(
-    df: DataFrame, group: str, measure: str, name: str = "rank", counts: DataFrame | None = None
+    df: DataFrame,
+    group: str,
+    measure: str,
+    name: str = "rank",
+    counts: DataFrame | None = None,
+    hot_share: float = 0.001,
 ) -> DataFrame:
     """``rank`` of ``measure`` descending (nulls last) within ``group``, for
     groups too large for one task.
@@ -70,6 +75,9 @@ def distributed_rank(
        (at most one row per partition and group) gives the rows ahead in
        earlier partitions;
     4. raw rows join their (group, value) rank; nulls match null-safely.
+       Pairs holding at least ``hot_share`` of the rows (at most
+       ``1 / hot_share`` of them) are broadcast, so a value shared by a
+       large part of a group does not land on one reducer.
 
     The ranked value table is checkpointed so the range boundaries and
     partition ids stay fixed if tasks are recomputed.  ``counts`` may supply
@@ -92,6 +100,7 @@ def distributed_rank(
             "__pid",
             group,
             measure,
+            "__n",
             F.coalesce(F.sum("__n").over(ahead), F.lit(0)).alias("__ahead"),
             F.sum("__n").over(inside).alias("__total"),
         )
@@ -109,10 +118,17 @@ def distributed_rank(
     ).select(
         F.col(group).alias("__rgroup"),
         F.col(measure).alias("__rvalue"),
+        "__n",
         (F.lit(1) + F.col("__offset") + F.col("__ahead")).alias(name),
     )
-    out = df.join(
-        ranks,
-        df[group].eqNullSafe(ranks["__rgroup"]) & df[measure].eqNullSafe(ranks["__rvalue"]),
-    )
-    return out.drop("__rgroup", "__rvalue")
+    rows = local.select(F.sum("__n")).scalar()
+    is_hot = F.col("__n") >= rows * F.lit(hot_share)
+
+    def attach(left: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        cond = left[group].eqNullSafe(table["__rgroup"]) & left[measure].eqNullSafe(table["__rvalue"])
+        return left.join(table, cond, how).drop("__rgroup", "__rvalue", "__n")
+
+    first = attach(df, F.broadcast(ranks.where(is_hot)), "left")
+    done = first.where(F.col(name).isNotNull())
+    rest = first.where(F.col(name).isNull()).drop(name)
+    return done.unionByName(attach(rest, ranks.where(~is_hot), "inner"))
