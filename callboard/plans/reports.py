@@ -351,3 +351,30 @@ SELECT c.id, s.name, c.area, s.sales_amount,
        CAST(rank() OVER (PARTITION BY c.area ORDER BY s.sales_amount DESC NULLS LAST) AS INTEGER) AS rank
 FROM call_areas c LEFT JOIN staff s ON c.id = s.id
 """
+
+
+def mailing_by_postcode(call_areas: DataFrame, staff: DataFrame, area: str = "Marketing") -> DataFrame:
+    """The mailing list counted per postcode district (the four digits of
+    the extracted postcode), so one mailing batch goes to each district;
+    addresses without a postcode form the null district.
+    Columns: postcode_digits, mailings."""
+    mailing = mailing_list(call_areas, staff, area)
+    digits = F.when(F.col("post_code").rlike(r"^[0-9]{4}"), F.substring("post_code", 1, 4))
+    return mailing.groupBy(digits.alias("postcode_digits")).agg(F.count(F.lit(1)).alias("mailings"))
+
+
+MAILING_BY_POSTCODE_SQL = """
+WITH m AS (
+  SELECT regexp_extract(s.address, '([0-9]{4}[ \t]?[A-Za-z]{2})', 1) AS post_code
+  FROM call_areas c LEFT JOIN staff s ON c.id = s.id
+  WHERE c.area = 'Marketing'
+)
+SELECT CASE WHEN regexp_matches(post_code, '^[0-9]{4}') THEN substr(post_code, 1, 4) END AS postcode_digits,
+       count(*) AS mailings
+FROM m GROUP BY 1
+"""
+
+
+def mailing_by_postcode_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return mailing_by_postcode(t.call_areas, t.staff)

@@ -19,6 +19,7 @@ CASES = {
     "best_sellers": (reports.best_sellers_report, reports.BEST_SELLERS_SQL),
     "department_summary_rollup": (reports.department_summary_rollup_job, reports.DEPARTMENT_SUMMARY_ROLLUP_SQL),
     "sales_leaderboard": (reports.sales_leaderboard_job, reports.SALES_LEADERBOARD_SQL),
+    "mailing_by_postcode": (reports.mailing_by_postcode_job, reports.MAILING_BY_POSTCODE_SQL),
     "caller_scorecard": (activity.caller_scorecard_job, activity.CALLER_SCORECARD_SQL),
     "area_country_units": (activity.area_country_units_job, activity.AREA_COUNTRY_UNITS_SQL),
     "country_product_pivot": (activity.country_product_pivot_job, activity.COUNTRY_PRODUCT_PIVOT_SQL),
