@@ -1,10 +1,14 @@
-"""Lookup joins and unmatched rows.
+"""Lookup joins, key filters and unmatched rows.
 
 All joins of the reports are left outer equi-joins on one key: unmatched rows
 stay once with null right columns, null keys never match and a repeated right
-key multiplies the left row.  Spark picks the strategy; with adaptive
+key multiplies the left row.  Spark picks their strategy; with adaptive
 execution a right side that turns out small at run time is broadcast, and a
-skewed key's partition is split, so neither is hinted here.
+skewed key's partition is split, so neither is hinted.
+
+Semi and anti joins against a table of distinct keys (``filter_by_keys``)
+split off the hot keys of the left side themselves: the only explicit
+broadcasts here are of tables with a proven size bound.
 """
 
 from __future__ import annotations

@@ -1,12 +1,13 @@
 """Data-quality checks compiled to aggregate expressions.
 
 Every check yields rows of ``dataset, check_name, column_name, severity,
-violations, passed``.  Per-table rules (row count, not-null, non-negative)
-share one aggregation per table; uniqueness needs one grouped count per
-declared column; the cross-table checks reduce each table to one row per key
-before joining, so a key repeated many times (or a caller holding a large
-share of the deals) never multiplies rows.  The whole suite is one small
-DataFrame, computed by a single action when collected.
+violations, passed``.  The per-table rules of one table (row count,
+not-null, one uniqueness column, non-negative) share one aggregation; each
+further uniqueness column gets its own grouped count.  The cross-table
+checks reduce each table to one row per key before joining, so a key
+repeated many times (or a caller holding a large share of the deals) never
+multiplies rows.  The whole suite is one small DataFrame, computed by a
+single action when collected.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from pyspark.sql import functions as F
 from callboard.functions.addresses import PART_NAMES, PART_PATTERNS, address_parts, part_fails
 from callboard.sources.tables import TableSpec
 
-RESULT_COLUMNS = ["dataset", "check_name", "column_name", "severity", "violations", "passed"]
-
-
 def _zero(c: Column) -> Column:
     return F.coalesce(c, F.lit(0)).cast("bigint")
 
