@@ -1,5 +1,7 @@
 """Address parts, format flags and postcode search, with ANSI mode on and off."""
 
+# Names, addresses, companies and figures below are made up for the tests.
+
 import pytest
 
 from callboard.plans.anomalies import bad_address_rows, check_address_format_strict, split_addresses

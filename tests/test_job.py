@@ -1,5 +1,7 @@
 """The quality-gated report job."""
 
+# Names, addresses, companies and figures below are made up for the tests.
+
 import os
 
 from callboard.plans.job import gated_report_job

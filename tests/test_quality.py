@@ -1,5 +1,7 @@
 """Quality checks: the cross-table cases and the per-table rules."""
 
+# Names, addresses, companies and figures below are made up for the tests.
+
 import pytest
 
 from callboard.operators.quality import cross_table_verdict, table_checks, validation_results

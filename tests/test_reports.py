@@ -1,5 +1,7 @@
 """The six reports on small hand-built tables, including ties and nulls."""
 
+# Names, addresses, companies and figures below are made up for the tests.
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.testing import assertDataFrameEqual

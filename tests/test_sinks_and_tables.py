@@ -1,5 +1,7 @@
 """CSV sink round trip and declared CSV reading."""
 
+# Names, addresses, companies and figures below are made up for the tests.
+
 import os
 
 import pytest
