@@ -23,14 +23,13 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the recommended options on a session that has not chosen them.
+    """Set the recommended options on the session (the caller opts in).
 
-    Call it before starting stream jobs: the state store of a checkpoint
-    cannot change between runs.
+    Call it before the first stream job writes its checkpoint: a stream's
+    state store cannot change between runs.
     """
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) in (None, ""):
-            spark.conf.set(key, value)
+        spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
