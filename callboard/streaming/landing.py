@@ -139,16 +139,16 @@ class FirstDeliveryJob:
             lines = first_delivery_lines(batch, batch_id, self.ledger, self.spec.dataset)
             rows = parse_landed(lines, self.spec, well_formed_only=True, keep=["batch_date"])
             write_batch(self.partial(rows), self.partials, batch_id)
-            self.result().write.mode("overwrite").parquet(f"{self.folder}/result")
+            self.result(batch.sparkSession).write.mode("overwrite").parquet(f"{self.folder}/result")
         finally:
             batch.unpersist()
 
     def run(self, stream: DataFrame) -> DataFrame:
         run_until_caught_up(stream.writeStream.foreachBatch(self.process), self.checkpoint)
-        return self.result()
+        return self.result(stream.sparkSession)
 
-    def result(self) -> DataFrame:
-        spark = SparkSession.getActiveSession()
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The running result: the sum of every batch's partial aggregate."""
         return self.combine(read_batches(spark, self.partials, self.partial_schema))
 
 
