@@ -24,6 +24,8 @@ def lookup_join(
     right_key: str,
     how: str = "left",
     isolate_null_keys: bool = False,
+    hot_share: float | None = None,
+    salts: int = 32,
 ) -> DataFrame:
     """Join ``left`` to ``right`` on ``left_key = right_key``.
 
@@ -33,18 +35,51 @@ def lookup_join(
     are added back with null right columns, so a large share of null keys
     does not pile into one reducer.  Use it for row-level joins; after a
     grouping on the key the null rows are already one row per group.
+
+    With ``hot_share`` (left joins only) the keys holding at least that
+    share of the left rows are salted: their left rows spread over ``salts``
+    buckets and their right rows are copied into every bucket, so a hot key
+    is joined by ``salts`` reducers.  Every left row still meets every right
+    row of its key exactly once, whatever bucket it lands in.
     """
     cond = left[left_key] == right[right_key]
-    if how != "left" or not isolate_null_keys:
+    if how != "left" or not (isolate_null_keys or hot_share):
         return left.join(right, cond, how)
     keyed = left.where(F.col(left_key).isNotNull())
-    matched = keyed.join(right, keyed[left_key] == right[right_key], "left")
+    if hot_share:
+        matched = _salted_left_join(keyed, right, left_key, right_key, hot_share, salts)
+    else:
+        matched = keyed.join(right, keyed[left_key] == right[right_key], "left")
     nulls = left.where(F.col(left_key).isNull())
     for f in right.schema.fields:
         nulls = nulls.withColumn(f.name, F.lit(None).cast(f.dataType))
     return matched.unionByName(nulls)
 
 
+def _salted_left_join(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot_share: float, salts: int
+) -> DataFrame:
+    hot = F.broadcast(hot_keys(left, left_key, hot_share))
+    left_hot = F.col("__hot").isNotNull()
+    salted_left = (
+        left.join(hot, left[left_key] == hot["__hot"], "left")
+        .withColumn("__salt", F.when(left_hot, F.monotonically_increasing_id() % salts).otherwise(F.lit(0)))
+        .drop("__hot")
+    )
+    buckets = F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
+        F.array(F.lit(0).cast("long"))
+    )
+    salted_right = (
+        right.join(hot, right[right_key] == hot["__hot"], "left")
+        .withColumn("__rsalt", F.explode(buckets))
+        .drop("__hot")
+    )
+    cond = (salted_left[left_key] == salted_right[right_key]) & (
+        salted_left["__salt"] == salted_right["__rsalt"]
+    )
+    return salted_left.join(salted_right, cond, "left").drop("__salt", "__rsalt")
+
+
 def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
     """The distinct non-null values of one column (partially aggregated)."""
     out = df.where(F.col(key).isNotNull()).select(F.col(key).alias(alias or key)).distinct()

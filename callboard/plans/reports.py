@@ -8,7 +8,8 @@ for (area 'IT' and 100 callers, 'Marketing', ratio 0.75 and 3 performers,
 Scale notes.  Reports that aggregate after a join reduce each side to one row
 per join key first (partial aggregation happens map-side), so a caller who
 holds a large share of all deals becomes one row before any shuffle on the
-join key, and repeated keys multiply counts instead of rows.
+join key, and repeated keys multiply counts instead of rows.  Reports that
+keep every joined row salt the keys that hold a large share of the rows.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from callboard.session import scratch_path
 from callboard.sources.sinks import read_report_csv, write_single_csv
 from callboard.sources.tables import Tables
 
+# Row-level joins salt the keys that hold at least this share of the rows
+# (at most 1,000 keys).
+HOT_SHARE = 0.001
+
 
 def top_callers(call_areas: DataFrame, staff: DataFrame, area: str = "IT", k: int = 100) -> DataFrame:
     """The k employees of ``area`` with most successful calls, with names.
@@ -59,7 +64,7 @@ def mailing_list(call_areas: DataFrame, staff: DataFrame, area: str = "Marketing
     """
     calls = call_areas.where(F.col("area") == F.lit(area)).select("id")
     people = staff.select(F.col("id").alias("staff_id"), "address")
-    joined = lookup_join(calls, people, "id", "staff_id", isolate_null_keys=True)
+    joined = lookup_join(calls, people, "id", "staff_id", isolate_null_keys=True, hot_share=HOT_SHARE)
     return joined.select("address", extract_postcode("address").alias("post_code"))
 
 
@@ -140,7 +145,7 @@ def top_performers(
     people = staff.select(
         F.col("id").alias("staff_id"), "name", F.col("sales_amount").cast("double")
     )
-    joined = lookup_join(calls, people, "id", "staff_id", isolate_null_keys=True)
+    joined = lookup_join(calls, people, "id", "staff_id", isolate_null_keys=True, hot_share=HOT_SHARE)
     best = top_n_per_group(joined, ["area"], "sales_amount", n)
     return best.select("name", "area", "sales_amount")
 
@@ -186,7 +191,9 @@ def sales_leaderboard(call_areas: DataFrame, staff: DataFrame) -> DataFrame:
     people = staff.select(
         F.col("id").alias("staff_id"), "name", F.col("sales_amount").cast("double")
     )
-    joined = lookup_join(call_areas.select("id", "area"), people, "id", "staff_id", isolate_null_keys=True)
+    joined = lookup_join(
+        call_areas.select("id", "area"), people, "id", "staff_id", isolate_null_keys=True, hot_share=HOT_SHARE
+    )
     call_counts = call_areas.groupBy("id", "area").agg(F.count(F.lit(1)).alias("calls"))
     staff_counts = (
         people.where(F.col("staff_id").isNotNull())

@@ -109,3 +109,16 @@ def test_filter_by_keys_with_hot_keys(spark, keep):
     wanted = {7, 1, 2, 50}
     want = [r for r in rows if (r[0] is not None and r[0] in wanted) == keep]
     assert sorted(got, key=_key) == sorted(want, key=_key)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_salted_lookup_join_equals_left_join(spark, seed):
+    rnd = random.Random(seed)
+    # A third of the left rows share key 4; the right side repeats keys.
+    left = spark.createDataFrame(
+        [(rnd.choice([4] * 5 + [None, 1, 2, 3, 8, 9, 10, 11, 12]), i) for i in range(400)], "k bigint, v int"
+    )
+    right = spark.createDataFrame([(4, "a"), (4, "b"), (1, "c"), (None, "d"), (2, "e")], "rk bigint, name string")
+    plain = left.join(right, left.k == right.rk, "left")
+    got = lookup_join(left, right, "k", "rk", isolate_null_keys=True, hot_share=0.1, salts=7)
+    assert sorted(map(tuple, got.collect()), key=_key) == sorted(map(tuple, plain.collect()), key=_key)
