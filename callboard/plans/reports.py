@@ -1,9 +1,10 @@
-"""The six team reports.
+"""The six team reports and their close relatives (the summary with a total
+row, the sales leaderboard and mailing batches per postcode district).
 
 Each report is a function of DataFrames returning a lazy DataFrame; writing is
-left to ``callboard.sources.sinks``.  The values the reports were first written
-for (area 'IT' and 100 callers, 'Marketing', ratio 0.75 and 3 performers,
-'Netherlands' and 3 products) are parameters with those defaults.
+left to ``callboard.sources.sinks``.  The reports' usual settings (area 'IT'
+and 100 callers, 'Marketing', ratio 0.75 and 3 performers, 'Netherlands' and
+3 products) are parameters with those defaults.
 
 Scale notes.  Reports that aggregate after a join reduce each side to one row
 per join key first (partial aggregation happens map-side), so a caller who
