@@ -24,7 +24,9 @@ from callboard.streaming.landing import (
 
 
 def _landing(spark: SparkSession, base: str) -> DataFrame:
-    return landing_stream(spark, base, file_pattern="csv_landing.parquet")
+    # The glob matches the table whether it is one Parquet file or a folder
+    # of part files.
+    return landing_stream(spark, f"{base.rstrip('/')}/csv_landing.parquet*")
 
 
 def stream_units_per_country_job(spark: SparkSession, base: str) -> DataFrame:

@@ -42,9 +42,9 @@ def landing_stream(
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The delivered lines in the Parquet files of folder ``source`` (those
-    whose name matches ``file_pattern``, when given) as a stream, oldest
-    files first."""
+    """The delivered lines in the Parquet files under ``source`` (a folder,
+    or a glob of files and folders; with ``file_pattern`` only files whose
+    name matches it) as a stream, oldest files first."""
     reader = spark.readStream.schema(LANDING_SCHEMA).option("latestFirst", "false")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
