@@ -44,8 +44,8 @@ def test_unmatched_rows_counts_each_row_once(spark, seed):
     assert sorted(got, key=_key) == sorted(want, key=_key)
 
 
-@pytest.mark.parametrize("seed", [4, 5])
-def test_distributed_rank_equals_window_rank(spark, seed):
+@pytest.mark.parametrize("seed, hot_share", [(4, 0.001), (5, 0.05), (6, 1.1)])
+def test_distributed_rank_equals_window_rank(spark, seed, hot_share):
     rnd = random.Random(seed)
     rows = [
         (i, rnd.choice(["a", "b", None]), rnd.choice([None, float("nan"), -0.0, 0.0, 1.5, 2.0, 2.0, 7.25]))
@@ -53,7 +53,7 @@ def test_distributed_rank_equals_window_rank(spark, seed):
     ]
     df = spark.createDataFrame(rows, "id int, g string, m double")
     want = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.col("m").desc_nulls_last())))
-    got = distributed_rank(df, "g", "m")
+    got = distributed_rank(df, "g", "m", hot_share=hot_share)
     norm = lambda rs: sorted(((r.id, r.rank) for r in rs))
     assert norm(got.collect()) == norm(want.collect())
 
