@@ -420,3 +420,49 @@ def area_headcount_job(spark: SparkSession, base: str) -> DataFrame:
 
 def postcode_area_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return postcode_area_summary(_t(spark, base).staff)
+
+
+def caller_scorecard_by_department(call_areas: DataFrame, deals: DataFrame) -> DataFrame:
+    """One line per employee and department (non-null id and area as
+    stored): that department's call figures and success ratio, and the
+    employee's deals and units, which count once in each of their
+    departments.  Columns: id, area, calls_made, calls_successful,
+    success_ratio, deals, units."""
+    calls = (
+        call_areas.where(F.col("id").isNotNull() & F.col("area").isNotNull())
+        .groupBy("id", "area")
+        .agg(F.sum("calls_made").alias("calls_made"), F.sum("calls_successful").alias("calls_successful"))
+    )
+    per_caller = (
+        deals.where(F.col("caller_id").isNotNull())
+        .groupBy("caller_id")
+        .agg(F.count(F.lit(1)).alias("deals"), F.sum("quantity").alias("units"))
+    )
+    joined = calls.join(per_caller, calls["id"] == per_caller["caller_id"], "left")
+    return joined.select(
+        "id",
+        "area",
+        "calls_made",
+        "calls_successful",
+        safe_ratio("calls_successful", "calls_made").alias("success_ratio"),
+        F.coalesce(F.col("deals"), F.lit(0)).cast("bigint").alias("deals"),
+        "units",
+    )
+
+
+CALLER_SCORECARD_BY_DEPARTMENT_SQL = """
+WITH c AS (
+  SELECT id, area, sum(calls_made) AS calls_made, sum(calls_successful) AS calls_successful
+  FROM call_areas WHERE id IS NOT NULL AND area IS NOT NULL GROUP BY id, area
+),
+d AS (SELECT caller_id, count(*) AS deals, sum(quantity) AS units FROM deals WHERE caller_id IS NOT NULL GROUP BY caller_id)
+SELECT c.id, c.area, CAST(c.calls_made AS BIGINT) AS calls_made, CAST(c.calls_successful AS BIGINT) AS calls_successful,
+       CAST(c.calls_successful AS DOUBLE) / NULLIF(c.calls_made, 0) AS success_ratio,
+       coalesce(d.deals, 0) AS deals, CAST(d.units AS BIGINT) AS units
+FROM c LEFT JOIN d ON c.id = d.caller_id
+"""
+
+
+def caller_scorecard_by_department_job(spark: SparkSession, base: str) -> DataFrame:
+    t = _t(spark, base)
+    return caller_scorecard_by_department(t.call_areas, t.deals)

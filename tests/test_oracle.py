@@ -21,6 +21,10 @@ CASES = {
     "sales_leaderboard": (reports.sales_leaderboard_job, reports.SALES_LEADERBOARD_SQL),
     "mailing_by_postcode": (reports.mailing_by_postcode_job, reports.MAILING_BY_POSTCODE_SQL),
     "caller_scorecard": (activity.caller_scorecard_job, activity.CALLER_SCORECARD_SQL),
+    "caller_scorecard_by_department": (
+        activity.caller_scorecard_by_department_job,
+        activity.CALLER_SCORECARD_BY_DEPARTMENT_SQL,
+    ),
     "area_country_units": (activity.area_country_units_job, activity.AREA_COUNTRY_UNITS_SQL),
     "country_product_pivot": (activity.country_product_pivot_job, activity.COUNTRY_PRODUCT_PIVOT_SQL),
     "quantity_band_histogram": (activity.quantity_band_histogram_job, activity.QUANTITY_BAND_HISTOGRAM_SQL),
