@@ -60,3 +60,22 @@ def test_sample_tables_block(spark, tmp_out):
     rows = gated_report_job(spark, tables, t.specs(), os.path.join(tmp_out, "r"), blocking=True).collect()
     assert not any(r.written for r in rows)
     assert {r.report: r.rows for r in rows}["department_summary"] == build_report("department_summary", tables).count()
+
+
+def test_require_valid_raises_with_failed_checks(spark):
+    import pytest
+
+    from callboard.plans.job import ValidationFailed, require_valid
+
+    with pytest.raises(ValidationFailed) as err:
+        require_valid(_small(spark, False))
+    assert [r["check_name"] for r in err.value.failed] == ["column_order"]
+    require_valid(_small(spark, True))
+
+
+def test_quality_warnings_are_logged(spark, tmp_out, caplog):
+    import logging
+
+    caplog.set_level(logging.WARNING, logger="callboard.plans.job")
+    gated_report_job(spark, _small(spark, True), DEFAULT_SPECS, os.path.join(tmp_out, "r"), blocking=True)
+    assert any("row_count" in m for m in caplog.messages)
