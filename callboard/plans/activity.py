@@ -198,15 +198,18 @@ SELECT * FROM (
 def company_accounts(deals: DataFrame) -> DataFrame:
     """One line per company: deals, units, distinct callers and countries.
     Columns: company, deals, units, callers, countries."""
-    return (
+    # Rows first collapse per (company, caller, country), so the two distinct
+    # counts expand the reduced rows, not every deal.
+    reduced = (
         deals.where(F.col("company").isNotNull())
-        .groupBy("company")
-        .agg(
-            F.count(F.lit(1)).alias("deals"),
-            F.sum("quantity").alias("units"),
-            F.count_distinct("caller_id").alias("callers"),
-            F.count_distinct("country").alias("countries"),
-        )
+        .groupBy("company", "caller_id", "country")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q"))
+    )
+    return reduced.groupBy("company").agg(
+        F.sum("n").alias("deals"),
+        F.sum("q").alias("units"),
+        F.count_distinct("caller_id").alias("callers"),
+        F.count_distinct("country").alias("countries"),
     )
 
 
