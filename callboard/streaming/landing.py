@@ -304,22 +304,38 @@ def first_arrivals(stream: DataFrame, spec: TableSpec, folder: str) -> DataFrame
     return best.select("id", *_unpack(spec), F.col("best.landed_at").alias("landed_at"))
 
 
-def hourly_arrivals(stream: DataFrame, folder: str) -> DataFrame:
+def hourly_arrivals(stream: DataFrame, folder: str, watermark: str | None = None) -> DataFrame:
     """Deliveries and data lines per dataset and clock hour of landed_at.
 
     The stream counts data lines per delivery inside its one-hour tumbling
-    window (a delivery's lines share landed_at, so one window); nothing is
-    dropped for lateness.  The result counts deliveries and sums their lines
-    per window.
+    window (a delivery's lines share landed_at, so one window).  By default
+    nothing is dropped for lateness and the state keeps one row per
+    delivery; with ``watermark`` (for example ``"2 days"``) lines landing
+    that much behind the newest landed_at are dropped and older windows
+    leave the state.  The result counts deliveries and sums their lines per
+    window.
     """
     folder = folder.rstrip("/")
+    if watermark:
+        stream = stream.withWatermark("landed_at", watermark)
+    # The delivery is keyed by landed_at as a number, so the window stays the
+    # only event-time column of the aggregation.
     per_delivery = stream.groupBy(
-        "dataset", F.window("landed_at", "1 hour").alias("window"), "file_name", "landed_at"
+        "dataset",
+        F.window("landed_at", "1 hour").alias("window"),
+        "file_name",
+        F.expr("unix_micros(landed_at)").alias("landed_micros"),
     ).agg(F.count_if(is_data_line()).alias("data_lines"))
 
     def log_updates(batch: DataFrame, batch_id: int) -> None:
         write_batch(
-            batch.select("dataset", F.col("window.start").alias("window_start"), "file_name", "landed_at", "data_lines"),
+            batch.select(
+                "dataset",
+                F.col("window.start").alias("window_start"),
+                "file_name",
+                F.expr("timestamp_micros(landed_micros)").alias("landed_at"),
+                "data_lines",
+            ),
             f"{folder}/updates",
             batch_id,
         )

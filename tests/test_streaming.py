@@ -159,3 +159,14 @@ def test_ingest_equals_batch_merge(spark, staged):
     assert sorted(map(tuple, got.collect()), key=_key) == sorted(map(tuple, want.collect()), key=_key)
     q = sorted(map(tuple, ingest.quarantined(spark).collect()))
     assert q == sorted(map(tuple, quarantine(t.csv_landing, t.specs()).collect()))
+
+
+def test_hourly_arrivals_with_generous_watermark(spark, staged):
+    t, _ = staged
+    folder = tempfile.mkdtemp(prefix="hourly-wm-")
+    got = {(r.dataset, r.window_start): (r.deliveries, r.data_lines)
+           for r in _run_twice(spark, staged, lambda s: hourly_arrivals(s, folder, watermark="3650 days")).collect()}
+    plain = tempfile.mkdtemp(prefix="hourly-plain-")
+    want = {(r.dataset, r.window_start): (r.deliveries, r.data_lines)
+            for r in hourly_arrivals(landing_stream(spark, os.path.join(staged[1], "all", "part*")), plain).collect()}
+    assert got == want
