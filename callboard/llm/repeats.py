@@ -29,9 +29,8 @@ from pyspark.sql import functions as F
 from callboard.llm.anchors import BLOCK, runs, word_hashes
 from callboard.session import scratch_path
 
-# Runs that a split holds while it looks for equal ones, and symbols of a shard.
+# Runs that a split holds while it looks for equal ones.
 SPLIT_RUNS = 1 << 21
-SHARD_SYMBOLS = 1 << 18
 
 _RUNS = "route bigint, anchor bigint, content bigint, doc_id bigint, start bigint, windows int"
 _RUN_NAMES = ["route", "anchor", "content", "doc_id", "start", "windows"]
@@ -49,6 +48,7 @@ class Repeats(NamedTuple):
     words: bool
     length: int
     gram: int
+    shard: int  # symbols that are indexed together, more if one anchor has more
     shared: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -194,7 +194,7 @@ def _shards(batches: Iterator[pa.RecordBatch], how: Repeats) -> Iterator[pa.Tabl
         lengths = np.concatenate(([0], np.cumsum(pc.binary_length(batch.column("piece")).to_numpy())))
         begin = 0
         for start, end in zip(cuts, cuts[1:]):
-            if size + lengths[start] - lengths[begin] >= SHARD_SYMBOLS * (8 if how.words else 1) and anchors[start] != last:
+            if size + lengths[start] - lengths[begin] >= how.shard * (8 if how.words else 1) and anchors[start] != last:
                 held.append(batch.slice(begin, start - begin))
                 yield pa.Table.from_batches(held)
                 held, size, begin = [], 0, start

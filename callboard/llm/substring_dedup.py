@@ -37,7 +37,7 @@ def shared_windows(words: np.ndarray, begin: np.ndarray, places: np.ndarray, len
     return first[which]
 
 
-WORD_REPEATS = Repeats(words=True, length=MIN_WORDS, gram=8, shared=shared_windows)
+WORD_REPEATS = Repeats(words=True, length=MIN_WORDS, gram=8, shard=1 << 18, shared=shared_windows)
 
 
 def without_repeated_words(docs: DataFrame) -> DataFrame:
