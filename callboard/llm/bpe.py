@@ -14,11 +14,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from callboard.sources.tables import read_table
 
@@ -97,30 +97,34 @@ def encode_texts(docs: DataFrame, rank_path: str, id_column: str = "doc_id", tex
     )
 
 
-def decode_tokens(token_ids: str, rank_path: str) -> Column:
-    """The raw bytes that a ``token_ids`` column stands for, null for null.
-    Ids cut from the middle of a text may decode to bytes that are no UTF-8."""
+def decode_tokens(encoded: DataFrame, rank_path: str) -> DataFrame:
+    """Adds ``decoded``, the raw bytes that each row's ``token_ids`` stand for, null
+    for null.  Ids cut from the middle of a text may give bytes that are no UTF-8."""
 
-    @F.pandas_udf("binary")
-    def decode(column: pd.Series) -> pd.Series:
-        encoding, _ = _encodings(rank_path)
-        return column.map(lambda ids: ids if ids is None else encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist()))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, whole = _encodings(rank_path)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                decoded = [
+                    whole.decode_bytes(np.frombuffer(ids.as_buffer(), "<u4").tolist()) if ids.is_valid else None
+                    for ids in part.column("token_ids")
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(decoded, pa.binary())], names=[*part.schema.names, "decoded"]
+                )
 
-    return decode(F.col(token_ids))
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 
 
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Encode and decode every text: ``doc_id``, ``n_tokens``, and the SHA-256
     of the ids (``ids_sha256``) and of the decoded bytes (``decoded_sha256``)."""
-    return (
-        encode_texts(docs, rank_path)
-        .withColumn("decoded", decode_tokens("token_ids", rank_path))
-        .select(
-            "doc_id",
-            "n_tokens",
-            F.sha2("token_ids", 256).alias("ids_sha256"),
-            F.sha2("decoded", 256).alias("decoded_sha256"),
-        )
+    return decode_tokens(encode_texts(docs, rank_path), rank_path).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -75,7 +75,9 @@ def own_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Dat
     known = F.array(*map(F.lit, terms))
     most = lambda words: F.pow(F.aggregate(words, F.lit(0.0), lambda total, w: total + F.coalesce(weights[w], F.lit(0.0))), F.lit(2))
     promising = F.filter(
-        lines, lambda words: most(words) * (1 / MIN_COSINE**2 - 1) + 1e-9 >= squares(F.array_except(words, known))
+        lines,
+        lambda words: F.arrays_overlap(words, known)
+        & (most(words) * (1 / MIN_COSINE**2 - 1) >= squares(F.array_except(words, known))),
     )
     measured = F.transform(
         promising,
