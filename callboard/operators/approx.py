@@ -46,6 +46,9 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, name: str = "rows")
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; the same
-    seed over the same input gives the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row with probability ``fraction``.
+
+    ``df`` is read from files: a row's place in its file and the seed decide,
+    so the same seed gives the same rows however the files are split."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(1 << 32)) < F.lit(int(fraction * (1 << 32))))

@@ -1,14 +1,9 @@
 """Lookup joins, key filters and unmatched rows.
 
-All joins of the reports are left outer equi-joins on one key: unmatched rows
-stay once with null right columns, null keys never match and a repeated right
-key multiplies the left row.  Spark picks their strategy; with adaptive
-execution a right side that turns out small at run time is broadcast, and a
-skewed key's partition is split, so neither is hinted.
-
-Semi and anti joins against a table of distinct keys (``filter_by_keys``)
-split off the hot keys of the left side themselves: the only explicit
-broadcasts here are of tables with a proven size bound.
+The joins are plain equi-joins, so each side is read once.  With adaptive
+execution (see ``callboard.session.RECOMMENDED_CONF``) a side that turns out small
+at run time is broadcast, and the partitions of a hot key, or of null keys, are
+split among tasks; neither is hinted here.
 """
 
 from __future__ import annotations
@@ -17,126 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_key: str,
-    right_key: str,
-    how: str = "left",
-    isolate_null_keys: bool = False,
-    hot_share: float | None = None,
-    salts: int = 32,
-) -> DataFrame:
-    """Join ``left`` to ``right`` on ``left_key = right_key``.
-
-    ``right`` must not share column names with ``left`` apart from what the
-    caller wants repeated; rename before joining.  With ``isolate_null_keys``
-    the rows whose key is null (they can never match) bypass the shuffle and
-    are added back with null right columns, so a large share of null keys
-    does not pile into one reducer.  Use it for row-level joins; after a
-    grouping on the key the null rows are already one row per group.
+def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left outer join on ``left_key = right_key``.
 
-    With ``hot_share`` (left joins only) the keys holding at least that
-    share of the left rows are salted: their left rows spread over ``salts``
-    buckets and their right rows are copied into every bucket, so a hot key
-    is joined by ``salts`` reducers.  Every left row still meets every right
-    row of its key exactly once, whatever bucket it lands in.
+    Unmatched rows stay once with null right columns, null keys never match and
+    a repeated right key multiplies the left row.  ``right`` must not share
+    column names with ``left``; rename before joining.
     """
-    cond = left[left_key] == right[right_key]
-    if how != "left" or not (isolate_null_keys or hot_share):
-        return left.join(right, cond, how)
-    keyed = left.where(F.col(left_key).isNotNull())
-    if hot_share:
-        matched = _salted_left_join(keyed, right, left_key, right_key, hot_share, salts)
-    else:
-        matched = keyed.join(right, keyed[left_key] == right[right_key], "left")
-    nulls = left.where(F.col(left_key).isNull())
-    for f in right.schema.fields:
-        nulls = nulls.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return matched.unionByName(nulls)
-
-
-def _salted_left_join(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot_share: float, salts: int
-) -> DataFrame:
-    hot = F.broadcast(hot_keys(left, left_key, hot_share))
-    left_hot = F.col("__hot").isNotNull()
-    salted_left = (
-        left.join(hot, left[left_key] == hot["__hot"], "left")
-        .withColumn("__salt", F.when(left_hot, F.monotonically_increasing_id() % salts).otherwise(F.lit(0)))
-        .drop("__hot")
-    )
-    buckets = F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
-        F.array(F.lit(0).cast("long"))
-    )
-    salted_right = (
-        right.join(hot, right[right_key] == hot["__hot"], "left")
-        .withColumn("__rsalt", F.explode(buckets))
-        .drop("__hot")
-    )
-    cond = (salted_left[left_key] == salted_right[right_key]) & (
-        salted_left["__salt"] == salted_right["__rsalt"]
-    )
-    return salted_left.join(salted_right, cond, "left").drop("__salt", "__rsalt")
+    return left.join(right, left[left_key] == right[right_key], "left")
 
 
 def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
     """The distinct non-null values of one column (partially aggregated)."""
-    out = df.where(F.col(key).isNotNull()).select(F.col(key).alias(alias or key)).distinct()
-    return out
-
-
-def hot_keys(df: DataFrame, key: str, min_share: float, alias: str = "__hot") -> DataFrame:
-    """Non-null keys holding at least ``min_share`` of the rows of ``df``.
+    return df.where(F.col(key).isNotNull()).select(F.col(key).alias(alias or key)).distinct()
 
-    At most ``1 / min_share`` keys can qualify, so the result has a proven
-    size bound and may be broadcast.  The counts aggregate partially before
-    their shuffle, so a hot key is one row per task there.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(alias)).agg(F.count(F.lit(1)).alias("__n"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("__n") >= total * F.lit(min_share)).select(alias)
-
-
-def filter_by_keys(
-    left: DataFrame, keys: DataFrame, left_key, keep: bool, hot_share: float = 0.001
-) -> DataFrame:
-    """Rows of ``left`` whose non-null key is (``keep``) or is not in the
-    table of distinct ``keys`` (a semi or anti join).  ``left_key`` is one
-    column, or a list of columns matched in order to the columns of
-    ``keys``.
-
-    Rows are split so that no reducer receives a hot key: rows of keys that
-    each hold at least ``hot_share`` of ``left`` (at most ``1 / hot_share``
-    keys, a proven bound) meet only the matching hot keys, broadcast; all
-    other rows take an ordinary join on the key.  Rows with a null key never
-    match.
-    """
-    if not isinstance(left_key, str):
-        packed = left.withColumn("__pk", F.struct(*[F.col(c) for c in left_key]))
-        packed_keys = keys.select(F.struct(*[F.col(c) for c in keys.columns]).alias("__pkey"))
-        return filter_by_keys(packed, packed_keys, "__pk", keep, hot_share).drop("__pk")
-    how = "left_semi" if keep else "left_anti"
-    key_col = keys.columns[0]
-    keyed = left.where(F.col(left_key).isNotNull())
-    hot = F.broadcast(hot_keys(keyed, left_key, hot_share))
-    flagged = keyed.join(hot, keyed[left_key] == hot["__hot"], "left")
-    hot_rows = flagged.where(F.col("__hot").isNotNull()).drop("__hot")
-    cold_rows = flagged.where(F.col("__hot").isNull()).drop("__hot")
-    hot_present = F.broadcast(keys.join(hot, keys[key_col] == hot["__hot"], "left_semi"))
-    from_hot = hot_rows.join(hot_present, hot_rows[left_key] == hot_present[key_col], how)
-    from_cold = cold_rows.join(keys, cold_rows[left_key] == keys[key_col], how)
-    out = from_hot.unionByName(from_cold)
-    return out if keep else out.unionByName(left.where(F.col(left_key).isNull()))
 
+def filter_by_keys(left: DataFrame, keys: DataFrame, left_key: str | list[str], keep: bool) -> DataFrame:
+    """Rows of ``left`` whose key is (``keep``) or is not among the rows of
+    ``keys``.  ``left_key`` is one column, or a list matched in order to the columns
+    of ``keys``.  A null key matches nothing."""
+    columns = [left_key] if isinstance(left_key, str) else left_key
+    same = [left[c] == keys[k] for c, k in zip(columns, keys.columns)]
+    return left.join(keys, same, "left_semi" if keep else "left_anti")
 
-def unmatched_rows(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, hot_share: float = 0.001
-) -> DataFrame:
-    """Rows of ``left`` whose key is null or has no partner in ``right``.
 
-    The right side is reduced to its distinct keys; see ``filter_by_keys``
-    for how hot keys are kept off single reducers.
-    """
-    keys = distinct_keys(right, right_key, "__key")
-    return filter_by_keys(left, keys, left_key, keep=False, hot_share=hot_share)
+def unmatched_rows(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Rows of ``left`` whose key is null or has no partner in ``right``."""
+    return filter_by_keys(left, distinct_keys(right, right_key, "__key"), left_key, keep=False)

@@ -55,13 +55,13 @@ def deal_features(deals: DataFrame) -> DataFrame:
 
 
 def labelled_employees(staff: DataFrame, call_areas: DataFrame, deals: DataFrame, threshold: float = 0.75) -> DataFrame:
-    """Distinct staff ids with calls, their label (success ratio above the
-    threshold) and deal features (zero without deals)."""
+    """Distinct staff ids, their label (call success ratio above the threshold,
+    null without a ratio) and deal features (zero without deals)."""
     ids = staff.where(F.col("id").isNotNull()).select("id").distinct()
     calls = call_areas.groupBy("id").agg(
         safe_ratio(F.sum("calls_successful"), F.sum("calls_made")).alias("success_ratio")
     )
-    rows = ids.join(calls.where(F.col("success_ratio").isNotNull()), "id").join(deal_features(deals), "id", "left")
+    rows = ids.join(calls, "id", "left").join(deal_features(deals), "id", "left")
     return rows.select(
         "id",
         (F.col("success_ratio") > F.lit(threshold)).cast("double").alias("label"),
@@ -72,23 +72,24 @@ def labelled_employees(staff: DataFrame, call_areas: DataFrame, deals: DataFrame
 def top_performer_classifier(
     staff: DataFrame, call_areas: DataFrame, deals: DataFrame, test_share: float = 0.2, seed: int = 11
 ) -> DataFrame:
-    """Fit on a random share of employees and score everyone.
+    """Fit on a random share of the employees with a known label and score
+    everyone.
 
-    Columns: id, split ('train' or 'test'), label, probability, predicted.
+    Columns: id, split ('train', 'test', or 'unlabelled' for employees without a
+    success ratio), label, probability, predicted.  The split follows from the
+    id and the seed.
     """
-    data = labelled_employees(staff, call_areas, deals)
-    train, test = data.randomSplit([1.0 - test_share, test_share], seed)
+    tested = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1000)) < int(test_share * 1000)
+    split = F.when(F.col("label").isNull(), "unlabelled").when(tested, "test").otherwise("train")
+    data = labelled_employees(staff, call_areas, deals).withColumn("split", split)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
-    ).fit(train)
-    scored = model.transform(
-        train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
-    )
-    return scored.select(
+    ).fit(data.where("split = 'train'"))
+    return model.transform(data).select(
         "id",
         "split",
         (F.col("label") > 0).alias("label"),

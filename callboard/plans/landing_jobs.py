@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from callboard.operators.joins import filter_by_keys
 from callboard.session import scratch_path
 from callboard.sources.landing import (
-    first_deliveries,
+    first_delivery_only,
     header_matches,
     is_data_line,
     malformed_reason,
     parse_landed,
     quarantine,
+    well_formed_lines,
     with_fields,
 )
 from callboard.sources.tables import TableSpec, Tables
@@ -123,9 +124,8 @@ def append_landed_call_areas(call_areas: DataFrame, landing: DataFrame, spec: Ta
     """call_areas plus the well-formed call lines of the earliest delivery of
     each file; a file delivered again adds nothing."""
     cols = list(spec.column_names)
-    lines = parse_landed(landing, spec, well_formed_only=True)
-    first = first_deliveries(landing.where(F.col("dataset") == spec.dataset))
-    new_rows = filter_by_keys(lines, first, ["file_name", "landed_at"], keep=True).select(*cols)
+    first = first_delivery_only(landing.where(F.col("dataset") == spec.dataset))
+    new_rows = parse_landed(first, spec, well_formed_only=True).select(*cols)
     return call_areas.select(*cols).unionByName(new_rows)
 
 
@@ -143,13 +143,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def split_landed_lines(tables: Tables, output: str) -> DataFrame:
+    """Write the malformed lines of every declared dataset to the quarantine and
+    the others to ``well_formed``, for loading; returns the quarantine as written."""
+    specs, landing = tables.specs(), tables.csv_landing
+    write_table(well_formed_lines(landing, specs), f"{output}/well_formed")
+    return write_table(quarantine(landing, specs), f"{output}/quarantine")
+
+
 def load_landed_deals(spark: SparkSession, tables: Tables, output: str) -> DataFrame:
     """Merge landed deal lines into deals and write the merged table and
-    the quarantine of malformed lines below ``output``; returns the merged
-    table as written."""
+    the quarantine of the lines that can't be merged, malformed or without an
+    id, below ``output``; returns the merged table as written."""
     specs = tables.specs()
     landing = tables.csv_landing
-    write_table(quarantine(landing, {"deals": specs["deals"]}), f"{output}/quarantine")
+    write_table(quarantine(landing, {"deals": specs["deals"]}, require_id=True), f"{output}/quarantine")
     merged = upsert_landed_deals(tables.deals, landing, specs["deals"])
     return write_table(merged, f"{output}/deals")
 
@@ -175,10 +183,7 @@ def parse_landed_call_areas_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_landed_rows_job(spark: SparkSession, base: str) -> DataFrame:
-    """Write the quarantine of every declared dataset as its own table and
-    return it as written."""
-    t = Tables(spark, base)
-    return write_table(quarantine(t.csv_landing, t.specs()), f"{scratch_path(spark, 'quarantine')}/quarantine")
+    return split_landed_lines(Tables(spark, base), scratch_path(spark, "quarantine"))
 
 
 def landed_file_audit_job(spark: SparkSession, base: str) -> DataFrame:
@@ -216,9 +221,9 @@ def caller_activity_trend(landing: DataFrame, spec: TableSpec) -> DataFrame:
     delivery of each landed deal file, with the change in units against the
     caller's previous day with deals.  Columns: caller_id, batch_date, lines,
     units, units_change."""
-    first = first_deliveries(landing.where(F.col("dataset") == spec.dataset))
-    lines = parse_landed(landing, spec, well_formed_only=True, keep=["batch_date"])
-    kept = filter_by_keys(lines, first, ["file_name", "landed_at"], keep=True).where(F.col("caller_id").isNotNull())
+    first = first_delivery_only(landing.where(F.col("dataset") == spec.dataset))
+    lines = parse_landed(first, spec, well_formed_only=True, keep=["batch_date"])
+    kept = lines.where(F.col("caller_id").isNotNull())
     daily = kept.groupBy("caller_id", "batch_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
     )

@@ -27,9 +27,6 @@ from callboard.session import scratch_path
 from callboard.sources.sinks import read_report_csv, write_single_csv
 from callboard.sources.tables import Tables
 
-# Row-level joins salt the keys that hold at least this share of the rows
-# (at most 1,000 keys).
-HOT_SHARE = 0.001
 
 
 def top_callers(call_areas: DataFrame, staff: DataFrame, area: str = "IT", k: int = 100) -> DataFrame:
@@ -65,7 +62,7 @@ def mailing_list(call_areas: DataFrame, staff: DataFrame, area: str = "Marketing
     """
     calls = call_areas.where(F.col("area") == F.lit(area)).select("id")
     people = staff.select(F.col("id").alias("staff_id"), "address")
-    joined = lookup_join(calls, people, "id", "staff_id", isolate_null_keys=True, hot_share=HOT_SHARE)
+    joined = lookup_join(calls, people, "id", "staff_id")
     return joined.select("address", extract_postcode("address").alias("post_code"))
 
 
@@ -121,15 +118,19 @@ def department_summary_rollup(call_areas: DataFrame, staff: DataFrame) -> DataFr
     """The department summary plus one grand-total row (area null, is_total).
 
     Computed with ``rollup`` so one aggregation produces both levels; a stored
-    null area stays its own department row.
+    null area stays its own department row, and empty tables give the total row
+    alone, with null figures.
     Columns: area, is_total, sum_sales, successful_ratio.
     """
-    figures = _joined_area_figures(call_areas, staff)
-    return figures.rollup("area").agg(
+    figures = _joined_area_figures(call_areas, staff).withColumn("stored", F.lit(True))
+    # One row of nulls gives the total a row even if there is no other.
+    padded = figures.unionByName(figures.sparkSession.range(1).select(F.lit(False).alias("stored")), allowMissingColumns=True)
+    return padded.rollup("area").agg(
         F.grouping("area").cast("boolean").alias("is_total"),
+        F.bool_or("stored").alias("stored"),
         F.sum("sales").alias("sum_sales"),
         ratio_of_sums("ok", "made").alias("successful_ratio"),
-    ).select("area", "is_total", "sum_sales", "successful_ratio")
+    ).where("stored or is_total").select("area", "is_total", "sum_sales", "successful_ratio")
 
 
 def top_performers(
@@ -146,7 +147,7 @@ def top_performers(
     people = staff.select(
         F.col("id").alias("staff_id"), "name", F.col("sales_amount").cast("double")
     )
-    joined = lookup_join(calls, people, "id", "staff_id", isolate_null_keys=True, hot_share=HOT_SHARE)
+    joined = lookup_join(calls, people, "id", "staff_id")
     best = top_n_per_group(joined, ["area"], "sales_amount", n)
     return best.select("name", "area", "sales_amount")
 
@@ -193,7 +194,7 @@ def sales_leaderboard(call_areas: DataFrame, staff: DataFrame) -> DataFrame:
         F.col("id").alias("staff_id"), "name", F.col("sales_amount").cast("double")
     )
     joined = lookup_join(
-        call_areas.select("id", "area"), people, "id", "staff_id", isolate_null_keys=True, hot_share=HOT_SHARE
+        call_areas.select("id", "area"), people, "id", "staff_id"
     )
     call_counts = call_areas.groupBy("id", "area").agg(F.count(F.lit(1)).alias("calls"))
     staff_counts = (

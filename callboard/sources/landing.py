@@ -19,8 +19,9 @@ from callboard.functions.numbers import INTEGER_TEXT_PATTERN, parse_integer
 from callboard.sources.tables import INTEGER_TYPE_NAMES, TableSpec
 
 # A comma followed by an even number of double quotes up to the end of the
-# line lies outside quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# line lies outside quotes.  The possessive quantifiers never backtrack, so a
+# line may hold any number of quotes.
+FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 BYTE_ORDER_MARK = "\ufeff"
 DECIMAL_TEXT_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
@@ -106,28 +107,47 @@ def parse_landed(
     return lines.select(*LINE_KEY, *keep, *bound_columns(spec, F.col("__fields")))
 
 
-def quarantine(landing: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
-    """Every malformed data line of every declared dataset, text unchanged,
-    with the reason.  Columns: file_name, dataset, landed_at, line_no, line,
-    reason."""
+def judged_lines(landing: DataFrame, specs: dict[str, TableSpec], require_id: bool = False) -> DataFrame:
+    """Every data line of every declared dataset, text unchanged, with the
+    ``reason`` why it is malformed, null if it is not.  With ``require_id`` a
+    well-formed line whose id is empty has the reason 'missing_id'."""
     data = with_fields(landing.where(is_data_line() & F.col("dataset").isin(list(specs))))
     reason = None
     for name, spec in specs.items():
         branch = malformed_reason(spec, F.col("__fields"))
+        if require_id:
+            no_id = F.get(F.col("__fields"), list(spec.column_names).index("id")) == ""
+            branch = F.coalesce(branch, F.when(no_id, F.lit("missing_id")))
         reason = (F.when(F.col("dataset") == name, branch)) if reason is None else reason.when(
             F.col("dataset") == name, branch
         )
-    with_reason = data.withColumn("reason", reason)
-    return with_reason.where(F.col("reason").isNotNull()).select(
+    return data.withColumn("reason", reason).drop("__fields")
+
+
+def quarantine(landing: DataFrame, specs: dict[str, TableSpec], require_id: bool = False) -> DataFrame:
+    """Every malformed data line of every declared dataset with the reason (see
+    ``judged_lines``).  Columns: file_name, dataset, landed_at, line_no, line,
+    reason."""
+    return judged_lines(landing, specs, require_id).where(F.col("reason").isNotNull()).select(
         "file_name", "dataset", "landed_at", "line_no", "line", "reason"
     )
 
 
+def well_formed_lines(landing: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
+    """The data lines that quarantine lets through, for loading."""
+    return judged_lines(landing, specs).where(F.col("reason").isNull()).select(landing.columns)
+
+
 def first_deliveries(landing: DataFrame) -> DataFrame:
     """(file_name, landed_at) of the earliest delivery of each file."""
     return landing.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
 
 
+def first_delivery_only(landing: DataFrame) -> DataFrame:
+    """The lines of the earliest delivery of each file."""
+    return landing.join(first_deliveries(landing), ["file_name", "landed_at"], "left_semi")
+
+
 def header_matches(spec_columns: list[str]) -> Column:
     """Line 1, after removing one leading byte-order mark, names the
     declared columns in order."""

@@ -175,6 +175,7 @@ def read_declared_csv(spark: SparkSession, spec: TableSpec, path: str) -> DataFr
     options.setdefault("header", "true")
     options.setdefault("mode", "PERMISSIVE")
     options.setdefault("enforceSchema", "true")
+    options.setdefault("escape", '"')  # a quote within a quoted field is doubled
     return spark.read.options(**options).schema(spec.schema).csv(path)
 
 

@@ -1,8 +1,9 @@
 """Stream jobs over the ``csv_landing`` Parquet table of a folder.
 
 Each job reads the landed lines as a file stream, processes everything that
-has landed, and keeps its checkpoint, logs and result below one fresh folder
-under the session's checkpoint root.
+has landed, and keeps its checkpoint and logs below ``folder``.  Called again
+with the same folder it resumes where it stopped; without one it starts over
+in a fresh folder under the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -23,42 +24,46 @@ from callboard.streaming.landing import (
 )
 
 
+# A backlog is worked off in micro-batches of at most this many files.
+FILES_PER_BATCH = 500
+
+
 def _landing(spark: SparkSession, base: str) -> DataFrame:
     # The glob matches the table whether it is one Parquet file or a folder
     # of part files.
-    return landing_stream(spark, f"{base.rstrip('/')}/csv_landing.parquet*")
+    return landing_stream(spark, f"{base.rstrip('/')}/csv_landing.parquet*", max_files_per_trigger=FILES_PER_BATCH)
 
 
-def stream_units_per_country_job(spark: SparkSession, base: str) -> DataFrame:
+def stream_units_per_country_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     spec = Tables(spark, base).specs()["deals"]
-    job = UnitsPerCountry(spec, scratch_path(spark, "stream-units-per-country"))
+    job = UnitsPerCountry(spec, folder or scratch_path(spark, "stream-units-per-country"))
     return job.run(_landing(spark, base))
 
 
-def stream_daily_units_job(spark: SparkSession, base: str) -> DataFrame:
+def stream_daily_units_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     spec = Tables(spark, base).specs()["deals"]
-    job = DailyUnits(spec, scratch_path(spark, "stream-daily-units"))
+    job = DailyUnits(spec, folder or scratch_path(spark, "stream-daily-units"))
     return job.run(_landing(spark, base))
 
 
-def stream_top_products_job(spark: SparkSession, base: str) -> DataFrame:
+def stream_top_products_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     spec = Tables(spark, base).specs()["deals"]
-    job = TopProducts(spec, scratch_path(spark, "stream-top-products"))
+    job = TopProducts(spec, folder or scratch_path(spark, "stream-top-products"))
     return job.run(_landing(spark, base))
 
 
-def stream_dedup_deals_job(spark: SparkSession, base: str) -> DataFrame:
+def stream_dedup_deals_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     spec = Tables(spark, base).specs()["deals"]
-    return first_arrivals(_landing(spark, base), spec, scratch_path(spark, "stream-dedup"))
+    return first_arrivals(_landing(spark, base), spec, folder or scratch_path(spark, "stream-dedup"))
 
 
-def stream_hourly_arrivals_job(spark: SparkSession, base: str) -> DataFrame:
-    return hourly_arrivals(_landing(spark, base), scratch_path(spark, "stream-hourly"))
+def stream_hourly_arrivals_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    return hourly_arrivals(_landing(spark, base), folder or scratch_path(spark, "stream-hourly"))
 
 
-def restartable_landing_ingest_job(spark: SparkSession, base: str) -> DataFrame:
+def restartable_landing_ingest_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     t = Tables(spark, base)
-    ingest = LandingIngest(t.specs(), scratch_path(spark, "landing-ingest"))
+    ingest = LandingIngest(t.specs(), folder or scratch_path(spark, "landing-ingest"))
     return ingest.run(_landing(spark, base), t.deals)
 
 

@@ -8,11 +8,9 @@ stopped job resumes at the first unprocessed file.  Two building blocks:
   per-key state: first arrival of each deal id, per-delivery line counts in
   hourly windows.  Their ``update`` output is logged per micro-batch and the
   final result is the latest value per key.
-* ``foreachBatch`` with a delivery ledger for "first delivery of each file
-  only": each micro-batch records the deliveries it accepts under its own
-  batch id, so a re-executed batch overwrites exactly its own output and
-  reads only the ledger of earlier batches.  Per-batch partial aggregates
-  are written the same way and the running result is their sum.
+* ``foreachBatch`` with partial sums per delivery for "first delivery of each
+  file only": which delivery is the first may change while older ones are
+  still being read, so it is settled when the result is put together.
 
 Every output written by micro-batch ``n`` lives in ``.../batch_id=n`` and is
 replaced, never appended, so a batch retried after a failure leaves each
@@ -33,7 +31,7 @@ from callboard.sources.tables import TableSpec
 LANDING_SCHEMA = (
     "file_name string, dataset string, batch_date date, landed_at timestamp, line_no int, line string"
 )
-LEDGER_SCHEMA = "file_name string, landed_at timestamp"
+DELIVERY_SCHEMA = "file_name string, landed_at timestamp"
 
 
 def landing_stream(
@@ -53,15 +51,16 @@ def landing_stream(
     return reader.parquet(source)
 
 
-def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows written by micro-batches below ``root`` (optionally only those of
-    batches before ``before``); empty when nothing was written yet."""
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Rows written by micro-batches below ``root``; empty when nothing was
+    written yet."""
     full = f"{schema}, batch_id bigint"
     try:
-        df = spark.read.schema(full).parquet(root)
-    except AnalysisException:
+        return spark.read.schema(full).parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
-    return df if before is None else df.where(F.col("batch_id") < F.lit(before))
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -78,137 +77,94 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def first_delivery_lines(batch: DataFrame, batch_id: int, ledger: str, dataset: str) -> DataFrame:
-    """Lines of ``dataset`` in this micro-batch that belong to the first
-    delivery of their file.
-
-    A file seen for the first time is accepted with its earliest delivery in
-    the batch and recorded in the ledger under this batch id; lines of other
-    deliveries of an accepted file are dropped, whenever they arrive.
-    """
-    spark = batch.sparkSession
-    lines = batch.where(F.col("dataset") == F.lit(dataset))
-    seen = read_batches(spark, ledger, LEDGER_SCHEMA, before=batch_id).select("file_name", "landed_at")
-    fresh = (
-        lines.groupBy("file_name")
-        .agg(F.min("landed_at").alias("landed_at"))
-        .join(seen.select("file_name"), "file_name", "left_anti")
-    )
-    write_batch(fresh, ledger, batch_id)
-    accepted = seen.unionByName(read_batches(spark, ledger, LEDGER_SCHEMA).where(
-        F.col("batch_id") == F.lit(batch_id)
-    ).select("file_name", "landed_at"))
-    return lines.join(accepted, ["file_name", "landed_at"], "left_semi")
-
-
 class FirstDeliveryJob:
-    """A running aggregate over the well-formed lines of first deliveries.
+    """Running deal lines and units over the first delivery of each file.
 
-    ``partial(lines)`` turns the accepted lines of one micro-batch (parsed
-    as typed rows, with batch_date and landed_at) into partial aggregates;
-    ``combine(partials)`` sums them into the result.
+    Each micro-batch records the deliveries it saw and partial sums for each
+    of them.  The result adds up the partial sums of every file's earliest
+    delivery by ``landed_at``, in whatever order the deliveries were read.
     """
 
-    partial_schema: str = ""
+    #: What the result is grouped by: declared columns and ``batch_date``.
+    keys: tuple[str, ...] = ()
 
     def __init__(self, spec: TableSpec, folder: str):
         self.spec = spec
         self.folder = folder.rstrip("/")
 
-    @property
-    def ledger(self) -> str:
-        return f"{self.folder}/ledger"
+    def counted(self, rows: DataFrame) -> DataFrame:
+        """The parsed lines that count."""
+        return rows
 
-    @property
-    def partials(self) -> str:
-        return f"{self.folder}/partials"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.folder}/checkpoint"
-
-    def partial(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
-
-    def combine(self, partials: DataFrame) -> DataFrame:
-        raise NotImplementedError
+    def report(self, totals: DataFrame) -> DataFrame:
+        """The result from ``keys``, ``lines`` and ``units``."""
+        return totals
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            lines = first_delivery_lines(batch, batch_id, self.ledger, self.spec.dataset)
-            rows = parse_landed(lines, self.spec, well_formed_only=True, keep=["batch_date"])
-            write_batch(self.partial(rows), self.partials, batch_id)
-            self.result(batch.sparkSession).write.mode("overwrite").parquet(f"{self.folder}/result")
-        finally:
-            batch.unpersist()
+        lines = batch.where(F.col("dataset") == F.lit(self.spec.dataset))
+        write_batch(lines.select("file_name", "landed_at").distinct(), f"{self.folder}/deliveries", batch_id)
+        rows = self.counted(parse_landed(lines, self.spec, well_formed_only=True, keep=["batch_date"]))
+        sums = rows.groupBy("file_name", "landed_at", *self.keys).agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
+        )
+        write_batch(sums, f"{self.folder}/sums", batch_id)
 
     def run(self, stream: DataFrame) -> DataFrame:
-        run_until_caught_up(stream.writeStream.foreachBatch(self.process), self.checkpoint)
+        run_until_caught_up(stream.writeStream.foreachBatch(self.process), f"{self.folder}/checkpoint")
         return self.result(stream.sparkSession)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        """The running result: the sum of every batch's partial aggregate."""
-        return self.combine(read_batches(spark, self.partials, self.partial_schema))
+        types = {"batch_date": "date", **dict(zip(self.spec.column_names, self.spec.column_types))}
+        keys = ", ".join(f"{k} {types[k]}" for k in self.keys)
+        first = (
+            read_batches(spark, f"{self.folder}/deliveries", DELIVERY_SCHEMA)
+            .groupBy("file_name")
+            .agg(F.min("landed_at").alias("landed_at"))
+        )
+        sums = read_batches(spark, f"{self.folder}/sums", f"{DELIVERY_SCHEMA}, {keys}, lines bigint, units bigint")
+        kept = sums.join(first, ["file_name", "landed_at"], "left_semi")
+        return self.report(
+            kept.groupBy(*self.keys).agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+        )
 
 
 class UnitsPerCountry(FirstDeliveryJob):
     """Running deal lines and units per country (as written)."""
 
-    partial_schema = "country string, lines bigint, units bigint"
-
-    def partial(self, rows):
-        return rows.groupBy("country").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
-
-    def combine(self, partials):
-        return partials.groupBy("country").agg(
-            F.sum("lines").alias("lines"), F.sum("units").alias("units")
-        )
+    keys = ("country",)
 
 
 class DailyUnits(FirstDeliveryJob):
     """Units per business day and country; late deliveries count nothing."""
 
-    partial_schema = "batch_date date, country string, lines bigint, units bigint"
+    keys = ("batch_date", "country")
 
-    def __init__(self, spec, folder, late_hours: int = LATE_AFTER_HOURS):
+    def __init__(self, spec: TableSpec, folder: str, late_hours: int = LATE_AFTER_HOURS):
         super().__init__(spec, folder)
         self.late_hours = late_hours
 
-    def partial(self, rows):
-        on_time = rows.where(~late_delivery(self.late_hours))
-        return on_time.groupBy("batch_date", "country").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")
-        )
+    def counted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~late_delivery(self.late_hours))
 
-    def combine(self, partials):
-        out = partials.groupBy("batch_date", "country").agg(
-            F.sum("lines").alias("lines"), F.sum("units").alias("units")
-        )
-        return out.where(F.col("lines") > 0).select("batch_date", "country", "units")
+    def report(self, totals: DataFrame) -> DataFrame:
+        return totals.select("batch_date", "country", "units")
 
 
 class TopProducts(FirstDeliveryJob):
     """The k products with most units in one country, kept up to date."""
 
-    partial_schema = "product_sold string, amount bigint"
+    keys = ("product_sold",)
 
-    def __init__(self, spec, folder, country: str = "Netherlands", k: int = 3):
+    def __init__(self, spec: TableSpec, folder: str, country: str = "Netherlands", k: int = 3):
         super().__init__(spec, folder)
         self.country, self.k = country, k
 
-    def partial(self, rows):
-        return (
-            rows.where(F.col("country") == F.lit(self.country))
-            .groupBy("product_sold")
-            .agg(F.sum("quantity").alias("amount"))
-        )
+    def counted(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("country") == F.lit(self.country))
 
-    def combine(self, partials):
-        totals = partials.groupBy("product_sold").agg(F.sum("amount").alias("amount"))
-        return totals.orderBy(
-            F.col("amount").desc_nulls_last(), F.col("product_sold").asc_nulls_last()
-        ).limit(self.k)
+    def report(self, totals: DataFrame) -> DataFrame:
+        best = totals.orderBy(F.col("units").desc_nulls_last(), F.col("product_sold").asc_nulls_last())
+        return best.limit(self.k).select("product_sold", F.col("units").alias("amount"))
 
 
 def _line_order(spec: TableSpec) -> F.Column:
@@ -249,14 +205,10 @@ class LandingIngest:
         self.folder = folder.rstrip("/")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(quarantine(batch, self.specs), f"{self.folder}/quarantine", batch_id)
-            rows = parse_landed(batch, self.spec, well_formed_only=True).where(F.col("id").isNotNull())
-            best = rows.groupBy("id").agg(F.max(_line_order(self.spec)).alias("best"))
-            write_batch(best, f"{self.folder}/candidates", batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(quarantine(batch, self.specs), f"{self.folder}/quarantine", batch_id)
+        rows = parse_landed(batch, self.spec, well_formed_only=True).where(F.col("id").isNotNull())
+        best = rows.groupBy("id").agg(F.max(_line_order(self.spec)).alias("best"))
+        write_batch(best, f"{self.folder}/candidates", batch_id)
 
     def winners(self, spark: SparkSession) -> DataFrame:
         cands = read_batches(spark, f"{self.folder}/candidates", _line_order_ddl(self.spec))

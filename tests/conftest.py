@@ -8,11 +8,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(sf: str = "sf0.001") -> str:
-    """Folder of one scale of the sample tables, below $TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="callboard-test-")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callboard.plans.classifier import top_performer_classifier
 from callboard.sources.tables import Tables
-from conftest import data_dir
+from sample_data import data_dir
 
 
 def test_learns_a_planted_relation(spark):
@@ -35,9 +35,11 @@ def test_learns_a_planted_relation(spark):
     assert out.count() == 400 and out.select("id").distinct().count() == 400
 
 
-def test_scores_every_labelled_employee(spark):
+def test_scores_every_employee(spark):
     t = Tables(spark, data_dir("sf0.001"))
     out = top_performer_classifier(t.staff, t.call_areas, t.deals)
     n = out.count()
-    assert n == out.select("id").distinct().count() > 0
+    staff_ids = t.staff.where("id is not null").select("id").distinct().count()
+    assert n == out.select("id").distinct().count() == staff_ids
+    assert out.where("split = 'unlabelled'").count() == out.where("label is null").count() > 0
     assert out.where(~F.col("probability").between(0.0, 1.0)).count() == 0

@@ -11,7 +11,7 @@ from callboard.plans.estimates import (
     sample_deals_per_country,
 )
 from callboard.sources.tables import Tables
-from conftest import data_dir
+from sample_data import data_dir
 
 
 def _deals(spark):
@@ -66,3 +66,13 @@ def test_sample_rate_per_country_and_repeatable(spark):
     kept = {r.country: r["count"] for r in s1.groupBy("country").count().collect()}
     for c, n in totals.items():
         assert abs(kept.get(c, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 2
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    kept = []
+    for size in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        kept.append(sorted((r.id or -1 for r in sample_deals_per_country(_deals(spark)).collect())))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert kept[0] == kept[1] != []

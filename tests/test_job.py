@@ -7,7 +7,7 @@ import os
 from callboard.plans.job import gated_report_job
 from callboard.plans.reports import REPORTS, build_report
 from callboard.sources.tables import DEFAULT_SPECS, Tables
-from conftest import data_dir
+from sample_data import data_dir
 
 
 def _small(spark, valid: bool):

@@ -4,17 +4,20 @@ against a plain-Python statement of the rules over whole sample tables."""
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 import landing_rules as ref
 from callboard.plans.landing_jobs import (
     append_landed_call_areas,
     landed_file_audit,
+    load_landed_deals,
+    split_landed_lines,
     latest_landed_call_counts,
     upsert_landed_deals,
 )
 from callboard.sources.landing import parse_landed, quarantine
 from callboard.sources.tables import Tables
-from conftest import data_dir
+from sample_data import data_dir
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -203,3 +206,50 @@ def test_caller_activity_trend(landed):
             want[(caller, day)] = (n, u, change)
             prev = u
     assert got == want
+
+
+LANDING = "file_name string, dataset string, batch_date date, landed_at timestamp, line_no int, line string"
+
+
+class _Landed:
+    """Tables of the sample with other landed lines."""
+
+    def __init__(self, tables, lines):
+        self.deals, self.specs, self.csv_landing = tables.deals, tables.specs, lines
+
+
+def _deal_lines(spark, *lines):
+    at = datetime.datetime(2026, 1, 5, 8)
+    rows = [("deals_x.csv", "deals", at.date(), at, n, line) for n, line in enumerate(lines, 2)]
+    return spark.createDataFrame(rows, LANDING)
+
+
+def test_a_line_may_hold_very_many_quotes(spark, landed):
+    _, specs, _ = landed
+    line = "900001,1," + '""' * 100_000 + ",r,40,Netherlands,tent,3"
+    row = parse_landed(_deal_lines(spark, line), specs["deals"]).first()
+    assert (row.id, row.quantity, len(row.company)) == (900001, 3, 199_998)
+
+
+def test_each_landed_deal_line_is_merged_superseded_or_quarantined(spark, landed, tmp_path):
+    t, specs, _ = landed
+    lines = _deal_lines(
+        spark,
+        "7000000000001,1,Shop,r,40,Netherlands,tent,3",
+        "7000000000001,1,Shop,r,40,Netherlands,tent,4",
+        ",1,Shop,r,40,Netherlands,tent,5",
+        "7000000000002,1,Shop,r,40,Netherlands,tent,many",
+    )
+    merged = load_landed_deals(spark, _Landed(t, lines), str(tmp_path / "load"))
+    assert [r.quantity for r in merged.where("id >= 7000000000001").collect()] == [4]
+    aside = spark.read.parquet(str(tmp_path / "load" / "quarantine"))
+    assert {(r.line_no, r.reason) for r in aside.collect()} == {(4, "missing_id"), (5, "bad_number")}
+
+
+def test_well_formed_lines_are_passed_on(spark, landed, tmp_path):
+    t, _, lines = landed
+    aside = split_landed_lines(t, str(tmp_path / "split"))
+    passed = spark.read.parquet(str(tmp_path / "split" / "well_formed"))
+    data = t.csv_landing.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    assert passed.columns == t.csv_landing.columns
+    assert passed.count() + aside.count() == data.count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions.numbers import parse_integer, safe_ratio
 from callboard.functions.text import spelling_key
-from callboard.operators.joins import filter_by_keys, hot_keys, lookup_join, unmatched_rows
+from callboard.operators.joins import filter_by_keys, lookup_join, unmatched_rows
 from callboard.operators.ranking import distributed_rank, top_k, top_n_per_group
 
 
@@ -30,9 +30,8 @@ def _random_tables(spark, seed):
 def test_lookup_join_equals_left_join(spark, seed):
     left, right = _random_tables(spark, seed)
     plain = left.join(right, left.k == right.rk, "left")
-    for isolate in (False, True):
-        got = lookup_join(left, right, "k", "rk", isolate_null_keys=isolate)
-        assert sorted(map(tuple, got.collect()), key=_key) == sorted(map(tuple, plain.collect()), key=_key)
+    got = lookup_join(left, right, "k", "rk")
+    assert sorted(map(tuple, got.collect()), key=_key) == sorted(map(tuple, plain.collect()), key=_key)
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -104,21 +103,7 @@ def test_filter_by_keys_with_hot_keys(spark, keep):
     rows = [(rnd.choice([7] * 10 + [3] * 3 + list(range(20)) + [None]), i) for i in range(600)]
     left = spark.createDataFrame(rows, "k bigint, i int")
     keys = spark.createDataFrame([(7,), (1,), (2,), (50,)], "key bigint")
-    assert {r[0] for r in hot_keys(left, "k", 0.05).collect()} >= {7, 3}
-    got = [tuple(r) for r in filter_by_keys(left, keys, "k", keep=keep, hot_share=0.05).collect()]
+    got = [tuple(r) for r in filter_by_keys(left, keys, "k", keep=keep).collect()]
     wanted = {7, 1, 2, 50}
     want = [r for r in rows if (r[0] is not None and r[0] in wanted) == keep]
     assert sorted(got, key=_key) == sorted(want, key=_key)
-
-
-@pytest.mark.parametrize("seed", [1, 2])
-def test_salted_lookup_join_equals_left_join(spark, seed):
-    rnd = random.Random(seed)
-    # A third of the left rows share key 4; the right side repeats keys.
-    left = spark.createDataFrame(
-        [(rnd.choice([4] * 5 + [None, 1, 2, 3, 8, 9, 10, 11, 12]), i) for i in range(400)], "k bigint, v int"
-    )
-    right = spark.createDataFrame([(4, "a"), (4, "b"), (1, "c"), (None, "d"), (2, "e")], "rk bigint, name string")
-    plain = left.join(right, left.k == right.rk, "left")
-    got = lookup_join(left, right, "k", "rk", isolate_null_keys=True, hot_share=0.1, salts=7)
-    assert sorted(map(tuple, got.collect()), key=_key) == sorted(map(tuple, plain.collect()), key=_key)

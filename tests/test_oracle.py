@@ -7,7 +7,7 @@ import pytest
 
 from callboard.plans import activity, anomalies, checks, estimates, job, landing_jobs, reports
 from callboard.streaming import jobs as streams
-from conftest import data_dir
+from sample_data import data_dir
 from oracle import assert_same_rows
 
 CASES = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from callboard.plans import activity, reports
 from callboard.sources.tables import Tables
-from conftest import data_dir
+from sample_data import data_dir
 
 
 def _plan(df) -> str:

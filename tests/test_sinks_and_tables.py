@@ -7,7 +7,7 @@ import os
 import pytest
 
 from callboard.sources.sinks import read_report_csv, write_single_csv
-from callboard.sources.tables import DEFAULT_SPECS, TableSpec, load_declared_tables, resolve_table_paths
+from callboard.sources.tables import DEFAULT_SPECS, TableSpec, load_declared_tables, read_declared_csv, resolve_table_paths
 
 SCHEMA = "id bigint, text string, amount double"
 
@@ -71,3 +71,10 @@ def test_missing_path_is_an_error(spark, tmp_out):
 
     with pytest.raises(AnalysisException):
         load_declared_tables(spark, os.path.join(tmp_out, "nowhere"))
+
+
+def test_declared_reader_reads_what_the_sink_writes(spark, tmp_out):
+    spec = TableSpec("t", "t", ("id", "name", "amount"), ("bigint", "string", "double"))
+    rows = [(1, 'Say "hi, all" now', 2.5), (2, '"', 0.5), (3, "plain, text", None)]
+    write_single_csv(spark.createDataFrame(rows, "id bigint, name string, amount double"), tmp_out)
+    assert sorted(tuple(r) for r in read_declared_csv(spark, spec, tmp_out).collect()) == rows

@@ -2,6 +2,7 @@
 order, run the stream in two runs with a stop in between, and compare with
 the same rules applied to the whole table at once."""
 
+import datetime
 import os
 import tempfile
 
@@ -13,6 +14,7 @@ from callboard.plans.landing_jobs import upsert_landed_deals
 from callboard.sources.landing import quarantine
 from callboard.sources.tables import Tables
 from callboard.streaming.landing import (
+    LANDING_SCHEMA,
     DailyUnits,
     LandingIngest,
     TopProducts,
@@ -21,7 +23,7 @@ from callboard.streaming.landing import (
     hourly_arrivals,
     landing_stream,
 )
-from conftest import data_dir
+from sample_data import data_dir
 
 
 def _key(t):
@@ -170,3 +172,17 @@ def test_hourly_arrivals_with_generous_watermark(spark, staged):
     want = {(r.dataset, r.window_start): (r.deliveries, r.data_lines)
             for r in hourly_arrivals(landing_stream(spark, os.path.join(staged[1], "all", "part*")), plain).collect()}
     assert got == want
+
+
+def test_a_late_repeat_read_first_counts_once(spark, tmp_path):
+    # Made-up deliveries: the repeat of a file lies in the folder that is read
+    # first, and the on-time delivery arrives in a later run.
+    day = datetime.date(2026, 1, 5)
+    spec = Tables(spark, data_dir("odd")).specs()["deals"]
+    job = DailyUnits(spec, str(tmp_path / "job"))
+    for part, landed in (("a", datetime.datetime(2026, 1, 12)), ("b", datetime.datetime(2026, 1, 5, 9))):
+        rows = [("deals_y.csv", "deals", day, landed, 2, "1,1,Shop,r,40,Spain,tent,5")]
+        lines = spark.createDataFrame(rows, LANDING_SCHEMA)
+        lines.coalesce(1).write.parquet(str(tmp_path / "landed" / part))
+        got = job.run(landing_stream(spark, str(tmp_path / "landed" / "*")))
+        assert [tuple(r) for r in got.collect()] == ([] if part == "a" else [(day, "Spain", 5)])
