@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callboard.session import reliable_checkpoint
+
 # Notices by which files refer to common licences, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -115,6 +117,7 @@ def license_scan(files: DataFrame, id_column: str = "doc_id", path_column: str =
         F.col(id_column).alias("id"), F.col(path_column).alias("path"), F.col(text_column).alias("text")
     )
     scored = own_licences(given).drop("text").withColumn("directory", F.regexp_replace("path", r"(^|/)[^/]*$", ""))
+    scored = reliable_checkpoint(scored)  # it is read three times, without the texts
     licensed = (
         scored.where(F.col("own_licence").isNotNull() & F.col("path").rlike(LICENCE_FILE))
         .groupBy("directory")
