@@ -10,7 +10,7 @@ Scale notes.  Reports that aggregate after a join reduce each side to one row
 per join key first (partial aggregation happens map-side), so a caller who
 holds a large share of all deals becomes one row before any shuffle on the
 join key, and repeated keys multiply counts instead of rows.  Reports that
-keep every joined row salt the keys that hold a large share of the rows.
+keep every joined row leave hot keys to adaptive skew-join splitting.
 """
 
 from __future__ import annotations
