@@ -1,264 +1,255 @@
-"""Scoring texts by a character n-gram model with deleted interpolation.
-
-Text is written in an alphabet of 32 symbols, so a table of all n-grams has a
-fixed size.  The maximum-likelihood estimates of every order are mixed; the
-weights depend on how often the context was seen and are learned by
-expectation-maximisation on counts of documents held out from the estimates.
-
-A word-unigram score with additive smoothing is given beside it as a baseline.
-Its counts are spread over owners by word, and each owner adds up what its words
-contribute to each document.
+"""Scoring texts by a word n-gram model with deleted interpolation.
+
+The maximum-likelihood estimates of a word by its predecessor, by its own
+frequency and by none are mixed.  The weights depend on how often the predecessor
+was seen and are learned by expectation-maximisation on documents that are
+deleted from the counts while learning.
+
+Documents are packed into blocks of about BLOCK_TOKENS tokens.  A block sends each
+of its distinct words and word pairs once, with its count, to the owner of that
+part of the hash range; owners add up the counts of the corpus and answer every
+block, which then scores its documents.  So a frequent word is one entry per
+block, and the counts may grow with the corpus without passing through one place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.llm.anchors import word_hashes
-from callboard.session import reliable_checkpoint
+from callboard.session import scratch_path
 from callboard.sources.tables import read_table
 
-ORDER = 4
 ITERATIONS = 30
 FOLDS = 10
 SMOOTHING = 0.1
+BLOCK_TOKENS = 1 << 20
+# Bytes of text whose distinct words one owner counts.
+OWNER_BYTES = 16 << 20
+
+WORDS, PAIRS = 1, 2
+# The end of a text; it also stands before the first word.
+_END = np.uint64(0x9E3779B97F4A7C15)
+_PREDECESSOR = np.uint64(0xD6E8FEB86659FD93)
+_BUCKETS = 64
+
+# One row per document, and one per part of a block's distinct words or pairs.
+_PACKED = pa.schema([
+    ("block", pa.int64()), ("doc_id", pa.int64()), ("fold", pa.int64()), ("n_tokens", pa.int64()),
+    ("words", pa.binary()), ("pairs", pa.binary()),
+    ("kind", pa.int64()), ("owner", pa.int64()), ("deleted", pa.bool_()), ("keys", pa.binary()), ("learned", pa.binary()),
+])
+_PACKED_DDL = (
+    "block bigint, doc_id bigint, fold bigint, n_tokens bigint, words binary, pairs binary, "
+    "kind bigint, owner bigint, deleted boolean, keys binary, learned binary"
+)
+_COUNTED_DDL = "block bigint, kind bigint, owner bigint, total binary, removed binary, new bigint"
+_SCORED_DDL = (
+    "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+    "base_score double, score double"
+)
+
+
+def _block(number: int, documents: list[tuple], deleted: bool, owners: int) -> pa.RecordBatch:
+    """Rows of a block: its documents as places in the sorted distinct words and
+    pairs, and those words and pairs by owner."""
+    words = np.concatenate([d[2] for d in documents])
+    ends = np.cumsum([len(d[2]) for d in documents])
+    learned = np.repeat([d[1] != 0 for d in documents], [len(d[2]) for d in documents])
+    bounds = (np.arange(1, owners) * (2**64 // owners)).astype(np.uint64)
+    rows, places = [], []
+    # Every document ends with the end, so the token before its first is one too.
+    for kind, keys in ((WORDS, words), (PAIRS, np.roll(words, 1) * _PREDECESSOR + words)):
+        distinct, place = np.unique(keys, return_inverse=True)
+        count = np.bincount(place, learned, minlength=len(distinct)).astype(np.uint32)
+        cuts = [0, *np.searchsorted(distinct, bounds).tolist(), len(distinct)]
+        rows += [
+            {
+                "block": number, "kind": kind, "owner": owner, "deleted": deleted,
+                "keys": distinct[a:b].tobytes(), "learned": count[a:b].tobytes(),
+            }
+            for owner, (a, b) in enumerate(zip(cuts, cuts[1:]))
+            if a < b
+        ]
+        places.append(np.split(place.astype(np.uint32), ends[:-1]))
+    rows += [
+        {
+            "block": number, "doc_id": doc_id, "fold": fold, "n_tokens": len(tokens),
+            "words": w.tobytes(), "pairs": p.tobytes(),
+        }
+        for (doc_id, fold, tokens), w, p in zip(documents, *places)
+    ]
+    return pa.RecordBatch.from_pylist(rows, _PACKED)
+
+
+def _pack(owners: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        held, size = {False: [], True: []}, {False: 0, True: 0}
+        for batch in batches:
+            for doc_id, fold, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                tokens = np.append(word_hashes((text.as_py() or b"").lower())[0], _END)
+                deleted = fold == 1  # these documents have blocks of their own
+                held[deleted].append((doc_id, fold, tokens))
+                size[deleted] += len(tokens)
+                if size[deleted] >= BLOCK_TOKENS:
+                    yield _block(number, held[deleted], deleted, owners)
+                    held[deleted], size[deleted], number = [], 0, number + 1
+        for deleted, documents in held.items():
+            if documents:
+                yield _block(number, documents, deleted, owners)
+                number += 1
 
-_SYMBOLS = 32
-# Common characters have a symbol each; any other byte is an escape and its two
-# halves.  Symbol 0 ends the text and stands before its start.
-_COMMON = b"abcdefghijklmnopqrstuvwxyz ,."
-_ESCAPE = 30
-# Words whose occurrences are sent to their owners together.
-BLOCK_WORDS = 1 << 21
-OWNER_WORDS = 1 << 22
-
-
-def _codes() -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of each byte, and how many it takes."""
-    table, size = np.zeros((256, 3), np.uint8), np.full(256, 3)
-    for byte in range(256):
-        table[byte] = _ESCAPE, 1 + (byte >> 4), 1 + (byte & 15)
-    for symbol, byte in enumerate(_COMMON, 1):
-        table[byte, 0], size[byte] = symbol, 1
-    return table, size
-
-
-_TABLE, _SIZE = _codes()
-
-
-def grams(words: list[bytes]) -> np.ndarray:
-    """Number of each n-gram of the text's symbols, in order, the end included."""
-    data = np.frombuffer(b" ".join(words), np.uint8)
-    symbols = _TABLE[data][np.arange(3) < _SIZE[data][:, None]]
-    padded = np.concatenate((np.zeros(ORDER - 1, np.int64), symbols, [0]))
-    code = padded[: len(symbols) + 1]
-    for back in range(1, ORDER):
-        code = code * _SYMBOLS + padded[back : len(symbols) + 1 + back]
-    return code
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, _SYMBOLS**ORDER), np.int64)
-    for batch in batches:
-        for deleted, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            np.add.at(counts[int(deleted)], grams((text.as_py() or b"").lower().split()), 1)
-    part, code = counts.nonzero()
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(part == 1), pa.array(code), pa.array(counts[part, code])], names=["deleted", "code", "n"]
-    )
+    return run
 
 
-def _estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram the maximum-likelihood estimate of its last symbol by each
-    order, from none to ORDER, and the bucket of its context's frequency."""
-    estimates = [np.full(len(counts), 1 / _SYMBOLS)]
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, _SYMBOLS**order).sum(axis=0).reshape(-1, _SYMBOLS)
-        context = seen.sum(axis=1, keepdims=True)
-        estimates.append(np.tile((seen / np.maximum(context, 1)).ravel(), len(counts) // seen.size))
-    bucket = np.ceil(np.log2(counts.reshape(-1, _SYMBOLS).sum(axis=1) + 1)).astype(int)
-    return np.stack(estimates), np.repeat(bucket, _SYMBOLS)
+def _count(sent: pa.Table) -> pa.Table:
+    """Answer the blocks that sent words or pairs to one owner: how often each was
+    learned, and how often in deleted documents (only to blocks of those)."""
+    keys = [np.frombuffer(k.as_py(), np.uint64) for k in sent["keys"]]
+    learned = np.concatenate([np.frombuffer(n.as_py(), np.uint32) for n in sent["learned"]])
+    deleted = sent["deleted"].to_pylist()
+    size = [len(k) for k in keys]
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(which, learned, minlength=len(distinct)).astype(np.int64)
+    removed = np.bincount(which, learned * np.repeat(deleted, size), minlength=len(distinct)).astype(np.int64)
+    parts = np.split(which, np.cumsum(size)[:-1])
+    return pa.table({
+        "block": sent["block"], "kind": sent["kind"], "owner": sent["owner"],
+        "total": pa.array([total[p].tobytes() for p in parts], pa.binary()),
+        "removed": pa.array([removed[p].tobytes() if d else None for p, d in zip(parts, deleted)], pa.binary()),
+        "new": pa.array([int((total > 0).sum())] + [0] * (len(parts) - 1), pa.int64()),
+    })
+
+
+def _per_token(documents: pa.Table, counted: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the word and of the pair at each token of a block."""
+    counted = counted.sort_by("owner")
+    found = []
+    for kind, name in ((WORDS, "words"), (PAIRS, "pairs")):
+        parts = counted.filter(pc.equal(counted["kind"], kind))[column]
+        counts = np.concatenate([np.frombuffer(p.as_py(), np.int64) for p in parts])
+        found.append(counts[np.concatenate([np.frombuffer(p.as_py(), np.uint32) for p in documents[name]])])
+    return tuple(found)
+
+
+def estimates(words: np.ndarray, pairs: np.ndarray, tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each token by no context, by its frequency and by its
+    predecessor, and the bucket of the predecessor's frequency.
+
+    ``words`` and ``pairs`` are counts along a text that ends with the end.  One more
+    word than the ``distinct`` ones is possible: any that was never seen.  Where an
+    order has seen nothing, the next lower one stands in.
+    """
+    before = np.roll(words, 1)
+    none = np.full(len(words), 1 / (distinct + 1))
+    own = words / tokens if tokens else none
+    after = np.where(before > 0, pairs / np.maximum(before, 1), own)
+    return np.stack([none, own, after]), np.ceil(np.log2(before + 1)).astype(np.int64)
+
+
+def learn_weights(bucket: np.ndarray, part: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Weights of the estimates for each bucket, by expectation-maximisation on
+    ``n`` tokens for each column of estimates in ``part``.  Each bucket starts from,
+    and is drawn by one token towards, the weights of all buckets together."""
+
+    def fit(group: np.ndarray, prior: np.ndarray) -> np.ndarray:
+        weights = np.tile(prior, (_BUCKETS, 1))
+        for _ in range(ITERATIONS):
+            share = weights[group].T * part
+            share *= n / share.sum(axis=0)
+            total = np.stack([np.bincount(group, s, minlength=_BUCKETS) for s in share], axis=1) + prior
+            weights = total / total.sum(axis=1, keepdims=True)
+        return weights
+
+    overall = fit(np.zeros_like(bucket), np.full(len(part), 1 / len(part)))[0]
+    return fit(bucket, overall)
+
+
+def _tally(tokens: int, distinct: int) -> Callable:
+    """Tokens of deleted documents by bucket and size of the estimates (in steps of
+    a factor of the square root of two), which bounds what the weights are learned on."""
+
+    def run(documents: pa.Table, counted: pa.Table) -> pa.Table:
+        total, removed = (_per_token(documents, counted, c) for c in ("total", "removed"))
+        part, bucket = estimates(total[0] - removed[0], total[1] - removed[1], tokens, distinct)
+        own, after = (np.round(2 * np.log2(np.maximum(p, 2.0**-100))).astype(np.int64) + 200 for p in part[1:])
+        cell, which = np.unique((bucket * 256 + own) * 256 + after, return_inverse=True)
+        sums = [np.bincount(which, p, minlength=len(cell)) for p in part[1:]]
+        return pa.table({"cell": cell, "n": np.bincount(which), "own": sums[0], "after": sums[1]})
 
+    return run
 
-def interpolate(counts: np.ndarray, deleted: np.ndarray) -> np.ndarray:
-    """log10 probability of each n-gram's last symbol.
 
-    Weights are learned with ``deleted`` held out of the counts, and then
-    applied to the estimates from both.
-    """
-    estimates, bucket = _estimates(counts)
-    seen = deleted.nonzero()[0]
-    weights = np.full((64, ORDER + 1), 1 / (ORDER + 1))
-    part, group, n = estimates[:, seen], bucket[seen], deleted[seen]
-    for _ in range(ITERATIONS):
-        share = weights[group].T * part
-        share *= n / share.sum(axis=0)
-        # One count for the lowest order keeps every symbol possible.
-        total = np.stack([np.bincount(group, s, minlength=64) for s in share], axis=1)
-        total[:, 0] += 1
-        weights = total / total.sum(axis=1, keepdims=True)
-    estimates, bucket = _estimates(counts + deleted)
-    return np.log10((weights[bucket].T * estimates).sum(axis=0)).astype(np.float32)
-
-
-def learn_model(docs: DataFrame) -> np.ndarray:
-    """Learn from ``text`` (bytes) of all rows; the column ``deleted`` tells which of
-    them the interpolation weights are learned on."""
-    found = docs.select("deleted", "text").mapInArrow(_count_grams, "deleted boolean, code bigint, n bigint")
-    table = found.groupBy("deleted", "code").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((2, _SYMBOLS**ORDER), np.int64)
-    counts[table.column("deleted").to_numpy().astype(int), table.column("code").to_numpy()] = table.column("n").to_numpy()
-    return interpolate(*counts)
-
-
-def _send_words(owners: int):
-    """Words of a block of documents, by owner: distinct hashes, how often each
-    occurs, how often in training, and the document of each occurrence."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def send() -> pa.RecordBatch:
-            hashes, place = np.concatenate(words), np.repeat(np.arange(len(ids)), [len(w) for w in words])
-            order = np.argsort(hashes)
-            hashes, place = hashes[order], place[order].astype(np.uint32)
-            start = np.flatnonzero(np.concatenate((np.ones(min(1, len(hashes)), bool), hashes[1:] != hashes[:-1])))
-            size = np.diff(np.append(start, len(hashes)))
-            learned = np.concatenate(([0], np.cumsum(np.array(training)[place])))
-            learned = learned[start + size] - learned[start]
-            cuts = np.searchsorted(hashes[start], (np.arange(1, owners) * (2**64 // owners)).astype(np.uint64))
-            cuts = [0, *cuts.tolist(), len(start)]
-            ends = np.append(start, len(hashes))
-            rows = [
-                (
-                    owner,
-                    hashes[start[a:b]].tobytes(),
-                    size[a:b].astype(np.uint32).tobytes(),
-                    learned[a:b].astype(np.uint32).tobytes(),
-                    place[ends[a] : ends[b]].tobytes(),
-                )
-                for owner, (a, b) in enumerate(zip(cuts, cuts[1:]))
-                if a < b
-            ]
-            columns = [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, [pa.int64()] + [pa.binary()] * 4)]
-            documents = pa.array([ids] * len(rows), pa.list_(pa.int64()))
-            return pa.RecordBatch.from_arrays(
-                [*columns, documents], names=["owner", "words", "size", "learned", "place", "documents"]
-            )
-
-        words, ids, training, held = [], [], [], 0
-        for batch in batches:
-            for doc_id, learned, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                words.append(word_hashes((text.as_py() or b"").lower())[0])
-                ids.append(doc_id)
-                training.append(learned)
-                held += len(words[-1])
-                if held >= BLOCK_WORDS:
-                    yield send()
-                    words, ids, training, held = [], [], [], 0
-        if ids:
-            yield send()
+def _score(weights: np.ndarray, tokens: int, distinct: int) -> Callable:
+    def run(documents: pa.Table, counted: pa.Table) -> pa.Table:
+        words, pairs = _per_token(documents, counted, "total")
+        part, bucket = estimates(words, pairs, tokens, distinct)
+        size = documents["n_tokens"].to_numpy()
+        start = np.cumsum(size) - size
+        base = np.log10((words + SMOOTHING) / (tokens + SMOOTHING * (distinct + 1)))
+        return pa.table({
+            "doc_id": documents["doc_id"],
+            "held_out": documents["fold"].to_numpy() == 0,
+            "n_tokens": size,
+            "n_known": np.add.reduceat((words > 0).astype(np.int64), start),
+            "train_tokens": np.full(len(size), tokens, np.int64),
+            "base_score": np.add.reduceat(base, start),
+            "score": np.add.reduceat(np.log10((weights[bucket].T * part).sum(axis=0)), start),
+        })
 
     return run
 
 
-def _own_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the words of an owner add to each document's score, and a row with
-    the owner's number of training tokens and of distinct ones."""
-    names = ["total", "doc_id", "known", "value"]
-    rows = pa.Table.from_batches(held) if (held := list(batches)) else None
-    if rows is None:
-        return
-    owner = rows.column("owner").to_numpy()
-    for this in np.unique(owner):
-        part = rows.filter(pa.array(owner == this)).select(["words", "size", "learned", "place", "documents"])
-        words = [np.frombuffer(w.as_py(), np.uint64) for w in part.column("words")]
-        learned = [np.frombuffer(w.as_py(), np.uint32) for w in part.column("learned")]
-        distinct, which = np.unique(np.concatenate(words), return_inverse=True)
-        count = np.bincount(which, np.concatenate(learned), minlength=len(distinct))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([True]), pa.array([None], pa.int64()), pa.array([int((count > 0).sum())]), pa.array([count.sum()])],
-            names=names,
-        )
-        at = 0
-        for w, size, place, ids in zip(words, part.column("size"), part.column("place"), part.column("documents")):
-            times = np.frombuffer(size.as_py(), np.uint32)
-            found = np.repeat(count[which[at : at + len(w)]], times)
-            at += len(w)
-            place = np.frombuffer(place.as_py(), np.uint32)
-            value = np.bincount(place, np.log10(found + SMOOTHING), minlength=len(ids))
-            known = np.bincount(place, found > 0, minlength=len(ids)).astype(np.int64)
-            some = np.unique(place)
-            ids = ids.values.to_numpy(zero_copy_only=False)[some] if ids.values.null_count == 0 else ids.values.take(pa.array(some))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.zeros(len(some), bool)), pa.array(ids, pa.int64()), pa.array(known[some]), pa.array(value[some])],
-                names=names,
-            )
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def score_texts(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Score every document by what the others teach.
 
-    One in ``folds`` documents, by id, is never learned from (``held_out``).
-    Columns: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known``
-    (tokens seen in training), ``train_tokens``, ``base_score`` and ``score``, both
-    log10 probabilities of the text with A-Z lower-cased.  A null text is empty
-    and has only its end.  Rows that share an id, or have none, share the mean of
-    their base scores.  Other columns of the input are ignored.
+    One in ``folds`` documents, by id, is never learned from (``held_out``), nor is
+    one without an id.  Columns: ``doc_id``, ``held_out``, ``n_tokens`` (words and one
+    end), ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (words
+    by their smoothed frequency) and ``score``, both log10 probabilities of the text
+    with A-Z lower-cased.  A null text is empty and has only its end.  Repeated rows
+    are scored, and learned from, each by itself.  Other columns are ignored.
     """
     fold = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
     given = docs.select(
-        F.col("doc_id").cast("bigint"), fold.alias("fold"), F.col("text").cast("binary").alias("text")
-    ).withColumn("learned", F.col("fold") != 0)
-    model = learn_model(given.where("learned").withColumn("deleted", F.col("fold") == 1))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [(t.as_py() or b"").lower().split() for t in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.columns[:2],
-                    pa.array([len(words) + 1 for words in texts], pa.int64()),
-                    pa.array([float(model[grams(words)].sum(dtype=np.float64)) for words in texts], pa.float64()),
-                ],
-                names=["doc_id", "learned", "n_tokens", "score"],
-            )
-
-    scored = reliable_checkpoint(
-        given.select("doc_id", "learned", "text").mapInArrow(
-            score, "doc_id bigint, learned boolean, n_tokens bigint, score double"
-        )
-    )
-    size = scored.agg(F.sum("n_tokens"), F.count_if("learned")).first()
-    owners = max(16, (size[0] or 0) // OWNER_WORDS)
-    sent = given.select("doc_id", "learned", "text").mapInArrow(
-        _send_words(owners),
-        "owner bigint, words binary, size binary, learned binary, place binary, documents array<bigint>",
-    )
-    added = sent.repartition("owner").mapInArrow(_own_words, "total boolean, doc_id bigint, known bigint, value double")
-    sums = reliable_checkpoint(added.groupBy("total", "doc_id").agg(F.sum("known").alias("known"), F.sum("value").alias("value")))
-    totals = sums.where("total").first()
-    # The end counts as a token of every training document.
-    ends = size[1]
-    tokens = int(totals.value if totals else 0) + ends
-    distinct = (totals.known if totals else 0) + (ends > 0)
-    divisor = F.log10(F.lit(tokens + SMOOTHING * (distinct + 1)))
-    rows = scored.groupBy("doc_id").agg(F.count("*").alias("rows")).withColumnRenamed("doc_id", "id")
-    means = rows.join(sums.where("not total"), F.col("id").eqNullSafe(F.col("doc_id")), "left").select(
-        "id", (F.coalesce("known", F.lit(0)) / F.col("rows")).alias("known"), (F.coalesce("value", F.lit(0.0)) / F.col("rows")).alias("value")
-    )
-    return scored.join(means, F.col("doc_id").eqNullSafe(F.col("id"))).select(
-        "doc_id",
-        (~F.col("learned")).alias("held_out"),
-        "n_tokens",
-        (F.col("known").cast("bigint") + int(ends > 0)).alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("value") + F.log10(F.lit(ends + SMOOTHING)) - F.col("n_tokens") * divisor).alias("base_score"),
-        "score",
+        F.col("doc_id").cast("bigint"), fold.cast("bigint").alias("fold"), F.col("text").cast("binary").alias("text")
     )
+    owners = max(16, (given.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // OWNER_BYTES)
+    packed = _stored(given.mapInArrow(_pack(owners), _PACKED_DDL), "packed-texts")
+    documents = packed.where("kind is null").select("block", "doc_id", "fold", "n_tokens", "words", "pairs")
+    sent = packed.where("kind is not null").select("block", "kind", "owner", "deleted", "keys", "learned")
+    counted = _stored(sent.groupBy("kind", "owner").applyInArrow(_count, _COUNTED_DDL), "word-counts")
+
+    size = documents.agg(F.sum(F.expr("if(fold != 0, n_tokens, 0)")), F.sum(F.expr("if(fold = 1, n_tokens, 0)"))).first()
+    tokens, deleted = size[0] or 0, size[1] or 0
+    distinct = counted.where(F.col("kind") == WORDS).agg(F.sum("new")).first()[0] or 0
+
+    def by_block(rows: DataFrame, answers: DataFrame, function: Callable, schema: str) -> DataFrame:
+        return rows.groupBy("block").cogroup(answers.drop("new").groupBy("block")).applyInArrow(function, schema)
+
+    cells = by_block(
+        documents.where("fold = 1"), counted.where("removed is not null"),
+        _tally(tokens - deleted, distinct), "cell bigint, n bigint, own double, after double",
+    )
+    cells = cells.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("own").alias("own"), F.sum("after").alias("after")).toArrow()
+    n = cells["n"].to_numpy()
+    part = np.stack([np.full(len(n), 1 / (distinct + 1)), cells["own"].to_numpy() / n, cells["after"].to_numpy() / n])
+    weights = learn_weights(cells["cell"].to_numpy() >> 16, part, n)
+    return by_block(documents, counted.drop("removed"), _score(weights, tokens, distinct), _SCORED_DDL)
 
 
 def score_texts_job(spark: SparkSession, base: str) -> DataFrame:

@@ -258,11 +258,34 @@ def test_word_baseline_and_trained_model(docs):
 
 
 def test_interpolated_probabilities_add_up_to_one():
-    size = language_model._SYMBOLS**language_model.ORDER
     rnd = np.random.default_rng(1)
-    counts = rnd.integers(0, 3, (2, size)) * (rnd.random((2, size)) < 0.01)
-    table = 10.0 ** language_model.interpolate(*counts).reshape(-1, language_model._SYMBOLS)
-    assert np.allclose(table.sum(axis=1)[counts.sum(axis=0).reshape(table.shape).sum(axis=1) > 0], 1, atol=1e-3)
+    text = np.append(rnd.integers(1, 9, 200), 0)  # 0 is the end; the word 9 is never seen
+    before = np.roll(text, 1)
+    words = np.bincount(text, minlength=10)
+    pairs = np.zeros((10, 10), int)
+    np.add.at(pairs, (before, text), 1)
+    weights = language_model.learn_weights(np.array([3, 4]), np.array([[0.1, 0.1], [0.2, 0.0], [0.5, 0.0]]), np.array([50, 7]))
+    for last in range(10):
+        total = 0
+        for word in range(10):
+            part, bucket = language_model.estimates(words[[last, word]], pairs[[last, last], [last, word]], len(text), 9)
+            total += (weights[bucket[1]] * part[:, 1]).sum()
+        assert total == pytest.approx(1)
+
+
+def test_word_order_counts_beyond_word_frequency(spark):
+    rnd = random.Random(2)
+    names = [f"w{i}" for i in range(60)]
+    follow = {w: rnd.sample(names, 3) for w in names}
+    texts = []
+    for _ in range(300):
+        words = [rnd.choice(names)]
+        while len(words) < 60:
+            words.append(rnd.choice(follow[words[-1]]))
+        texts.append(" ".join(words))
+    rows = language_model.score_texts(_table(spark, texts)).where("held_out").collect()
+    assert len(rows) > 10
+    assert all(r.score > 0.5 * r.base_score for r in rows)
 
 
 def test_mix_reaches_the_targets(docs):
