@@ -30,9 +30,9 @@ from callboard.sources.tables import read_table
 ITERATIONS = 30
 FOLDS = 10
 SMOOTHING = 0.1
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 # Bytes of text whose distinct words one owner counts.
-OWNER_BYTES = 16 << 20
+OWNER_BYTES = 8 << 20
 
 WORDS, PAIRS = 1, 2
 # The end of a text; it also stands before the first word.
@@ -40,16 +40,22 @@ _END = np.uint64(0x9E3779B97F4A7C15)
 _PREDECESSOR = np.uint64(0xD6E8FEB86659FD93)
 _BUCKETS = 64
 
-# One row per document, and one per part of a block's distinct words or pairs.
+# One row per block: the documents, the distinct words and the place of each token
+# among them.
 _PACKED = pa.schema([
-    ("block", pa.int64()), ("doc_id", pa.int64()), ("fold", pa.int64()), ("n_tokens", pa.int64()),
-    ("words", pa.binary()), ("pairs", pa.binary()),
-    ("kind", pa.int64()), ("owner", pa.int64()), ("deleted", pa.bool_()), ("keys", pa.binary()), ("learned", pa.binary()),
+    ("block", pa.int64()), ("deleted", pa.bool_()), ("learned", pa.int64()), ("doc_id", pa.list_(pa.int64())),
+    ("fold", pa.list_(pa.int64())), ("size", pa.list_(pa.int64())), ("words", pa.binary()), ("place", pa.binary()),
 ])
 _PACKED_DDL = (
-    "block bigint, doc_id bigint, fold bigint, n_tokens bigint, words binary, pairs binary, "
-    "kind bigint, owner bigint, deleted boolean, keys binary, learned binary"
+    "block bigint, deleted boolean, learned bigint, doc_id array<bigint>, fold array<bigint>, size array<bigint>, "
+    "words binary, place binary"
 )
+# One row per block, kind and owner with words or pairs.
+_SENT = pa.schema([
+    ("block", pa.int64()), ("deleted", pa.bool_()), ("kind", pa.int64()), ("owner", pa.int64()),
+    ("keys", pa.binary()), ("learned", pa.binary()),
+])
+_SENT_DDL = "block bigint, deleted boolean, kind bigint, owner bigint, keys binary, learned binary"
 _COUNTED_DDL = "block bigint, kind bigint, owner bigint, total binary, removed binary, new bigint"
 _SCORED_DDL = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
@@ -57,55 +63,72 @@ _SCORED_DDL = (
 )
 
 
-def _block(number: int, documents: list[tuple], deleted: bool, owners: int) -> pa.RecordBatch:
-    """Rows of a block: its documents as places in the sorted distinct words and
-    pairs, and those words and pairs by owner."""
-    words = np.concatenate([d[2] for d in documents])
-    ends = np.cumsum([len(d[2]) for d in documents])
-    learned = np.repeat([d[1] != 0 for d in documents], [len(d[2]) for d in documents])
-    bounds = (np.arange(1, owners) * (2**64 // owners)).astype(np.uint64)
-    rows, places = [], []
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """Lay out numbers byte plane by byte plane; the planes of small numbers are
+    mostly zero, which Spark's compression removes."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+
+
+def _block(number: int, documents: list[tuple], deleted: bool) -> pa.RecordBatch:
+    ids, folds, tokens = zip(*documents)
+    words, place = np.unique(np.concatenate(tokens), return_inverse=True)
+    row = {
+        "block": number, "deleted": deleted, "learned": sum(len(t) for f, t in zip(folds, tokens) if f != 0),
+        "doc_id": ids, "fold": folds, "size": [len(t) for t in tokens], "words": to_bytes(words), "place": to_bytes(place),
+    }
+    return pa.RecordBatch.from_pylist([row], _PACKED)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
+    held, size = {False: [], True: []}, {False: 0, True: 0}
+    for batch in batches:
+        for doc_id, fold, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            tokens = np.append(word_hashes((text.as_py() or b"").lower())[0], _END)
+            deleted = fold == 1  # these documents have blocks of their own
+            held[deleted].append((doc_id, fold, tokens))
+            size[deleted] += len(tokens)
+            if size[deleted] >= BLOCK_TOKENS:
+                yield _block(number, held[deleted], deleted)
+                held[deleted], size[deleted], number = [], 0, number + 1
+    for deleted, documents in held.items():
+        if documents:
+            yield _block(number, documents, deleted)
+            number += 1
+
+
+def _keys(words: bytes, place: bytes) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Sorted distinct words and pairs of a block, and the place of each token's."""
+    distinct, at = from_bytes(words), from_bytes(place).astype(np.int64)
+    tokens = distinct[at]
     # Every document ends with the end, so the token before its first is one too.
-    for kind, keys in ((WORDS, words), (PAIRS, np.roll(words, 1) * _PREDECESSOR + words)):
-        distinct, place = np.unique(keys, return_inverse=True)
-        count = np.bincount(place, learned, minlength=len(distinct)).astype(np.uint32)
-        cuts = [0, *np.searchsorted(distinct, bounds).tolist(), len(distinct)]
-        rows += [
-            {
-                "block": number, "kind": kind, "owner": owner, "deleted": deleted,
-                "keys": distinct[a:b].tobytes(), "learned": count[a:b].tobytes(),
-            }
-            for owner, (a, b) in enumerate(zip(cuts, cuts[1:]))
-            if a < b
-        ]
-        places.append(np.split(place.astype(np.uint32), ends[:-1]))
-    rows += [
-        {
-            "block": number, "doc_id": doc_id, "fold": fold, "n_tokens": len(tokens),
-            "words": w.tobytes(), "pairs": p.tobytes(),
-        }
-        for (doc_id, fold, tokens), w, p in zip(documents, *places)
-    ]
-    return pa.RecordBatch.from_pylist(rows, _PACKED)
-
-
-def _pack(owners: int) -> Callable:
+    pairs = np.roll(tokens, 1) * _PREDECESSOR + tokens
+    return {WORDS: (distinct, at), PAIRS: np.unique(pairs, return_inverse=True)}
+
+
+def _send(owners: int) -> Callable:
+    """The distinct words and pairs of each block, by owner."""
+    bounds = (np.arange(1, owners) * (2**64 // owners)).astype(np.uint64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        held, size = {False: [], True: []}, {False: 0, True: 0}
-        for batch in batches:
-            for doc_id, fold, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                tokens = np.append(word_hashes((text.as_py() or b"").lower())[0], _END)
-                deleted = fold == 1  # these documents have blocks of their own
-                held[deleted].append((doc_id, fold, tokens))
-                size[deleted] += len(tokens)
-                if size[deleted] >= BLOCK_TOKENS:
-                    yield _block(number, held[deleted], deleted, owners)
-                    held[deleted], size[deleted], number = [], 0, number + 1
-        for deleted, documents in held.items():
-            if documents:
-                yield _block(number, documents, deleted, owners)
-                number += 1
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            learned = np.repeat(np.array(block["fold"]) != 0, block["size"])
+            for kind, (distinct, at) in _keys(block["words"], block["place"]).items():
+                count = np.bincount(at, learned, minlength=len(distinct))
+                cuts = [0, *np.searchsorted(distinct, bounds).tolist(), len(distinct)]
+                rows = [
+                    {
+                        "block": block["block"], "deleted": block["deleted"], "kind": kind, "owner": owner,
+                        "keys": to_bytes(np.diff(distinct[a:b], prepend=np.uint64(0))), "learned": to_bytes(count[a:b]),
+                    }
+                    for owner, (a, b) in enumerate(zip(cuts, cuts[1:]))
+                    if a < b
+                ]
+                yield pa.RecordBatch.from_pylist(rows, _SENT)
 
     return run
 
@@ -113,30 +136,29 @@ def _pack(owners: int) -> Callable:
 def _count(sent: pa.Table) -> pa.Table:
     """Answer the blocks that sent words or pairs to one owner: how often each was
     learned, and how often in deleted documents (only to blocks of those)."""
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in sent["keys"]]
-    learned = np.concatenate([np.frombuffer(n.as_py(), np.uint32) for n in sent["learned"]])
+    keys = [np.cumsum(from_bytes(k.as_py()), dtype=np.uint64) for k in sent["keys"]]
+    learned = np.concatenate([from_bytes(n.as_py()) for n in sent["learned"]])
     deleted = sent["deleted"].to_pylist()
     size = [len(k) for k in keys]
     distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(which, learned, minlength=len(distinct)).astype(np.int64)
-    removed = np.bincount(which, learned * np.repeat(deleted, size), minlength=len(distinct)).astype(np.int64)
+    total = np.bincount(which, learned, minlength=len(distinct))
+    removed = np.bincount(which, learned * np.repeat(deleted, size), minlength=len(distinct))
     parts = np.split(which, np.cumsum(size)[:-1])
     return pa.table({
         "block": sent["block"], "kind": sent["kind"], "owner": sent["owner"],
-        "total": pa.array([total[p].tobytes() for p in parts], pa.binary()),
-        "removed": pa.array([removed[p].tobytes() if d else None for p, d in zip(parts, deleted)], pa.binary()),
+        "total": pa.array([to_bytes(total[p]) for p in parts], pa.binary()),
+        "removed": pa.array([to_bytes(removed[p]) if d else None for p, d in zip(parts, deleted)], pa.binary()),
         "new": pa.array([int((total > 0).sum())] + [0] * (len(parts) - 1), pa.int64()),
     })
 
 
-def _per_token(documents: pa.Table, counted: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+def _per_token(block: dict, counted: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
     """Counts of the word and of the pair at each token of a block."""
     counted = counted.sort_by("owner")
     found = []
-    for kind, name in ((WORDS, "words"), (PAIRS, "pairs")):
+    for kind, (_, at) in _keys(block["words"], block["place"]).items():
         parts = counted.filter(pc.equal(counted["kind"], kind))[column]
-        counts = np.concatenate([np.frombuffer(p.as_py(), np.int64) for p in parts])
-        found.append(counts[np.concatenate([np.frombuffer(p.as_py(), np.uint32) for p in documents[name]])])
+        found.append(np.concatenate([from_bytes(p.as_py()) for p in parts]).astype(np.int64)[at])
     return tuple(found)
 
 
@@ -177,8 +199,8 @@ def _tally(tokens: int, distinct: int) -> Callable:
     """Tokens of deleted documents by bucket and size of the estimates (in steps of
     a factor of the square root of two), which bounds what the weights are learned on."""
 
-    def run(documents: pa.Table, counted: pa.Table) -> pa.Table:
-        total, removed = (_per_token(documents, counted, c) for c in ("total", "removed"))
+    def run(blocks: pa.Table, counted: pa.Table) -> pa.Table:
+        total, removed = (_per_token(blocks.to_pylist()[0], counted, c) for c in ("total", "removed"))
         part, bucket = estimates(total[0] - removed[0], total[1] - removed[1], tokens, distinct)
         own, after = (np.round(2 * np.log2(np.maximum(p, 2.0**-100))).astype(np.int64) + 200 for p in part[1:])
         cell, which = np.unique((bucket * 256 + own) * 256 + after, return_inverse=True)
@@ -189,15 +211,16 @@ def _tally(tokens: int, distinct: int) -> Callable:
 
 
 def _score(weights: np.ndarray, tokens: int, distinct: int) -> Callable:
-    def run(documents: pa.Table, counted: pa.Table) -> pa.Table:
-        words, pairs = _per_token(documents, counted, "total")
+    def run(blocks: pa.Table, counted: pa.Table) -> pa.Table:
+        block = blocks.to_pylist()[0]
+        words, pairs = _per_token(block, counted, "total")
         part, bucket = estimates(words, pairs, tokens, distinct)
-        size = documents["n_tokens"].to_numpy()
+        size = np.array(block["size"])
         start = np.cumsum(size) - size
         base = np.log10((words + SMOOTHING) / (tokens + SMOOTHING * (distinct + 1)))
         return pa.table({
-            "doc_id": documents["doc_id"],
-            "held_out": documents["fold"].to_numpy() == 0,
+            "doc_id": pa.array(block["doc_id"], pa.int64()),
+            "held_out": np.array(block["fold"]) == 0,
             "n_tokens": size,
             "n_known": np.add.reduceat((words > 0).astype(np.int64), start),
             "train_tokens": np.full(len(size), tokens, np.int64),
@@ -229,12 +252,11 @@ def score_texts(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
         F.col("doc_id").cast("bigint"), fold.cast("bigint").alias("fold"), F.col("text").cast("binary").alias("text")
     )
     owners = max(16, (given.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // OWNER_BYTES)
-    packed = _stored(given.mapInArrow(_pack(owners), _PACKED_DDL), "packed-texts")
-    documents = packed.where("kind is null").select("block", "doc_id", "fold", "n_tokens", "words", "pairs")
-    sent = packed.where("kind is not null").select("block", "kind", "owner", "deleted", "keys", "learned")
+    blocks = _stored(given.mapInArrow(_pack, _PACKED_DDL), "packed-texts")
+    sent = blocks.mapInArrow(_send(owners), _SENT_DDL)
     counted = _stored(sent.groupBy("kind", "owner").applyInArrow(_count, _COUNTED_DDL), "word-counts")
 
-    size = documents.agg(F.sum(F.expr("if(fold != 0, n_tokens, 0)")), F.sum(F.expr("if(fold = 1, n_tokens, 0)"))).first()
+    size = blocks.agg(F.sum("learned"), F.sum(F.expr("if(deleted, learned, 0)"))).first()
     tokens, deleted = size[0] or 0, size[1] or 0
     distinct = counted.where(F.col("kind") == WORDS).agg(F.sum("new")).first()[0] or 0
 
@@ -242,14 +264,14 @@ def score_texts(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
         return rows.groupBy("block").cogroup(answers.drop("new").groupBy("block")).applyInArrow(function, schema)
 
     cells = by_block(
-        documents.where("fold = 1"), counted.where("removed is not null"),
+        blocks.where("deleted"), counted.where("removed is not null"),
         _tally(tokens - deleted, distinct), "cell bigint, n bigint, own double, after double",
     )
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("own").alias("own"), F.sum("after").alias("after")).toArrow()
     n = cells["n"].to_numpy()
     part = np.stack([np.full(len(n), 1 / (distinct + 1)), cells["own"].to_numpy() / n, cells["after"].to_numpy() / n])
     weights = learn_weights(cells["cell"].to_numpy() >> 16, part, n)
-    return by_block(documents, counted.drop("removed"), _score(weights, tokens, distinct), _SCORED_DDL)
+    return by_block(blocks, counted.drop("removed"), _score(weights, tokens, distinct), _SCORED_DDL)
 
 
 def score_texts_job(spark: SparkSession, base: str) -> DataFrame:
