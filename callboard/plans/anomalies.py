@@ -381,14 +381,15 @@ def unknown_caller_units_job(spark: SparkSession, base: str) -> DataFrame:
     return unknown_caller_units(t.deals, t.staff)
 
 
-COMPANY_VARIANTS_SQL = r"""
-WITH k AS (
-  SELECT company, quantity,
-         trim(regexp_replace(lower(company),
-              '[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
-              ' ', 'g'), ' ') AS company_key
-  FROM deals WHERE company IS NOT NULL
+# The spelling key of a column, in DuckDB.
+SPELLING_KEY_SQL = (
+    r"trim(regexp_replace(lower({}), "
+    r"'[\t\n\x0B\f\r \x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+',"
+    r" ' ', 'g'), ' ')"
 )
+
+COMPANY_VARIANTS_SQL = f"""
+WITH k AS (SELECT company, quantity, {SPELLING_KEY_SQL.format("company")} AS company_key FROM deals WHERE company IS NOT NULL)
 SELECT company_key, count(DISTINCT company) AS spellings, count(*) AS deals, CAST(sum(quantity) AS BIGINT) AS units
 FROM k GROUP BY company_key HAVING count(DISTINCT company) >= 2
 """

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from callboard.operators.quality import table_quality, validation_results
 from callboard.plans import reports
 from callboard.plans.checks import CROSS_TABLE_VERDICT_SQL
+from callboard.plans.landing_jobs import load_landed_call_areas, load_landed_deals
 from callboard.plans.reports import REPORTS, build_report
 from callboard.session import scratch_path
 from callboard.sources.sinks import write_single_csv
@@ -31,6 +32,15 @@ REPORT_FILE_ORDER = {
     "top_products": ("amount", ["product_sold"]),
 }
 
+# What the control total of a report sums.
+REPORT_MEASURES = {
+    "top_callers": "sum_calls_successful",
+    "department_summary": "sum_sales",
+    "top_performers": "sales_amount",
+    "top_products": "amount",
+    "best_sellers": "items_sold",
+}
+
 
 def _file_order(name: str):
     if name not in REPORT_FILE_ORDER:
@@ -68,6 +78,14 @@ def gated_report_job(
     report's row count whether written or not).  A blocked run writes
     nothing and still returns normally.
     """
+    return checked_reports(spark, tables, specs, output, blocking).drop("total")
+
+
+def checked_reports(
+    spark: SparkSession, tables: dict[str, DataFrame], specs: dict[str, TableSpec], output: str, blocking: bool
+) -> DataFrame:
+    """``gated_report_job`` with the control ``total`` of each report: the sum of its
+    measure over its rows, null where it has none."""
     checks = run_checks(tables, specs)
     for r in checks:
         if r["severity"] == "warn" and not r["passed"]:
@@ -86,13 +104,38 @@ def gated_report_job(
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 write_single_csv(df, f"{output.rstrip('/')}/{name}", _file_order(name))
-                rows = df.count()
+                rows, total = _control_totals(df, name)
             finally:
                 df.unpersist()
         else:
-            rows = df.count()
-        result.append((name, write, rows))
-    return spark.createDataFrame(result, "report string, written boolean, rows bigint")
+            rows, total = _control_totals(df, name)
+        result.append((name, write, rows, total))
+    return spark.createDataFrame(result, "report string, written boolean, rows bigint, total double")
+
+
+def _control_totals(report: DataFrame, name: str) -> tuple:
+    measure = F.col(REPORT_MEASURES[name]) if name in REPORT_MEASURES else F.lit(None)
+    return tuple(report.agg(F.count("*"), F.sum(measure.cast("double"))).first())
+
+
+def refresh_reports(spark: SparkSession, tables: Tables, output: str, blocking: bool = False) -> DataFrame:
+    """The daily job: load the landed files, validate the refreshed tables and write
+    the six reports from them, all below ``output``.
+
+    deals and call_areas are written with the lines that could not be loaded beside
+    them.  A failed validation warns, or with ``blocking`` keeps every report from
+    being written.  Columns: report, written, rows, total.
+    """
+    refreshed = {
+        "staff": tables.staff,
+        "call_areas": load_landed_call_areas(spark, tables, f"{output}/calls"),
+        "deals": load_landed_deals(spark, tables, f"{output}/sales"),
+    }
+    return checked_reports(spark, refreshed, tables.specs(), f"{output}/reports", blocking)
+
+
+def refresh_reports_job(spark: SparkSession, base: str) -> DataFrame:
+    return refresh_reports(spark, Tables(spark, base), scratch_path(spark, "refresh"))
 
 
 def require_valid(tables: dict[str, DataFrame]) -> None:

@@ -102,7 +102,32 @@ def _latest_per(rows: DataFrame, keys: list[str], value_columns: list[str]) -> D
         *[F.col(c).alias(c) for c in value_columns],
     )
     best = rows.groupBy(*keys).agg(F.max(order).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in ["landed_at"] + value_columns])
+    return best.select(*keys, "__best.*")
+
+
+def winning_deal_lines(landing: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per deal id, the newest well-formed line with its file_name, landed_at and line_no."""
+    candidates = parse_landed(landing, spec, well_formed_only=True).where(F.col("id").isNotNull())
+    return _latest_per(candidates, ["id"], [c for c in spec.column_names if c != "id"])
+
+
+def deal_corrections(deals: DataFrame, landing: DataFrame, spec: TableSpec) -> DataFrame:
+    """What merging the landed lines changes in existing deals: one row per id,
+    column and old value that differs from the new one, both as text, with the line
+    that brings the new value.  Columns: id, column_name, old_value, new_value,
+    file_name, landed_at, line_no."""
+    fields = [c for c in spec.column_names if c != "id"]
+    old = deals.select("id", *[F.col(c).cast("string").alias(f"old_{c}") for c in fields])
+    changes = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"old_{c}").alias("old_value"), F.col(c).cast("string").alias("new_value"))
+        for c in fields
+    ])
+    both = old.join(winning_deal_lines(landing, spec), "id")
+    return (
+        both.select("id", F.inline(changes), "file_name", "landed_at", "line_no")
+        .where("not old_value <=> new_value")
+        .distinct()
+    )
 
 
 def upsert_landed_deals(deals: DataFrame, landing: DataFrame, spec: TableSpec) -> DataFrame:
@@ -114,8 +139,7 @@ def upsert_landed_deals(deals: DataFrame, landing: DataFrame, spec: TableSpec) -
     same table.
     """
     cols = list(spec.column_names)
-    candidates = parse_landed(landing, spec, well_formed_only=True).where(F.col("id").isNotNull())
-    winners = _latest_per(candidates, ["id"], [c for c in cols if c != "id"]).select(*cols)
+    winners = winning_deal_lines(landing, spec).select(*cols)
     kept = filter_by_keys(deals, winners.select(F.col("id").alias("__id")), "id", keep=False)
     return kept.select(*cols).unionByName(winners)
 
@@ -204,6 +228,11 @@ def latest_landed_call_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return latest_landed_call_counts(t.csv_landing, t.specs()["call_areas"])
 
 
+def deal_corrections_job(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return deal_corrections(t.deals, t.csv_landing, t.specs()["deals"])
+
+
 def quarantine_summary(landing: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     """Malformed landed lines per file, dataset and reason, to send back to
     the sender of each file.  Columns: file_name, dataset, reason, lines,
@@ -378,3 +407,18 @@ SELECT caller_id, batch_date, lines, units,
        units - lag(units) OVER (PARTITION BY caller_id ORDER BY batch_date) AS units_change
 FROM daily
 """
+
+_CORRECTED = ("caller_id", "company", "recipient", "age", "country", "product_sold", "quantity")
+DEAL_CORRECTIONS_SQL = f"""
+WITH w AS (
+  SELECT * FROM ({PARSED_DEALS_SQL}) WHERE reason IS NULL AND id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1
+)
+""" + " UNION ALL ".join(
+    f"""
+SELECT DISTINCT d.id, '{c}' AS column_name, CAST(d.{c} AS VARCHAR) AS old_value, CAST(w.{c} AS VARCHAR) AS new_value,
+       file_name, landed_at, line_no
+FROM deals d JOIN w ON d.id = w.id WHERE d.{c} IS DISTINCT FROM w.{c}
+"""
+    for c in _CORRECTED
+)

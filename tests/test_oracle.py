@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from callboard.plans import activity, anomalies, checks, estimates, job, landing_jobs, reports
+from callboard.plans import activity, anomalies, checks, estimates, job, landing_jobs, market, people, reports
 from callboard.streaming import jobs as streams
 from sample_data import data_dir
 from oracle import assert_same_rows
@@ -70,6 +70,15 @@ CASES = {
     "stream_hourly_arrivals": (streams.stream_hourly_arrivals_job, streams.STREAM_HOURLY_ARRIVALS_SQL),
     "restartable_landing_ingest": (streams.restartable_landing_ingest_job, streams.RESTARTABLE_LANDING_INGEST_SQL),
     "gated_report_job": (job.gated_report_job_run, job.GATED_REPORT_JOB_SQL),
+    "deal_corrections": (landing_jobs.deal_corrections_job, landing_jobs.DEAL_CORRECTIONS_SQL),
+    "staff_history": (people.staff_history_job, people.STAFF_HISTORY_SQL),
+    "best_sellers_by_staff_country": (
+        people.best_sellers_by_staff_country_report,
+        people.BEST_SELLERS_BY_STAFF_COUNTRY_SQL,
+    ),
+    "reregistered_staff": (people.reregistered_staff_job, people.REREGISTERED_STAFF_SQL),
+    "company_retention": (market.company_retention_job, market.COMPANY_RETENTION_SQL),
+    "cross_sell_pairs": (market.cross_sell_pairs_job, market.CROSS_SELL_PAIRS_SQL),
     "approx_heavy_products": (estimates.approx_heavy_products_job, estimates.APPROX_HEAVY_PRODUCTS_SQL),
 }
 
