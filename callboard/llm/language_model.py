@@ -32,7 +32,7 @@ FOLDS = 10
 SMOOTHING = 0.1
 BLOCK_TOKENS = 1 << 19
 # Bytes of text whose distinct words one owner counts.
-OWNER_BYTES = 8 << 20
+OWNER_BYTES = 4 << 20
 
 WORDS, PAIRS = 1, 2
 # The end of a text; it also stands before the first word.
@@ -63,14 +63,14 @@ _SCORED_DDL = (
 )
 
 
-def to_bytes(numbers: np.ndarray) -> bytes:
+def to_bytes(numbers: np.ndarray, kind: type = np.uint64) -> bytes:
     """Lay out numbers byte plane by byte plane; the planes of small numbers are
     mostly zero, which Spark's compression removes."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
 
 
-def from_bytes(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
+def from_bytes(data: bytes, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _block(number: int, documents: list[tuple], deleted: bool) -> pa.RecordBatch:
@@ -78,7 +78,7 @@ def _block(number: int, documents: list[tuple], deleted: bool) -> pa.RecordBatch
     words, place = np.unique(np.concatenate(tokens), return_inverse=True)
     row = {
         "block": number, "deleted": deleted, "learned": sum(len(t) for f, t in zip(folds, tokens) if f != 0),
-        "doc_id": ids, "fold": folds, "size": [len(t) for t in tokens], "words": to_bytes(words), "place": to_bytes(place),
+        "doc_id": ids, "fold": folds, "size": [len(t) for t in tokens], "words": to_bytes(words), "place": to_bytes(place, np.uint32),
     }
     return pa.RecordBatch.from_pylist([row], _PACKED)
 
@@ -103,7 +103,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _keys(words: bytes, place: bytes) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Sorted distinct words and pairs of a block, and the place of each token's."""
-    distinct, at = from_bytes(words), from_bytes(place).astype(np.int64)
+    distinct, at = from_bytes(words), from_bytes(place, np.uint32)
     tokens = distinct[at]
     # Every document ends with the end, so the token before its first is one too.
     pairs = np.roll(tokens, 1) * _PREDECESSOR + tokens
@@ -115,7 +115,7 @@ def _send(owners: int) -> Callable:
     bounds = (np.arange(1, owners) * (2**64 // owners)).astype(np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
+        for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
             learned = np.repeat(np.array(block["fold"]) != 0, block["size"])
             for kind, (distinct, at) in _keys(block["words"], block["place"]).items():
                 count = np.bincount(at, learned, minlength=len(distinct))
@@ -123,7 +123,7 @@ def _send(owners: int) -> Callable:
                 rows = [
                     {
                         "block": block["block"], "deleted": block["deleted"], "kind": kind, "owner": owner,
-                        "keys": to_bytes(np.diff(distinct[a:b], prepend=np.uint64(0))), "learned": to_bytes(count[a:b]),
+                        "keys": to_bytes(np.diff(distinct[a:b], prepend=np.uint64(0))), "learned": to_bytes(count[a:b], np.uint32),
                     }
                     for owner, (a, b) in enumerate(zip(cuts, cuts[1:]))
                     if a < b
@@ -137,7 +137,7 @@ def _count(sent: pa.Table) -> pa.Table:
     """Answer the blocks that sent words or pairs to one owner: how often each was
     learned, and how often in deleted documents (only to blocks of those)."""
     keys = [np.cumsum(from_bytes(k.as_py()), dtype=np.uint64) for k in sent["keys"]]
-    learned = np.concatenate([from_bytes(n.as_py()) for n in sent["learned"]])
+    learned = np.concatenate([from_bytes(n.as_py(), np.uint32) for n in sent["learned"]])
     deleted = sent["deleted"].to_pylist()
     size = [len(k) for k in keys]
     distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
