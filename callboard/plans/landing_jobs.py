@@ -121,7 +121,7 @@ def deal_corrections(deals: DataFrame, landing: DataFrame, spec: TableSpec) -> D
     changes = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"old_{c}").alias("old_value"), F.col(c).cast("string").alias("new_value"))
         for c in fields
-    ])
+    ])
     both = old.join(winning_deal_lines(landing, spec), "id")
     return (
         both.select("id", F.inline(changes), "file_name", "landed_at", "line_no")

@@ -84,7 +84,7 @@ def cross_sell_pairs(deals: DataFrame, min_percent: float = 1) -> DataFrame:
     return pairs.join(own, "product").join(other, "with_product").select(
         "product", "with_product", "companies", confidence.alias("confidence"),
         (confidence * buyers / F.col("other")).alias("lift"),
-    )
+    )
 
 
 def company_retention_job(spark: SparkSession, base: str) -> DataFrame:

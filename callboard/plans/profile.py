@@ -58,7 +58,7 @@ def column_profile(tables: dict[str, DataFrame], table_specs: DataFrame) -> Data
     return declared.join(found, ["dataset", "column_name"], "left").fillna(0, counts).select(
         "dataset", "column_name", "rows", "nulls", "distinct_values", "min_number", "max_number",
         "min_length", "max_length", "top_value", "top_rows",
-    )
+    )
 
 
 def column_profile_job(spark: SparkSession, base: str) -> DataFrame:
