@@ -31,14 +31,14 @@ TRIE_BYTES = 256 << 20
 _SPLIT_SCHEMA = pa.schema([
     ("is_text", pa.bool_()), ("split", pa.int64()), ("digest", pa.binary()), ("route", pa.int64()),
     ("doc_id", pa.int64()), ("copies", pa.int64()), ("text", pa.binary()),
-])
+])
 _SPLIT_DDL = (
     "is_text boolean, split bigint, digest binary, route bigint, doc_id bigint, copies bigint, text binary"
 )
 _OWNED_SCHEMA = pa.schema([
     ("is_text", pa.bool_()), ("split", pa.int64()), ("digest", pa.binary()),
     ("doc_id", pa.int64()), ("copies", pa.int64()),
-])
+])
 _OWNED_DDL = "is_text boolean, split bigint, digest binary, doc_id bigint, copies bigint"
 
 _TO_SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")

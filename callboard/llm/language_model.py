@@ -45,7 +45,7 @@ _BUCKETS = 64
 _PACKED = pa.schema([
     ("block", pa.int64()), ("deleted", pa.bool_()), ("learned", pa.int64()), ("doc_id", pa.list_(pa.int64())),
     ("fold", pa.list_(pa.int64())), ("size", pa.list_(pa.int64())), ("words", pa.binary()), ("place", pa.binary()),
-])
+])
 _PACKED_DDL = (
     "block bigint, deleted boolean, learned bigint, doc_id array<bigint>, fold array<bigint>, size array<bigint>, "
     "words binary, place binary"
@@ -54,7 +54,7 @@ _PACKED_DDL = (
 _SENT = pa.schema([
     ("block", pa.int64()), ("deleted", pa.bool_()), ("kind", pa.int64()), ("owner", pa.int64()),
     ("keys", pa.binary()), ("learned", pa.binary()),
-])
+])
 _SENT_DDL = "block bigint, deleted boolean, kind bigint, owner bigint, keys binary, learned binary"
 _COUNTED_DDL = "block bigint, kind bigint, owner bigint, total binary, removed binary, new bigint"
 _SCORED_DDL = (
@@ -79,7 +79,7 @@ def _block(number: int, documents: list[tuple], deleted: bool) -> pa.RecordBatch
     row = {
         "block": number, "deleted": deleted, "learned": sum(len(t) for f, t in zip(folds, tokens) if f != 0),
         "doc_id": ids, "fold": folds, "size": [len(t) for t in tokens], "words": to_bytes(words), "place": to_bytes(place, np.uint32),
-    }
+    }
     return pa.RecordBatch.from_pylist([row], _PACKED)
 
 
@@ -127,7 +127,7 @@ def _send(owners: int) -> Callable:
                     }
                     for owner, (a, b) in enumerate(zip(cuts, cuts[1:]))
                     if a < b
-                ]
+                ]
                 yield pa.RecordBatch.from_pylist(rows, _SENT)
 
     return run
@@ -149,7 +149,7 @@ def _count(sent: pa.Table) -> pa.Table:
         "total": pa.array([to_bytes(total[p]) for p in parts], pa.binary()),
         "removed": pa.array([to_bytes(removed[p]) if d else None for p, d in zip(parts, deleted)], pa.binary()),
         "new": pa.array([int((total > 0).sum())] + [0] * (len(parts) - 1), pa.int64()),
-    })
+    })
 
 
 def _per_token(block: dict, counted: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -226,7 +226,7 @@ def _score(weights: np.ndarray, tokens: int, distinct: int) -> Callable:
             "train_tokens": np.full(len(size), tokens, np.int64),
             "base_score": np.add.reduceat(base, start),
             "score": np.add.reduceat(np.log10((weights[bucket].T * part).sum(axis=0)), start),
-        })
+        })
 
     return run
 
@@ -266,7 +266,7 @@ def score_texts(docs: DataFrame, folds: int = FOLDS) -> DataFrame:
     cells = by_block(
         blocks.where("deleted"), counted.where("removed is not null"),
         _tally(tokens - deleted, distinct), "cell bigint, n bigint, own double, after double",
-    )
+    )
     cells = cells.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("own").alias("own"), F.sum("after").alias("after")).toArrow()
     n = cells["n"].to_numpy()
     part = np.stack([np.full(len(n), 1 / (distinct + 1)), cells["own"].to_numpy() / n, cells["after"].to_numpy() / n])

@@ -254,7 +254,7 @@ def repeated_windows(docs: DataFrame, how: Repeats) -> DataFrame:
     repeats = (
         found.where("not compare").select("doc_id", "start", "windows").union(shared)
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("repeats"))
-    )
+    )
     return texts.join(repeats.hint("shuffle_merge"), "doc_id", "left")
 
 

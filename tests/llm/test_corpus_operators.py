@@ -240,7 +240,7 @@ def test_licences_are_found_and_inherited(spark):
     assert got == {
         1: ("MIT", "MIT", "a/LICENSE"), 2: (None, "MIT", "a/LICENSE"),
         3: ("CC-BY-NC-4.0", "CC-BY-NC-4.0", "a/b/d.txt"), 4: none, 5: none, 6: none,
-    }
+    }
 
 
 def test_word_baseline_and_trained_model(docs):
@@ -327,7 +327,7 @@ def test_empty_tables_give_empty_results(spark):
         embedding_dedup.near_embeddings(vectors), language_id.identify_languages(table),
         substring_dedup.without_repeated_words(table), licenses.license_scan(table.withColumn("path", table.bits)),
         language_model.score_texts(table), mixing.mix_sources(table)[1], simhash.near_duplicates(table),
-    ]
+    ]
     assert [r.count() for r in results] == [0] * 10
 
 
@@ -337,5 +337,5 @@ def test_repeated_rows_and_missing_ids(spark):
     assert exact_dedup.exact_duplicates(table).where("kept").count() == 3
     assert {r.component_id for r in simhash.near_duplicates(table).collect()} == {4, None}
     for df in (suffix_dedup.without_repeated_bytes(table), substring_dedup.without_repeated_words(table),
-               language_model.score_texts(table), mixing.mix_sources(table)[1], language_id.identify_languages(table)):
+               language_model.score_texts(table), mixing.mix_sources(table)[1], language_id.identify_languages(table)):
         assert df.count() == 4
