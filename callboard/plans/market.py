@@ -1,5 +1,5 @@
 """What companies buy over time and together: retention by the week of the first
-purchase, and products that sell to the same companies."""
+purchase, products that sell to the same companies, and what to offer next."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from callboard.functions.text import spelling_key
 from callboard.plans.anomalies import SPELLING_KEY_SQL
 from callboard.plans.landing_jobs import FIRST_DELIVERY_DEALS_SQL
-from callboard.session import reliable_checkpoint
+from callboard.session import reliable_checkpoint, scratch_path
 from callboard.sources.landing import first_delivery_only, parse_landed
 from callboard.sources.tables import Tables, TableSpec
 
+PRIOR_BUYERS = 10
+
 
 def company_retention(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """Of the companies that first bought in a week, how many bought in each later one.
@@ -59,7 +61,11 @@ def cross_sell_pairs(deals: DataFrame, min_percent: float = 1) -> DataFrame:
     of their products listed.  Columns: product, with_product, companies,
     confidence (share of the buyers of product) and lift.
     """
-    bought = reliable_checkpoint(baskets(deals))
+    return bought_together(reliable_checkpoint(baskets(deals)), min_percent)
+
+
+def bought_together(bought: DataFrame, min_percent: float) -> DataFrame:
+    """The pairs of ``cross_sell_pairs``, from ``baskets``."""
     buyers = bought.select("company_key").distinct().count()
     enough = F.col("companies") * 100 >= min_percent * buyers
     popular = bought.groupBy("product").agg(F.count("*").alias("companies")).where(enough)
@@ -87,6 +93,89 @@ def cross_sell_pairs(deals: DataFrame, min_percent: float = 1) -> DataFrame:
     )
 
 
+def next_offers(bought: DataFrame, offers: int = 5, neighbours: int = 50, min_percent: float = 0.05) -> DataFrame:
+    """The products each company doesn't buy yet but most likely would, from ``baskets``.
+
+    A product's score is the chance that a company buys it, given one product that the
+    company buys, on average over those.  Each product speaks for the ``neighbours`` that
+    most of its buyers buy too, if at least ``min_percent`` of all companies buy both.
+    The most widely bought products fill up the list.
+    Companies with the same products are scored once.  Columns: company_key, rank,
+    product, score.
+    """
+    buyers = bought.select("company_key").distinct().count()
+    shares = bought.groupBy("product").agg((F.count("*") / F.lit(max(buyers, 1))).alias("share"))
+
+    # Few buyers say little, so each product counts as if PRIOR_BUYERS more had bought
+    # like everyone.
+    buyers_of = F.col("companies") / F.col("confidence")
+    strongest = Window.partitionBy("own").orderBy(F.desc("chance"), "product")
+    pairs = (
+        bought_together(bought, min_percent)
+        .select(
+            F.col("product").alias("own"),
+            F.col("with_product").alias("product"),
+            (F.col("companies") / (buyers_of + PRIOR_BUYERS)).alias("chance"),
+        )
+        .withColumn("place", F.row_number().over(strongest))
+        .where(F.col("place") <= neighbours)
+        .drop("place")
+    )
+
+    companies = bought.groupBy("company_key").agg(F.array_sort(F.collect_list("product")).alias("products"))
+    same = reliable_checkpoint(companies.select("products").distinct().withColumn("basket", F.monotonically_increasing_id()))
+    own = same.select("basket", F.explode("products").alias("own"))
+    liked = own.join(pairs, "own").select("basket", "product", "chance")
+    like_everyone = F.avg(PRIOR_BUYERS / (F.col("share") * buyers + PRIOR_BUYERS)).alias("like_everyone")
+    doubt = own.join(shares.withColumnRenamed("product", "own"), "own").groupBy("basket").agg(F.count("*").alias("size"), like_everyone)
+    # A company's products can't fill more places of the popularity list than it has.
+    longest = same.agg(F.coalesce(F.max(F.size("products")), F.lit(0))).first()[0] + offers
+    by_share = Window.orderBy(F.desc("share"), "product")
+    popular = shares.orderBy(F.desc("share"), "product").limit(longest).select("product", F.row_number().over(by_share).alias("place"))
+    fill = same.select("basket", F.explode(F.sequence(F.lit(1), F.size("products") + offers)).alias("place"))
+    candidates = liked.union(fill.join(popular, "place").select("basket", "product", F.lit(0.0)))
+
+    best = Window.partitionBy("basket").orderBy(F.desc("score"), "product")
+    offered = (
+        candidates.groupBy("basket", "product")
+        .agg(F.sum("chance").alias("chance"))
+        .join(same.select("basket", F.explode("products").alias("product")), ["basket", "product"], "left_anti")
+        .join(shares, "product")
+        .join(doubt, "basket")
+        .select("basket", "product", (F.col("chance") / F.col("size") + F.col("share") * F.col("like_everyone")).alias("score"))
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= offers)
+    )
+    return companies.join(same, "products").join(offered, "basket").select("company_key", "rank", "product", "score")
+
+
+def offer_hit_shares(bought: DataFrame, offers: int = 5) -> DataFrame:
+    """How often ``next_offers`` finds a purchase that was kept out of learning.
+
+    One product of each company that buys several is kept out.  One row: companies,
+    hit_share, and popular_hit_share, that of offering every company the most widely
+    bought products that it doesn't buy.
+    """
+    some = F.max_by("product", F.xxhash64("company_key", "product"))
+    kept_out = reliable_checkpoint(
+        bought.groupBy("company_key").agg(some.alias("product"), F.count("*").alias("n")).where("n > 1").drop("n")
+    )
+    learned = reliable_checkpoint(bought.join(kept_out, ["company_key", "product"], "left_anti"))
+
+    def hits(found: DataFrame, name: str) -> DataFrame:
+        return found.select("company_key", "product", F.lit(1).alias(name))
+
+    return (
+        kept_out.join(hits(next_offers(learned, offers), "hit"), ["company_key", "product"], "left")
+        .join(hits(next_offers(learned, offers, neighbours=0), "popular"), ["company_key", "product"], "left")
+        .agg(
+            F.count("*").alias("companies"),
+            (F.count("hit") / F.count("*")).alias("hit_share"),
+            (F.count("popular") / F.count("*")).alias("popular_hit_share"),
+        )
+    )
+
+
 def company_retention_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return company_retention(t.csv_landing, t.specs()["deals"])
@@ -96,6 +185,14 @@ def cross_sell_pairs_job(spark: SparkSession, base: str) -> DataFrame:
     return cross_sell_pairs(Tables(spark, base).deals)
 
 
+def next_offers_job(spark: SparkSession, base: str) -> DataFrame:
+    """Five offers per company; their hit shares are written as a table
+    ``next-offers-hit-shares-*`` below the checkpoint folder."""
+    bought = reliable_checkpoint(baskets(Tables(spark, base).deals))
+    offer_hit_shares(bought).write.parquet(scratch_path(spark, "next-offers-hit-shares"))
+    return next_offers(bought)
+
+
 COMPANY_RETENTION_SQL = f"""
 WITH p AS (
   SELECT DISTINCT {SPELLING_KEY_SQL.format("company")} AS k, CAST(date_trunc('week', batch_date) AS DATE) AS week
