@@ -10,7 +10,13 @@ shuffle, and directories look up their ancestors by equi-joins on paths.
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,72 +41,103 @@ _WORD = r"[^a-z0-9]+"
 
 
 def _terms(text: str) -> list[str]:
-    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    return re.findall(r"[a-z0-9]+", text.lower())
 
 
 def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), _WORD), "")
 
 
-def _document_frequencies(files: DataFrame, terms: list[str]) -> tuple[int, dict[str, int]]:
-    """Number of files, and how many hold each term of the templates."""
-    words = F.array_distinct(_words(F.coalesce("text", F.lit(""))))
-    held = files.select(F.array_intersect(words, F.array(*map(F.lit, terms))).alias("held"))
-    row = held.agg(F.count("*"), *[F.count_if(F.array_contains("held", t)) for t in terms]).first()
-    return row[0], dict(zip(terms, row[1:]))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), lambda x: body(x))[0]
 
 
-def own_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def _document_frequencies(files: DataFrame, terms: list[str]) -> DataFrame:
+    """How many files hold each word: ``word`` and ``files``.  Words of one file are
+    left out, as any word looked up has at least one; ``terms`` are always kept."""
+    words = files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    held = words.groupBy("word").agg(F.count("*").alias("files"))
+    return reliable_checkpoint(held.where((F.col("files") > 1) | F.col("word").isin(terms)))
+
+
+class _Template:
+    """A licence text as a vector of length one."""
+
+    def __init__(self, name: str, text: str, weight: dict[str, float], held: dict[str, int]):
+        self.name = name
+        counts = Counter(_terms(text))
+        self.words = counts.total()
+        length = math.sqrt(sum((n * weight[t]) ** 2 for t, n in counts.items()))
+        self.unit = {t: n * weight[t] / length for t, n in counts.items()}
+        # Words without any of these can't come near.
+        self.needed, share = [], 0.0
+        for t in sorted(counts, key=lambda t: (held.get(t, 0), t)):
+            if share <= 1 - MIN_COSINE**2 + 1e-9:
+                self.needed.append(t)
+                share += self.unit[t] ** 2
+
+    def may_match(self, words: Column) -> Column:
+        """False only if the cosine is below MIN_COSINE whatever else the words are:
+        it can't exceed the length of the template's part that they hold."""
+        squares = F.create_map(*[F.lit(x) for t, v in self.unit.items() for x in (t, v * v)])
+        held = F.array_intersect(words, F.array(*map(F.lit, self.unit)))
+        return F.aggregate(held, F.lit(0.0), lambda total, w: total + squares[w]) >= MIN_COSINE**2 - 1e-9
+
+
+def _passages(lines: Column, notices: list[_Template]) -> Column:
+    """The lines that may match a notice."""
+    return F.filter(lines, lambda line: reduce(or_, [t.may_match(line) for t in notices]))
+
+
+def own_licences(files: DataFrame, notices: dict[str, str] = TEMPLATES) -> DataFrame:
     """Adds ``own_licence`` and ``score``, the best template's cosine with any
     line, both null below MIN_COSINE; of equal scores the first name wins."""
-    terms = sorted({t for text in templates.values() for t in _terms(text)})
-    total, frequency = _document_frequencies(files, terms)
-    weight = {t: math.log((total + 1) / (frequency[t] + 1)) + 1 for t in terms}
-    unknown = F.lit(math.log(total + 1) + 1)
-    weights = F.create_map(*[F.lit(x) for pair in weight.items() for x in pair])
-
-    def squares(words: Column) -> Column:
-        return F.aggregate(words, F.lit(0.0), lambda total, w: total + F.pow(F.coalesce(weights[w], unknown), F.lit(2)))
-
-    def cosine(line: Column, name: str) -> Column:
-        template: dict[str, float] = {}
-        for t in _terms(templates[name]):
-            template[t] = template.get(t, 0.0) + weight[t]
-        length = math.sqrt(sum(v * v for v in template.values()))
-        unit = F.create_map(*[F.lit(x) for t, v in template.items() for x in (t, v * weight[t] / length)])
-        product = F.aggregate(line["words"], F.lit(0.0), lambda total, w: total + F.coalesce(unit[w], F.lit(0.0)))
-        return F.struct((product / line["length"]).alias("score"), F.lit(name).alias("name"))
-
-    # The cosine can't exceed the share that template terms have in the line's
-    # length, so lines of prose are dropped before any template is tried.
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), r"[\r\n]+"), _words)
-    known = F.array(*map(F.lit, terms))
-    most = lambda words: F.pow(F.aggregate(words, F.lit(0.0), lambda total, w: total + F.coalesce(weights[w], F.lit(0.0))), F.lit(2))
-    promising = F.filter(
-        lines,
-        lambda words: F.arrays_overlap(words, known)
-        & (most(words) * (1 / MIN_COSINE**2 - 1) >= squares(F.array_except(words, known))),
+    texts = sorted(notices.items())
+    terms = sorted({t for _, text in texts for t in _terms(text)})
+    total = files.count()
+    frequencies = _document_frequencies(files, terms)
+    held = {r.word: r.files for r in frequencies.where(F.col("word").isin(terms)).collect()}
+    weight = {t: math.log((total + 1) / (held.get(t, 0) + 1)) + 1 for t in terms}
+    templates = [_Template(name, text, weight, held) for name, text in texts]
+
+    needed = F.array(*[F.lit(t) for t in sorted({t for x in templates for t in x.needed})])
+    lines = F.transform(F.split("text", r"[\r\n]+"), _words)
+    found = _let(lines, lambda x: F.when(F.arrays_overlap(F.flatten(x), needed), _passages(x, templates)))
+    marked = reliable_checkpoint(
+        files.withColumns({"row": F.monotonically_increasing_id(), "passages": found}).drop("text")
+    )
+
+    # Many files hold the same notice, which is compared once.
+    passages = marked.select("row", F.explode("passages").alias("words")).withColumn(
+        "passage", F.sha2(F.array_join("words", " "), 256)
     )
-    measured = F.transform(
-        promising,
-        lambda words: F.struct(
-            words.alias("words"),
-            F.sqrt(
-                F.aggregate(
-                    F.array_distinct(words),
-                    F.lit(0.0),
-                    lambda total, w: total
-                    + F.pow(F.size(F.filter(words, lambda x: x == w)) * F.coalesce(weights[w], unknown), F.lit(2)),
-                )
-            ).alias("length"),
-        ),
+    units = pa.table({"word": terms, "units": [[x.unit.get(t, 0.0) for x in templates] for t in terms]})
+    vectors = (
+        passages.groupBy("passage")
+        .agg(F.first("words").alias("words"))
+        .select("passage", F.explode("words").alias("word"))
+        .groupBy("passage", "word")
+        .agg(F.count("*").alias("n"))
+        .join(frequencies, "word", "left")
+        .join(F.broadcast(files.sparkSession.createDataFrame(units)), "word", "left")
+        .withColumn("value", F.col("n") * (F.log((total + 1) / (F.coalesce("files", F.lit(1)) + 1)) + 1))
     )
-    best = F.array_max(
-        F.flatten(F.transform(measured, lambda line: F.array(*[cosine(line, name) for name in sorted(templates, reverse=True)])))
+    length = F.sqrt(F.sum(F.col("value") * F.col("value")))
+    cosines = [
+        F.struct((F.coalesce(F.sum(F.col("value") * F.col("units")[i]), F.lit(0.0)) / length).alias("score"),
+                 F.lit(-i).alias("place"), F.lit(x.name).alias("name"))
+        for i, x in enumerate(templates)
+    ]
+    scores = vectors.groupBy("passage").agg(F.array_max(F.array(*cosines)).alias("best"))
+    best = (
+        passages.select("row", "passage")
+        .join(scores.where(F.col("best.score") >= MIN_COSINE), "passage")
+        .groupBy("row")
+        .agg(F.max("best").alias("best"))
+        .select("row", F.col("best.name").alias("own_licence"), F.col("best.score").alias("score"))
     )
-    found = files.withColumn("best", best)
-    sure = F.col("best.score") >= MIN_COSINE
-    return found.withColumns({"own_licence": F.when(sure, F.col("best.name")), "score": F.when(sure, F.col("best.score"))}).drop("best")
+    return marked.drop("passages").join(best, "row", "left").drop("row")
 
 
 def license_scan(files: DataFrame, id_column: str = "doc_id", path_column: str = "path", text_column: str = "text") -> DataFrame:
@@ -116,7 +153,7 @@ def license_scan(files: DataFrame, id_column: str = "doc_id", path_column: str =
     given = files.select(
         F.col(id_column).alias("id"), F.col(path_column).alias("path"), F.col(text_column).alias("text")
     )
-    scored = own_licences(given).drop("text").withColumn("directory", F.regexp_replace("path", r"(^|/)[^/]*$", ""))
+    scored = own_licences(given).withColumn("directory", F.regexp_replace("path", r"(^|/)[^/]*$", ""))
     scored = reliable_checkpoint(scored)  # it is read three times, without the texts
     licensed = (
         scored.where(F.col("own_licence").isNotNull() & F.col("path").rlike(LICENCE_FILE))

@@ -243,6 +243,15 @@ def test_licences_are_found_and_inherited(spark):
     }
 
 
+def test_common_words_hardly_weaken_a_notice(spark):
+    notice = "Use of this source code is governed by a BSD-style license"
+    rows = [(i, f"f{i}", "that can be found in the file") for i in range(200)]
+    rows.append((200, "a.c", f"// {notice} that can be found in the LICENSE file."))
+    table = spark.createDataFrame(rows, "doc_id bigint, path string, text string")
+    found = licenses.license_scan(table).where("own_licence is not null").collect()
+    assert [(r.doc_id, r.own_licence) for r in found] == [(200, "BSD-3-Clause")]
+
+
 def test_word_baseline_and_trained_model(docs):
     texts, table = docs
     tokens = [(t or "").encode().lower().split() + [None] for t in texts]
