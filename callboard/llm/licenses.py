@@ -1,10 +1,12 @@
 """Licence detection in source trees.
 
-Every line of a file is compared with licence templates by the cosine of their
-TF-IDF vectors, and the best template above a threshold is the file's own
-licence.  A file without one inherits from the licence file in the nearest
-directory above it.  Everything is DataFrame operations: scoring needs no
-shuffle, and directories look up their ancestors by equi-joins on paths.
+Each file is compared with licence templates by the cosine of their TF-IDF vectors:
+its lines with short notices, its passages with standard headers and short licences,
+and the whole file with full licence texts.  The best template above a threshold is the
+file's own licence.  A file without one inherits from the licence file in the nearest
+directory above it.  Everything is DataFrame operations: only passages
+that may match are shuffled, to look up how common their words are, and directories
+look up their ancestors by equi-joins on paths.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections import Counter
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,6 +37,11 @@ TEMPLATES = {
 }
 MIN_COSINE = 0.8
 
+# Full licence texts, and in ``headers`` those that files open with, by SPDX identifier.
+LICENCE_TEXTS = Path(__file__).parent / "licence_texts"
+# Texts of up to so many words are also looked for inside of files.
+HEADER_WORDS = 400
+
 # Names of files that license their directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
 
@@ -85,15 +93,30 @@ class _Template:
         return F.aggregate(held, F.lit(0.0), lambda total, w: total + squares[w]) >= MIN_COSINE**2 - 1e-9
 
 
-def _passages(lines: Column, notices: list[_Template]) -> Column:
-    """The lines that may match a notice."""
-    return F.filter(lines, lambda line: reduce(or_, [t.may_match(line) for t in notices]))
+def _passages(lines: Column, notices: list[_Template], texts: list[_Template]) -> Column:
+    """What may match a template: lines, passages from the start of a line on that are as
+    long as the template, and the whole file."""
+    either = lambda words, templates: reduce(or_, [t.may_match(words) for t in templates])
+    none = F.array().cast("array<array<string>>")
+
+    def inside(words: Column, t: _Template) -> Column:
+        # Each line has a word, so this many lines are enough.
+        passage = lambda i: F.slice(F.flatten(F.slice(lines, i, t.words)), 1, t.words)
+        starts = F.transform(F.sequence(F.lit(1), F.size(lines)), passage)
+        return F.when(t.may_match(words), F.filter(starts, t.may_match)).otherwise(none)
+
+    def longer(words: Column) -> Column:
+        whole = F.when(either(words, texts), F.array(words)).otherwise(none)
+        return F.concat(whole, *[inside(words, t) for t in texts if t.words <= HEADER_WORDS])
+
+    return F.concat(F.filter(lines, lambda line: either(line, notices)), _let(F.flatten(lines), longer))
 
 
 def own_licences(files: DataFrame, notices: dict[str, str] = TEMPLATES) -> DataFrame:
-    """Adds ``own_licence`` and ``score``, the best template's cosine with any
-    line, both null below MIN_COSINE; of equal scores the first name wins."""
+    """Adds ``own_licence`` and ``score``, the best template's cosine with any line or
+    passage or the whole file, both null below MIN_COSINE; of equal scores the first name wins."""
     texts = sorted(notices.items())
+    texts += [(path.stem, path.read_text()) for path in sorted(LICENCE_TEXTS.rglob("*.txt"))]
     terms = sorted({t for _, text in texts for t in _terms(text)})
     total = files.count()
     frequencies = _document_frequencies(files, terms)
@@ -102,8 +125,8 @@ def own_licences(files: DataFrame, notices: dict[str, str] = TEMPLATES) -> DataF
     templates = [_Template(name, text, weight, held) for name, text in texts]
 
     needed = F.array(*[F.lit(t) for t in sorted({t for x in templates for t in x.needed})])
-    lines = F.transform(F.split("text", r"[\r\n]+"), _words)
-    found = _let(lines, lambda x: F.when(F.arrays_overlap(F.flatten(x), needed), _passages(x, templates)))
+    lines = F.filter(F.transform(F.split("text", r"[\r\n]+"), _words), lambda line: F.size(line) > 0)
+    found = _let(lines, lambda x: F.when(F.arrays_overlap(F.flatten(x), needed), _passages(x, templates[: len(notices)], templates[len(notices) :])))
     marked = reliable_checkpoint(
         files.withColumns({"row": F.monotonically_increasing_id(), "passages": found}).drop("text")
     )
@@ -123,10 +146,11 @@ def own_licences(files: DataFrame, notices: dict[str, str] = TEMPLATES) -> DataF
         .join(F.broadcast(files.sparkSession.createDataFrame(units)), "word", "left")
         .withColumn("value", F.col("n") * (F.log((total + 1) / (F.coalesce("files", F.lit(1)) + 1)) + 1))
     )
+    names = sorted({x.name for x in templates})
     length = F.sqrt(F.sum(F.col("value") * F.col("value")))
     cosines = [
         F.struct((F.coalesce(F.sum(F.col("value") * F.col("units")[i]), F.lit(0.0)) / length).alias("score"),
-                 F.lit(-i).alias("place"), F.lit(x.name).alias("name"))
+                 F.lit(-names.index(x.name)).alias("place"), F.lit(x.name).alias("name"))
         for i, x in enumerate(templates)
     ]
     scores = vectors.groupBy("passage").agg(F.array_max(F.array(*cosines)).alias("best"))
@@ -144,7 +168,7 @@ def license_scan(files: DataFrame, id_column: str = "doc_id", path_column: str =
     """The licence of every file.
 
     Columns: the id, ``path``, ``own_licence`` and ``score`` by the file's own
-    lines, ``licence`` (its own, or else that of the licence file in the nearest
+    text, ``licence`` (its own, or else that of the licence file in the nearest
     directory above) and ``licence_path`` (where it was found).  A null text has
     no licence of its own, a null path inherits none, repeated rows stay, and
     other columns are ignored.  Of several licence files in a directory, the

@@ -243,6 +243,19 @@ def test_licences_are_found_and_inherited(spark):
     }
 
 
+def test_licence_texts_and_headers_are_found(spark):
+    texts = licenses.LICENCE_TEXTS
+    rows = [(path.stem, f"{path.stem}/LICENSE", path.read_text().replace("<year>", "2020")) for path in texts.glob("*.txt")]
+    rows += [(None, f"{name}/src/a.py", "import os") for name, _, _ in rows]
+    for path in (texts / "headers").glob("*.txt"):
+        comment = "".join(f" * {line.strip()}\n" for line in path.read_text().splitlines())
+        rows.append((path.stem, f"{path.stem}/b.c", f"/* b.c: adds numbers\n * Copyright (C) 2020 A. Person\n *\n{comment} */\n" + "int add(int a, int b);\n" * 50))
+    table = spark.createDataFrame([(i, path, text) for i, (_, path, text) in enumerate(rows)], "doc_id bigint, path string, text string")
+    got = {r.doc_id: r for r in licenses.license_scan(table).collect()}
+    assert [got[i].own_licence for i in range(len(rows))] == [name for name, _, _ in rows]
+    assert all(got[i].licence == path.split("/")[0] for i, (_, path, _) in enumerate(rows))
+
+
 def test_common_words_hardly_weaken_a_notice(spark):
     notice = "Use of this source code is governed by a BSD-style license"
     rows = [(i, f"f{i}", "that can be found in the file") for i in range(200)]
