@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from callboard.llm.batches import record_batches
 from callboard.llm.patricia import PatriciaTrie
+from callboard.llm.row_ids import ROW_ID, with_row_ids
 from callboard.sources.tables import read_table
 
 # What one task holds of distinct texts before it hands them on or spills them.
@@ -139,9 +140,11 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def without_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = exact_duplicates(docs, id_column, text_column).where("kept and doc_id is not null")
-    return docs.join(kept.select(F.col("doc_id").alias(id_column)), id_column, "left_semi").select(docs.columns)
+    """The documents that stay, with all their columns; one without an id stays if no
+    copy has one, and then only one of them."""
+    rows = with_row_ids(docs, id_column)
+    kept = exact_duplicates(rows, ROW_ID, text_column).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias(ROW_ID)), ROW_ID, "left_semi").select(docs.columns)
 
 
 def exact_duplicates_job(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callboard.llm.row_ids import ROW_ID, with_row_ids
 from callboard.session import reliable_checkpoint
 from callboard.sources.tables import read_table
 
@@ -161,9 +162,10 @@ def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them, to the nearest whole
     number, with all their columns; repeats are further rows."""
-    _, taken = mix_sources(docs)
-    times = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
-    repeated = docs.join(times.groupBy("doc_id").agg(F.max("times").alias("times")), "doc_id")
+    rows = with_row_ids(docs)
+    _, taken = mix_sources(rows.select(F.col(ROW_ID).alias("doc_id"), "source", "text"))
+    times = taken.select(F.col("doc_id").alias(ROW_ID), F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
+    repeated = rows.join(times.groupBy(ROW_ID).agg(F.max("times").alias("times")), ROW_ID)
     return repeated.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 

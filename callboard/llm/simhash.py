@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.llm.components import connected_components
+from callboard.llm.row_ids import ROW_ID, with_row_ids
 from callboard.session import reliable_checkpoint
 from callboard.sources.tables import read_table
 
@@ -165,9 +166,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each group, the one with the smallest id."""
-    kept = near_duplicates(docs, shingle_words).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group, the one with the smallest id, or any if none has an id."""
+    rows = with_row_ids(docs)
+    groups = near_duplicates(rows.select(F.col(ROW_ID).alias("doc_id"), "text"), shingle_words)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(ROW_ID))
+    return rows.join(kept, ROW_ID, "left_semi").select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:

@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from callboard.llm import (
     bpe,
@@ -361,3 +362,14 @@ def test_repeated_rows_and_missing_ids(spark):
     for df in (suffix_dedup.without_repeated_bytes(table), substring_dedup.without_repeated_words(table),
                language_model.score_texts(table), mixing.mix_sources(table)[1], language_id.identify_languages(table)):
         assert df.count() == 4
+
+
+def test_documents_without_ids_are_kept(spark):
+    rnd = random.Random(9)
+    texts = [" ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(6)]
+    rows = [(text, "x", i if i < 3 else None, "en", "s", i) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    copies = table.union(table.where("doc_id is null")).union(table.withColumn("doc_id", F.lit(None).cast("bigint")))
+    for kept in (exact_dedup.without_exact_copies(copies), simhash.without_near_duplicates(copies)):
+        assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted((r[0], r[2]) for r in rows)
+    assert {r.text for r in mixing.mixed_documents(table).collect() if r.doc_id is None} & set(texts[3:])
