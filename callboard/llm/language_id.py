@@ -48,6 +48,10 @@ def held_out(folds: int, id_column: str = "doc_id"):
     return F.crc32(F.col(id_column).cast("string")) % folds == 0
 
 
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
@@ -68,7 +72,7 @@ class LanguageModel:
 
     def mixture(self, text: str) -> dict[str, float]:
         """Proportion of each language found in the text, none for no letters."""
-        if not self.languages or next(filter(str.isalpha, text), None) is None:
+        if not self.languages or not has_letter(text):
             return {}
         likelihoods = self._probabilities[:, trigram_buckets(text)]
         n = likelihoods.shape[1]
@@ -140,12 +144,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel, folds: int = 5) ->
 
 def with_known_language(docs: DataFrame, folds: int = 5) -> DataFrame:
     """The documents whose language can be told, with all their columns: those
-    without text or without any letter go."""
+    without text or without any letter go.  If no language could be learned, all
+    others stay."""
     model = learn_languages(docs.where(~held_out(folds)))
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: bool(model.mixture(text or ""))).astype(bool)
+        tell = model.mixture if model.languages else has_letter
+        return texts.map(lambda text: bool(tell(text or ""))).astype(bool)
 
     return docs.where(known("text"))
 

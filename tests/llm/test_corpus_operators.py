@@ -373,3 +373,8 @@ def test_documents_without_ids_are_kept(spark):
     for kept in (exact_dedup.without_exact_copies(copies), simhash.without_near_duplicates(copies)):
         assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted((r[0], r[2]) for r in rows)
     assert {r.text for r in mixing.mixed_documents(table).collect() if r.doc_id is None} & set(texts[3:])
+
+
+def test_documents_stay_if_no_language_was_learned(spark):
+    table = _table(spark, ["some words", "é", "12 !", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in language_id.with_known_language(table).collect()} == {0, 1}
