@@ -93,12 +93,12 @@ def bought_together(bought: DataFrame, min_percent: float) -> DataFrame:
     )
 
 
-def next_offers(bought: DataFrame, offers: int = 5, neighbours: int = 50, min_percent: float = 0.05) -> DataFrame:
+def next_offers(bought: DataFrame, offers: int = 5, related: bool = True) -> DataFrame:
     """The products each company doesn't buy yet but most likely would, from ``baskets``.
 
     A product's score is the chance that a company buys it, given one product that the
-    company buys, on average over those.  Each product speaks for the ``neighbours`` that
-    most of its buyers buy too, if at least ``min_percent`` of all companies buy both.
+    company buys, on average over those.  All pairs of products that any company buys
+    count; without ``related`` none do, and only overall popularity is left.
     The most widely bought products fill up the list.
     Companies with the same products are scored once.  Columns: company_key, rank,
     product, score.
@@ -109,17 +109,14 @@ def next_offers(bought: DataFrame, offers: int = 5, neighbours: int = 50, min_pe
     # Few buyers say little, so each product counts as if PRIOR_BUYERS more had bought
     # like everyone.
     buyers_of = F.col("companies") / F.col("confidence")
-    strongest = Window.partitionBy("own").orderBy(F.desc("chance"), "product")
     pairs = (
-        bought_together(bought, min_percent)
+        bought_together(bought, min_percent=0)
+        .where(F.lit(related))
         .select(
             F.col("product").alias("own"),
             F.col("with_product").alias("product"),
             (F.col("companies") / (buyers_of + PRIOR_BUYERS)).alias("chance"),
         )
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= neighbours)
-        .drop("place")
     )
 
     companies = bought.groupBy("company_key").agg(F.array_sort(F.collect_list("product")).alias("products"))
@@ -167,7 +164,7 @@ def offer_hit_shares(bought: DataFrame, offers: int = 5) -> DataFrame:
 
     return (
         kept_out.join(hits(next_offers(learned, offers), "hit"), ["company_key", "product"], "left")
-        .join(hits(next_offers(learned, offers, neighbours=0), "popular"), ["company_key", "product"], "left")
+        .join(hits(next_offers(learned, offers, related=False), "popular"), ["company_key", "product"], "left")
         .agg(
             F.count("*").alias("companies"),
             (F.count("hit") / F.count("*")).alias("hit_share"),

@@ -2,7 +2,9 @@
 
 import random
 
-from callboard.plans.market import baskets, next_offers, offer_hit_shares
+import pytest
+
+from callboard.plans.market import PRIOR_BUYERS, baskets, next_offers, offer_hit_shares
 from callboard.sources.tables import Tables
 from sample_data import data_dir
 
@@ -20,6 +22,22 @@ def test_offers_follow_from_what_a_company_buys(spark):
     assert quality.companies == 120 and quality.hit_share > quality.popular_hit_share
 
 
+def test_every_pair_of_products_counts(spark):
+    rnd = random.Random(7)
+    baskets_of = {f"c{i}": set(rnd.sample(range(70), 12)) for i in range(90)}
+    rows = [(c, f"p{p}") for c, held in baskets_of.items() for p in held]
+    buyers = [{c for c, held in baskets_of.items() if p in held} for p in range(70)]
+
+    def score(held, p):
+        like_everyone = PRIOR_BUYERS * len(buyers[p]) / len(baskets_of)
+        return sum((len(buyers[o] & buyers[p]) + like_everyone) / (len(buyers[o]) + PRIOR_BUYERS) for o in held) / len(held)
+
+    got = {(r.company_key, r["rank"]): r.score for r in next_offers(spark.createDataFrame(rows, "company_key string, product string")).collect()}
+    for c, held in baskets_of.items():
+        best = sorted((score(held, p) for p in range(70) if p not in held), reverse=True)[:5]
+        assert [got[c, rank] for rank in range(1, 6)] == pytest.approx(best)
+
+
 def test_every_company_gets_its_offers_or_all_there_are(spark):
     rows = [("every", p) for p in "abcd"] + [("most", p) for p in "abc"] + [("one", "a")]
     table = spark.createDataFrame(rows, "company_key string, product string")
