@@ -11,9 +11,9 @@ it stands for all of them as one row.
 from __future__ import annotations
 
 import functools
-import hashlib
 
 import numpy as np
+import xxhash
 
 # Symbols that are hashed at once; longer documents are cut with overlap.
 BLOCK = 1 << 19
@@ -85,6 +85,10 @@ def runs(symbols: np.ndarray, ends: np.ndarray, length: int, gram: int) -> np.nd
     return np.stack([grams[anchor[start].astype(np.int64)].view(np.int64), content.view(np.int64), start, size])
 
 
+# Sums of byte times power tell short words apart; certain repetitive long words
+# would share one.
+LONG_WORD = 64
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -100,12 +104,12 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     while first < len(start):
         last = max(first + 1, int(np.searchsorted(end, start[first] + BLOCK, side="right")))
         base, stop = start[first], end[last - 1]
-        if stop - base > 2 * BLOCK:
-            hashes[first] = int.from_bytes(hashlib.blake2b(text[base:stop], digest_size=8).digest(), "little")
-        else:
+        if stop - base <= 2 * BLOCK:
             part = data[base:stop].astype(np.uint64) + np.uint64(1)
             sums = np.concatenate(([np.uint64(0)], np.cumsum(part * _powers(_BASE)[: len(part)])))
             a, b = start[first:last] - base, end[first:last] - base
             hashes[first:last] = _mixed((sums[b] - sums[a]) * _powers(_INVERSE)[a])
         first = last
+    for word in np.flatnonzero(end - start > LONG_WORD).tolist():
+        hashes[word] = xxhash.xxh64_intdigest(text[start[word] : end[word]])
     return hashes, start, end

@@ -99,23 +99,26 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
-    """Learn from a sample of the labelled documents, up to about
-    SAMPLE_DOCUMENTS whole texts of each language; rows without text or label
-    are ignored.  The driver receives one count per language and bucket."""
+    """Learn from a sample of the labelled documents, about SAMPLE_DOCUMENTS to twice as
+    many different texts of each language, or all if there are fewer; rows without text
+    or label are ignored, and so are languages whose texts are all empty.  The driver
+    receives one count per language and bucket."""
     labelled = docs.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where(
         "lang is not null and text is not null"
     )
-    steps = {r.lang: max(1, r["count"] // SAMPLE_DOCUMENTS) for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    steps = {r.lang: max(1, r.texts // SAMPLE_DOCUMENTS) for r in texts.collect()}
     languages = sorted(steps)
     counts = np.zeros((len(languages), BUCKETS))
     if languages:
         step = F.create_map(*[F.lit(v) for pair in steps.items() for v in pair])[F.col("lang")]
-        sample = labelled.where(F.pmod(F.xxhash64("text"), step) == 0)
+        sample = labelled.where(F.pmod(F.xxhash64("text"), step) == 0).distinct()
         found = sample.mapInArrow(_count_trigrams, "lang string, bucket bigint, n bigint")
         table = found.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
         rows = np.searchsorted(languages, table.column("lang").to_numpy().astype(str))
         counts[rows, table.column("bucket").to_numpy()] = table.column("n").to_numpy()
-    return LanguageModel(languages, counts)
+    learned = counts.any(axis=1)
+    return LanguageModel([lang for lang, some in zip(languages, learned) if some], counts[learned])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, folds: int = 5) -> DataFrame:

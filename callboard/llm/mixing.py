@@ -30,6 +30,8 @@ SLOT_WORDS = 4096
 MIN_SLOTS = 1024
 SEED = 17
 
+TIMES = "__times"
+
 
 def word_count(text: str | Column) -> Column:
     """Number of runs of anything but ASCII white space; 0 for null."""
@@ -164,9 +166,10 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     number, with all their columns; repeats are further rows."""
     rows = with_row_ids(docs)
     _, taken = mix_sources(rows.select(F.col(ROW_ID).alias("doc_id"), "source", "text"))
-    times = taken.select(F.col("doc_id").alias(ROW_ID), F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
-    repeated = rows.join(times.groupBy(ROW_ID).agg(F.max("times").alias("times")), ROW_ID)
-    return repeated.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    whole = F.round(F.col("taken") / F.col("size")).cast("int").alias(TIMES)
+    times = taken.select(F.col("doc_id").alias(ROW_ID), whole).where(F.col(TIMES) > 0)
+    repeated = rows.join(times.groupBy(ROW_ID).agg(F.max(TIMES).alias(TIMES)), ROW_ID)
+    return repeated.withColumn(TIMES, F.explode(F.sequence(F.lit(1), TIMES))).select(docs.columns)
 
 
 def mix_sources_job(spark: SparkSession, base: str) -> DataFrame:
