@@ -57,7 +57,6 @@ def distributed_rank(
     group: str,
     measure: str,
     name: str = "rank",
-    counts: DataFrame | None = None,
     hot_share: float = 0.001,
 ) -> DataFrame:
     """``rank`` of ``measure`` descending (nulls last) within ``group``, for
@@ -80,14 +79,12 @@ def distributed_rank(
        large part of a group does not land on one reducer.
 
     The ranked value table is checkpointed so the range boundaries and
-    partition ids stay fixed if tasks are recomputed.  ``counts`` may supply
-    step 1 (columns group, measure, ``__n``) when it is cheaper to derive
-    than from ``df`` itself.
+    partition ids stay fixed if tasks are recomputed.  ``df`` is read three times, so
+    store it first if it is dear to compute.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if counts is None:
-        counts = df.groupBy(group, measure).agg(F.count(F.lit(1)).alias("__n"))
+    counts = df.groupBy(group, measure).agg(F.count(F.lit(1)).alias("__n"))
     ranged = counts.repartitionByRange(
         parts, F.col(group).asc_nulls_first(), F.col(measure).desc_nulls_last()
     ).withColumn("__pid", F.spark_partition_id())

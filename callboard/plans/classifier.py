@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.functions.numbers import safe_ratio
+from callboard.session import reliable_checkpoint
 from callboard.sources.tables import Tables
 
 FEATURES = [
@@ -76,25 +77,40 @@ def top_performer_classifier(
     everyone.
 
     Columns: id, split ('train', 'test', or 'unlabelled' for employees without a
-    success ratio), label, probability, predicted.  The split follows from the
-    id and the seed.
+    success ratio), label, probability, predicted, and on every row the share of test
+    employees that are predicted right (accuracy) and that of the commoner label among
+    them (majority_share), which a useful model exceeds.  The split follows from the id
+    and the seed.  Without anyone to learn from, there are no predictions.
     """
     tested = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1000)) < int(test_share * 1000)
     split = F.when(F.col("label").isNull(), "unlabelled").when(tested, "test").otherwise("train")
     data = labelled_employees(staff, call_areas, deals).withColumn("split", split)
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
-        ]
-    ).fit(data.where("split = 'train'"))
-    return model.transform(data).select(
-        "id",
-        "split",
-        (F.col("label") > 0).alias("label"),
-        vector_to_array("probability")[1].alias("probability"),
-        (F.col("prediction") > 0).alias("predicted"),
+    train = data.where("split = 'train'")
+    if train.isEmpty():
+        unknown = F.lit(None)
+        scored = data.withColumns({"chance": unknown.cast("double"), "predicted": unknown.cast("boolean")})
+    else:
+        model = Pipeline(
+            stages=[
+                VectorAssembler(inputCols=FEATURES, outputCol="raw"),
+                StandardScaler(inputCol="raw", outputCol="features"),
+                LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+            ]
+        ).fit(train)
+        scored = model.transform(data).withColumns(
+            {"chance": vector_to_array("probability")[1], "predicted": F.col("prediction") > 0}
+        )
+    label = F.col("label") > 0
+    scored = reliable_checkpoint(
+        scored.select("id", "split", label.alias("label"), F.col("chance").alias("probability"), "predicted")
+    )
+    right = F.col("label") == F.col("predicted")
+    positive = F.avg(F.col("label").cast("double"))
+    test = scored.where("split = 'test'")
+    return scored.select(
+        "*",
+        test.select(F.avg(right.cast("double"))).scalar().alias("accuracy"),
+        test.select(F.greatest(positive, 1 - positive)).scalar().alias("majority_share"),
     )
 
 

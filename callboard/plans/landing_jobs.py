@@ -91,7 +91,7 @@ def landed_file_audit(landing: DataFrame, specs: dict[str, TableSpec], late_hour
     )
 
 
-def _latest_per(rows: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
+def newest_lines(rows: DataFrame, keys: list[str], value_columns: list[str]) -> DataFrame:
     """Per key, the line with the latest landed_at, then greatest file_name,
     then greatest line_no: a max over a struct that puts those first, which
     aggregates partially before the shuffle."""
@@ -105,10 +105,11 @@ def _latest_per(rows: DataFrame, keys: list[str], value_columns: list[str]) -> D
     return best.select(*keys, "__best.*")
 
 
-def winning_deal_lines(landing: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per deal id, the newest well-formed line with its file_name, landed_at and line_no."""
-    candidates = parse_landed(landing, spec, well_formed_only=True).where(F.col("id").isNotNull())
-    return _latest_per(candidates, ["id"], [c for c in spec.column_names if c != "id"])
+def winning_deal_lines(landing: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per deal id, the newest well-formed line with its file_name, landed_at and
+    line_no, and the ``keep`` columns of its delivery."""
+    candidates = parse_landed(landing, spec, well_formed_only=True, keep=list(keep)).where(F.col("id").isNotNull())
+    return newest_lines(candidates, ["id"], [*(c for c in spec.column_names if c != "id"), *keep])
 
 
 def deal_corrections(deals: DataFrame, landing: DataFrame, spec: TableSpec) -> DataFrame:
@@ -157,7 +158,7 @@ def latest_landed_call_counts(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """Per (id, area as written), the newest well-formed landed call line.
     Columns: id, area, calls_made, calls_successful, landed_at."""
     lines = parse_landed(landing, spec, well_formed_only=True).where(F.col("id").isNotNull())
-    latest = _latest_per(lines, ["id", "area"], ["calls_made", "calls_successful"])
+    latest = newest_lines(lines, ["id", "area"], ["calls_made", "calls_successful"])
     return latest.select("id", "area", "calls_made", "calls_successful", "landed_at")
 
 
@@ -408,12 +409,14 @@ SELECT caller_id, batch_date, lines, units,
 FROM daily
 """
 
+WINNING_DEAL_LINES_SQL = f"""
+SELECT * FROM ({PARSED_DEALS_SQL}) WHERE reason IS NULL AND id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1
+"""
+
 _CORRECTED = ("caller_id", "company", "recipient", "age", "country", "product_sold", "quantity")
 DEAL_CORRECTIONS_SQL = f"""
-WITH w AS (
-  SELECT * FROM ({PARSED_DEALS_SQL}) WHERE reason IS NULL AND id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1
-)
+WITH w AS ({WINNING_DEAL_LINES_SQL})
 """ + " UNION ALL ".join(
     f"""
 SELECT DISTINCT d.id, '{c}' AS column_name, CAST(d.{c} AS VARCHAR) AS old_value, CAST(w.{c} AS VARCHAR) AS new_value,

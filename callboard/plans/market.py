@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callboard.functions.numbers import safe_ratio
 from callboard.functions.text import spelling_key
 from callboard.plans.anomalies import SPELLING_KEY_SQL
 from callboard.plans.landing_jobs import FIRST_DELIVERY_DEALS_SQL
@@ -151,7 +152,7 @@ def offer_hit_shares(bought: DataFrame, offers: int = 5) -> DataFrame:
 
     One product of each company that buys several is kept out.  One row: companies,
     hit_share, and popular_hit_share, that of offering every company the most widely
-    bought products that it doesn't buy.
+    bought products that it doesn't buy.  Both are null if no company buys several.
     """
     some = F.max_by("product", F.xxhash64("company_key", "product"))
     kept_out = reliable_checkpoint(
@@ -167,8 +168,8 @@ def offer_hit_shares(bought: DataFrame, offers: int = 5) -> DataFrame:
         .join(hits(next_offers(learned, offers, related=False), "popular"), ["company_key", "product"], "left")
         .agg(
             F.count("*").alias("companies"),
-            (F.count("hit") / F.count("*")).alias("hit_share"),
-            (F.count("popular") / F.count("*")).alias("popular_hit_share"),
+            safe_ratio(F.count("hit"), F.count("*")).alias("hit_share"),
+            safe_ratio(F.count("popular"), F.count("*")).alias("popular_hit_share"),
         )
     )
 

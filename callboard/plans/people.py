@@ -1,5 +1,6 @@
-"""Employees over time: the dated staff table, the best sellers by the country
-people work from, and people registered under two ids.
+"""Employees over time: the dated staff table, deals with what held for their caller
+on the day, the best sellers by the country people work from, and people registered
+under two ids.
 
 ``staff_changes`` logs an employee's name, address and country; each entry holds
 from its time on.  Entries without an employee or a time can't be placed and are
@@ -17,9 +18,10 @@ from callboard.functions.text import spelling_key
 from callboard.operators.joins import lookup_join
 from callboard.operators.ranking import top_n_per_group
 from callboard.plans.anomalies import SPELLING_KEY_SQL
+from callboard.plans.landing_jobs import WINNING_DEAL_LINES_SQL, winning_deal_lines, write_table
 from callboard.session import scratch_path
 from callboard.sources.sinks import read_report_csv, write_single_csv
-from callboard.sources.tables import Tables
+from callboard.sources.tables import Tables, TableSpec
 
 HELD = ["name", "address", "country"]
 
@@ -104,6 +106,45 @@ def reregistered_staff(staff: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def held_on_days(asked: DataFrame, history: DataFrame) -> DataFrame:
+    """For each different ``staff_id`` and ``day`` asked for, the period of
+    ``staff_history`` that holds when the day (UTC) ends, if there is one.
+
+    Columns: staff_id, day, valid_from, name, address, country.
+    """
+    ends = (F.unix_date("day").cast("bigint") + 1) * 86_400_000_000
+    begun = F.unix_micros("valid_from") < ends
+    latest = F.max_by(F.struct("valid_from", *HELD), "valid_from")
+    return (
+        asked.select("staff_id", "day")
+        .distinct()
+        .join(history.select("staff_id", "valid_from", *HELD), "staff_id")
+        .where(begun)
+        .groupBy("staff_id", "day")
+        .agg(latest.alias("held"))
+        .select("staff_id", "day", "held.*")
+    )
+
+
+def dated_deals(landing: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Every landed deal as its newest line says, with its caller's name, address and
+    country at the end of the deal's day.
+
+    A period is looked up once per caller and day, so a busy caller's deals meet one
+    row, not all periods.  Deals without a caller known on that day have nulls there.
+    Columns: those of the deal with ``batch_date`` after ``id``, caller_name,
+    caller_address, caller_country, valid_from.
+    """
+    deals = winning_deal_lines(landing, spec, keep=("batch_date",))
+    asked = deals.select(F.col("caller_id").alias("staff_id"), F.col("batch_date").alias("day")).where("staff_id is not null")
+    held = held_on_days(asked, staff_history(changes)).withColumnsRenamed({c: f"caller_{c}" for c in HELD})
+    same = (F.col("caller_id") == F.col("staff_id")) & (F.col("batch_date") == F.col("day"))
+    first, *others = spec.column_names
+    return deals.join(held, same, "left").select(
+        first, "batch_date", *others, *[f"caller_{c}" for c in HELD], "valid_from"
+    )
+
+
 def staff_history_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the dated staff table, and the entries set aside beside it."""
     changes, output = Tables(spark, base)["staff_changes"], scratch_path(spark, "staff-history")
@@ -119,6 +160,13 @@ def best_sellers_by_staff_country_report(spark: SparkSession, base: str) -> Data
     return read_report_csv(spark, path, "name string, country string, items_sold bigint")
 
 
+def dated_deals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the fact table of dated deals below the checkpoint folder."""
+    t = Tables(spark, base)
+    facts = dated_deals(t.csv_landing, t["staff_changes"], t.specs()["deals"])
+    return write_table(facts, scratch_path(spark, "dated-deals"))
+
+
 def reregistered_staff_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return reregistered_staff(t.staff, t["staff_changes"])
@@ -150,6 +198,14 @@ FROM deals LEFT JOIN now ON caller_id = staff_id GROUP BY now.name, now.country
 QUALIFY rank() OVER (PARTITION BY now.country ORDER BY sum(quantity) DESC NULLS LAST) = 1
 """
 
+DATED_DEALS_SQL = f"""
+WITH w AS ({WINNING_DEAL_LINES_SQL}), h AS ({STAFF_HISTORY_SQL})
+SELECT w.id, w.batch_date, w.caller_id, w.company, w.recipient, w.age, w.country, w.product_sold, w.quantity,
+       h.name AS caller_name, h.address AS caller_address, h.country AS caller_country, h.valid_from
+FROM w LEFT JOIN h ON h.staff_id = w.caller_id AND h.valid_from < w.batch_date + INTERVAL 1 DAY
+  AND (h.valid_to IS NULL OR h.valid_to >= w.batch_date + INTERVAL 1 DAY)
+"""
+
 _NAME, _ADDRESS = (SPELLING_KEY_SQL.format(f"nfc_normalize({c})") for c in ("name", "address"))
 REREGISTERED_STAFF_SQL = f"""
 WITH s AS (SELECT id, {_NAME} AS n, {_ADDRESS} AS a FROM staff),

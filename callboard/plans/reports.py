@@ -23,7 +23,7 @@ from callboard.functions.numbers import safe_ratio
 from callboard.operators.aggregates import grouped_sum, ratio_of_sums
 from callboard.operators.joins import lookup_join
 from callboard.operators.ranking import distributed_rank, top_k, top_n_per_group
-from callboard.session import scratch_path
+from callboard.session import reliable_checkpoint, scratch_path
 from callboard.sources.sinks import read_report_csv, write_single_csv
 from callboard.sources.tables import Tables
 
@@ -185,30 +185,16 @@ def best_sellers(deals: DataFrame, staff: DataFrame) -> DataFrame:
 def sales_leaderboard(call_areas: DataFrame, staff: DataFrame) -> DataFrame:
     """Every call row ranked by its employee's sales within the department.
 
-    Equal amounts share a rank and the next skips (1, 1, 3); nulls rank last.
-    The number of joined rows per (area, amount) is derived from per-id
-    counts of both tables, so the row-level join runs once, for the output.
+    Equal amounts share a rank and the next skips (1, 1, 3); nulls rank last.  The
+    joined rows are stored once, and the ranks are found and attached there.
     Columns: id, name, area, sales_amount, rank.
     """
     people = staff.select(
         F.col("id").alias("staff_id"), "name", F.col("sales_amount").cast("double")
     )
-    joined = lookup_join(
-        call_areas.select("id", "area"), people, "id", "staff_id"
-    )
-    call_counts = call_areas.groupBy("id", "area").agg(F.count(F.lit(1)).alias("calls"))
-    staff_counts = (
-        people.where(F.col("staff_id").isNotNull())
-        .groupBy("staff_id", "sales_amount")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-    pairs = lookup_join(call_counts, staff_counts, "id", "staff_id")
-    counts = pairs.groupBy("area", "sales_amount").agg(
-        F.sum(F.col("calls") * F.coalesce(F.col("records"), F.lit(1))).alias("__n")
-    )
-    ranked = distributed_rank(
-        joined.select("id", "name", "area", "sales_amount"), "area", "sales_amount", counts=counts
-    )
+    joined = lookup_join(call_areas.select("id", "area"), people, "id", "staff_id")
+    stored = reliable_checkpoint(joined.select("id", "name", "area", "sales_amount"))
+    ranked = distributed_rank(stored, "area", "sales_amount")
     return ranked.select("id", "name", "area", "sales_amount", F.col("rank").cast("int"))
 
 
@@ -365,11 +351,15 @@ FROM call_areas c LEFT JOIN staff s ON c.id = s.id
 def mailing_by_postcode(call_areas: DataFrame, staff: DataFrame, area: str = "Marketing") -> DataFrame:
     """The mailing list counted per postcode district (the four digits of
     the extracted postcode), so one mailing batch goes to each district;
-    addresses without a postcode form the null district.
+    addresses without a postcode form the null district.  Both tables are counted per
+    employee before they meet.
     Columns: postcode_digits, mailings."""
-    mailing = mailing_list(call_areas, staff, area)
-    digits = F.when(F.col("post_code").rlike(r"^[0-9]{4}"), F.substring("post_code", 1, 4))
-    return mailing.groupBy(digits.alias("postcode_digits")).agg(F.count(F.lit(1)).alias("mailings"))
+    calls = call_areas.where(F.col("area") == F.lit(area)).groupBy("id").agg(F.count("*").alias("calls"))
+    post_code = extract_postcode("address")
+    digits = F.when(post_code.rlike(r"^[0-9]{4}"), F.substring(post_code, 1, 4))
+    people = staff.groupBy(F.col("id").alias("staff_id"), digits.alias("postcode_digits")).agg(F.count("*").alias("records"))
+    mailings = F.sum(F.col("calls") * F.coalesce("records", F.lit(1)))
+    return lookup_join(calls, people, "id", "staff_id").groupBy("postcode_digits").agg(mailings.alias("mailings"))
 
 
 MAILING_BY_POSTCODE_SQL = """

@@ -22,7 +22,7 @@ from callboard.streaming.landing import (
     hourly_arrivals,
     landing_stream,
 )
-
+from callboard.streaming.overdue import OverdueFiles
 
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 500
@@ -46,6 +46,11 @@ def stream_daily_units_job(spark: SparkSession, base: str, folder: str | None =
     return job.run(_landing(spark, base))
 
 
+def stream_missing_files_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    job = OverdueFiles(folder or scratch_path(spark, "stream-missing-files"))
+    return job.run(_landing(spark, base))
+
+
 def stream_top_products_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     spec = Tables(spark, base).specs()["deals"]
     job = TopProducts(spec, folder or scratch_path(spark, "stream-top-products"))

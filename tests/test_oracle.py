@@ -7,6 +7,7 @@ import pytest
 
 from callboard.plans import activity, anomalies, checks, estimates, job, landing_jobs, market, people, reports
 from callboard.streaming import jobs as streams
+from callboard.streaming import overdue
 from sample_data import data_dir
 from oracle import assert_same_rows
 
@@ -51,6 +52,8 @@ CASES = {
     "namesakes": (anomalies.namesakes_job, anomalies.NAMESAKES_SQL),
     "company_variants": (anomalies.company_variants_job, anomalies.COMPANY_VARIANTS_SQL),
     "unknown_caller_units": (anomalies.unknown_caller_units_job, anomalies.UNKNOWN_CALLER_UNITS_SQL),
+    "dated_deals": (people.dated_deals_job, people.DATED_DEALS_SQL),
+    "stream_missing_files": (streams.stream_missing_files_job, overdue.STREAM_MISSING_FILES_SQL),
     "table_quality": (checks.table_quality_job, checks.TABLE_QUALITY_SQL),
     "validation_results": (checks.validation_results_job, checks.VALIDATION_RESULTS_SQL),
     "cross_table_verdict": (checks.cross_table_verdict_job, checks.CROSS_TABLE_VERDICT_SQL),
