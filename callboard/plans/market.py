@@ -3,6 +3,10 @@ purchase, products that sell to the same companies, and what to offer next."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from callboard.sources.landing import first_delivery_only, parse_landed
 from callboard.sources.tables import Tables, TableSpec
 
 PRIOR_BUYERS = 10
+# The chances of all pairs of so many products take 8 MB.
+MAX_PRODUCTS_IN_MEMORY = 1000
 
 
 def company_retention(landing: DataFrame, spec: TableSpec) -> DataFrame:
@@ -94,57 +100,108 @@ def bought_together(bought: DataFrame, min_percent: float) -> DataFrame:
     )
 
 
-def next_offers(bought: DataFrame, offers: int = 5, related: bool = True) -> DataFrame:
+def next_offers(
+    bought: DataFrame, offers: int = 5, related: bool = True, max_products_in_memory: int = MAX_PRODUCTS_IN_MEMORY
+) -> DataFrame:
     """The products each company doesn't buy yet but most likely would, from ``baskets``.
 
     A product's score is the chance that a company buys it, given one product that the
     company buys, on average over those.  All pairs of products that any company buys
     count; without ``related`` none do, and only overall popularity is left.
     The most widely bought products fill up the list.
-    Companies with the same products are scored once.  Columns: company_key, rank,
-    product, score.
+    Companies with the same products are scored once.  Up to ``max_products_in_memory``
+    products, tasks look the pairs up in memory; more are joined.  Columns: company_key,
+    rank, product, score.
     """
     buyers = bought.select("company_key").distinct().count()
-    shares = bought.groupBy("product").agg((F.count("*") / F.lit(max(buyers, 1))).alias("share"))
-
+    companies = bought.groupBy("company_key").agg(F.array_sort(F.collect_list("product")).alias("products"))
+    alike = companies.groupBy("products").agg(F.count("*").alias("companies"))
+    same = reliable_checkpoint(alike.withColumn("basket", F.monotonically_increasing_id()))
     # Few buyers say little, so each product counts as if PRIOR_BUYERS more had bought
     # like everyone.
-    buyers_of = F.col("companies") / F.col("confidence")
-    pairs = (
-        bought_together(bought, min_percent=0)
-        .where(F.lit(related))
-        .select(
-            F.col("product").alias("own"),
-            F.col("with_product").alias("product"),
-            (F.col("companies") / (buyers_of + PRIOR_BUYERS)).alias("chance"),
-        )
+    popularity = reliable_checkpoint(
+        bought.groupBy("product")
+        .agg(F.count("*").alias("buyers"))
+        .select("product", "buyers", (F.col("buyers") / buyers).alias("share"), (PRIOR_BUYERS / (F.col("buyers") + PRIOR_BUYERS)).alias("doubt"))
+    )
+    if popularity.count() <= max_products_in_memory:
+        scored = scored_in_memory(same, popularity, offers, related)
+    else:
+        pairs = bought_together(bought, min_percent=0).where(F.lit(related))
+        scored = scored_by_joins(same, pairs, popularity, offers)
+    return companies.join(same.select("products", "basket"), "products").join(scored, "basket").select(
+        "company_key", "rank", "product", "score"
     )
 
-    companies = bought.groupBy("company_key").agg(F.array_sort(F.collect_list("product")).alias("products"))
-    same = reliable_checkpoint(companies.select("products").distinct().withColumn("basket", F.monotonically_increasing_id()))
+
+def scored_in_memory(same: DataFrame, popularity: DataFrame, offers: int, related: bool = True) -> DataFrame:
+    """The best products of each basket, for so few products that a task can hold the
+    chances of all pairs.  Columns: basket, rank, product, score."""
+    spark = same.sparkSession
+    known = popularity.orderBy("product").toPandas()
+    place = {product: i for i, product in enumerate(known["product"])}
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        together = np.zeros((len(place), len(place)), np.int64)
+        for frame in frames:
+            for products, companies in zip(frame["products"], frame["companies"]):
+                own = [place[p] for p in products]
+                together[np.ix_(own, own)] += companies
+        own, other = together.nonzero()
+        yield pd.DataFrame({"own": own, "other": other, "n": together[own, other]})
+
+    chances = np.zeros((len(known), len(known)))
+    if related:
+        counted = same.mapInPandas(count, "own int, other int, n bigint").groupBy("own", "other").agg(F.sum("n").alias("n"))
+        pairs = counted.where("own != other").toPandas()
+        chances[pairs["own"], pairs["other"]] = pairs["n"]
+        chances /= known["buyers"].to_numpy()[:, None] + PRIOR_BUYERS
+    held = spark.sparkContext.broadcast((known, place, chances))
+
+    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, place, chances = held.value
+        names, share, doubt = (known[c].to_numpy() for c in ("product", "share", "doubt"))
+        for frame in frames:
+            rows = []
+            for basket, products in zip(frame["basket"], frame["products"]):
+                own = [place[p] for p in products]
+                scores = chances[own].sum(axis=0) / len(own) + share * doubt[own].mean()
+                scores[own] = -1
+                order = np.argsort(-scores, kind="stable")[: min(offers, len(names) - len(own))]
+                rows += [(basket, rank, names[i], scores[i]) for rank, i in enumerate(order, 1)]
+            yield pd.DataFrame(rows, columns=["basket", "rank", "product", "score"])
+
+    return same.mapInPandas(best, "basket bigint, rank int, product string, score double")
+
+
+def scored_by_joins(same: DataFrame, pairs: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
+    """As ``scored_in_memory``, for any number of products, from ``bought_together``."""
     own = same.select("basket", F.explode("products").alias("own"))
-    liked = own.join(pairs, "own").select("basket", "product", "chance")
-    like_everyone = F.avg(PRIOR_BUYERS / (F.col("share") * buyers + PRIOR_BUYERS)).alias("like_everyone")
-    doubt = own.join(shares.withColumnRenamed("product", "own"), "own").groupBy("basket").agg(F.count("*").alias("size"), like_everyone)
+    chance = F.col("companies") / (F.col("companies") / F.col("confidence") + PRIOR_BUYERS)
+    chances = pairs.select(F.col("product").alias("own"), F.col("with_product").alias("product"), chance.alias("chance"))
+    liked = own.join(chances, "own").select("basket", "product", "chance")
+    doubts = popularity.select(F.col("product").alias("own"), "doubt")
+    doubt = own.join(doubts, "own").groupBy("basket").agg(F.count("*").alias("size"), F.avg("doubt").alias("doubt"))
     # A company's products can't fill more places of the popularity list than it has.
     longest = same.agg(F.coalesce(F.max(F.size("products")), F.lit(0))).first()[0] + offers
+    shares = popularity.select("product", "share")
     by_share = Window.orderBy(F.desc("share"), "product")
     popular = shares.orderBy(F.desc("share"), "product").limit(longest).select("product", F.row_number().over(by_share).alias("place"))
     fill = same.select("basket", F.explode(F.sequence(F.lit(1), F.size("products") + offers)).alias("place"))
     candidates = liked.union(fill.join(popular, "place").select("basket", "product", F.lit(0.0)))
 
     best = Window.partitionBy("basket").orderBy(F.desc("score"), "product")
-    offered = (
+    return (
         candidates.groupBy("basket", "product")
         .agg(F.sum("chance").alias("chance"))
-        .join(same.select("basket", F.explode("products").alias("product")), ["basket", "product"], "left_anti")
+        .join(own.withColumnRenamed("own", "product"), ["basket", "product"], "left_anti")
         .join(shares, "product")
         .join(doubt, "basket")
-        .select("basket", "product", (F.col("chance") / F.col("size") + F.col("share") * F.col("like_everyone")).alias("score"))
+        .select("basket", "product", (F.col("chance") / F.col("size") + F.col("share") * F.col("doubt")).alias("score"))
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= offers)
+        .select("basket", "rank", "product", "score")
     )
-    return companies.join(same, "products").join(offered, "basket").select("company_key", "rank", "product", "score")
 
 
 def offer_hit_shares(bought: DataFrame, offers: int = 5) -> DataFrame:

@@ -22,7 +22,8 @@ def test_offers_follow_from_what_a_company_buys(spark):
     assert quality.companies == 120 and quality.hit_share > quality.popular_hit_share
 
 
-def test_every_pair_of_products_counts(spark):
+@pytest.mark.parametrize("in_memory", [70, 69])
+def test_every_pair_of_products_counts(spark, in_memory):
     rnd = random.Random(7)
     baskets_of = {f"c{i}": set(rnd.sample(range(70), 12)) for i in range(90)}
     rows = [(c, f"p{p}") for c, held in baskets_of.items() for p in held]
@@ -32,17 +33,19 @@ def test_every_pair_of_products_counts(spark):
         like_everyone = PRIOR_BUYERS * len(buyers[p]) / len(baskets_of)
         return sum((len(buyers[o] & buyers[p]) + like_everyone) / (len(buyers[o]) + PRIOR_BUYERS) for o in held) / len(held)
 
-    got = {(r.company_key, r["rank"]): r.score for r in next_offers(spark.createDataFrame(rows, "company_key string, product string")).collect()}
+    table = spark.createDataFrame(rows, "company_key string, product string")
+    got = {(r.company_key, r["rank"]): r.score for r in next_offers(table, max_products_in_memory=in_memory).collect()}
     for c, held in baskets_of.items():
         best = sorted((score(held, p) for p in range(70) if p not in held), reverse=True)[:5]
         assert [got[c, rank] for rank in range(1, 6)] == pytest.approx(best)
 
 
-def test_every_company_gets_its_offers_or_all_there_are(spark):
+@pytest.mark.parametrize("in_memory", [1000, 0])
+def test_every_company_gets_its_offers_or_all_there_are(spark, in_memory):
     rows = [("every", p) for p in "abcd"] + [("most", p) for p in "abc"] + [("one", "a")]
     table = spark.createDataFrame(rows, "company_key string, product string")
     got = {}
-    for r in sorted(next_offers(table, offers=2).collect(), key=lambda r: (r.company_key, r.rank)):
+    for r in sorted(next_offers(table, offers=2, max_products_in_memory=in_memory).collect(), key=lambda r: (r.company_key, r.rank)):
         got.setdefault(r.company_key, []).append((r.rank, r.product))
     assert got == {"most": [(1, "d")], "one": [(1, "b"), (2, "c")]}
     assert next_offers(table.limit(0)).count() == 0
