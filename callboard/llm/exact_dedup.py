@@ -1,7 +1,7 @@
 """Exact deduplication of whole texts.
 
-Every input split first reduces its own copies to one row per distinct text,
-so a text that makes up a third of the corpus reaches its owner once per split.
+Every input split first reduces its own copies to one row per distinct text, in a
+trie like those of the owners, so a text that makes up a third of the corpus reaches its owner once per split.
 The remaining texts are shuffled by length and content hash.  Their owners
 insert the full byte strings into compressed radix tries, whose terminal nodes
 give the smallest document id and the number of copies, and each split's
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callboard.llm.batches import record_batches
-from callboard.llm.patricia import PatriciaTrie
+from callboard.llm.patricia import Copies, PatriciaTrie
 from callboard.llm.row_ids import ROW_ID, with_row_ids
 from callboard.sources.tables import read_table
 
@@ -53,36 +53,26 @@ def single_spaced(text: bytes) -> bytes:
     return text
 
 
-def _smaller(a: int | None, b: int | None) -> int | None:
-    return b if a is None else a if b is None else min(a, b)
-
-
 def _reduce_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     split = TaskContext.get().partitionId()
-    held: dict[bytes, list] = {}  # text: digest, smallest id, copies
 
-    def texts() -> Iterator[tuple]:
-        for text, (digest, doc_id, copies) in held.items():
-            route = int.from_bytes(digest[:8], "little", signed=True) ^ len(text)
-            yield True, split, digest, route, doc_id, copies, text
+    def texts(trie: PatriciaTrie) -> Iterator[tuple]:
+        for text, found in trie.strings():
+            route = int.from_bytes(found.digest[:8], "little", signed=True) ^ len(text)
+            yield True, split, found.digest, route, found.smallest, found.count, text
 
     def rows() -> Iterator[tuple]:
-        size = 0
+        trie = PatriciaTrie()
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 normal = single_spaced(text.as_py() or b"")
-                found = held.get(normal)
-                if found is None:
-                    found = held[normal] = [hashlib.sha256(normal).digest(), doc_id, 0]
-                    size += len(normal)
-                found[1] = _smaller(found[1], doc_id)
-                found[2] += 1
-                yield False, split, found[0], hash(doc_id), doc_id, None, None
-                if size > SPLIT_BYTES:
-                    yield from texts()
-                    held.clear()
-                    size = 0
-        yield from texts()
+                digest = hashlib.sha256(normal).digest()
+                trie.add(normal, Copies(doc_id, 1, digest, []))
+                yield False, split, digest, hash(doc_id), doc_id, None, None
+                if trie.held > SPLIT_BYTES:
+                    yield from texts(trie)
+                    trie = PatriciaTrie()
+        yield from texts(trie)
 
     return record_batches(rows(), _SPLIT_SCHEMA)
 
@@ -93,20 +83,14 @@ def _find_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_text = batch.column("is_text")
         yield batch.filter(pc.invert(is_text)).select(_OWNED_SCHEMA.names)
         texts = batch.filter(is_text)
-        names = ("text", "split", "digest", "doc_id", "copies")
-        for text, *member in zip(*(texts.column(n).to_pylist() for n in names)):
-            trie.add(text, member)
+        names = ("text", "doc_id", "copies", "digest", "split")
+        for text, smallest, copies, digest, split in zip(*(texts.column(n).to_pylist() for n in names)):
+            trie.add(text, Copies(smallest, copies, digest, [split]))
 
-    def rows() -> Iterator[tuple]:
-        for members in trie.groups():
-            keep_id = None
-            for _, _, doc_id, _ in members:
-                keep_id = _smaller(keep_id, doc_id)
-            copies = sum(m[3] for m in members)
-            for split, digest, _, _ in members:
-                yield True, split, digest, keep_id, copies
-
-    yield from record_batches(rows(), _OWNED_SCHEMA)
+    rows = (
+        (True, split, found.digest, found.smallest, found.count) for found in trie.groups() for split in found.places
+    )
+    yield from record_batches(rows, _OWNED_SCHEMA)
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
