@@ -22,6 +22,8 @@ from callboard.llm.batches import record_batches
 from callboard.sources.tables import read_table
 
 BUCKETS = 1 << 16
+# Bytes whose trigrams are counted at once.
+BLOCK_BYTES = 1 << 20
 UNDETERMINED = "und"
 
 # At most this many labelled documents of each language are learned from.
@@ -36,11 +38,15 @@ _PREDICTION_SCHEMA = pa.schema(
 )
 
 
-def trigram_buckets(text: str) -> np.ndarray:
-    """Bucket of each byte trigram of the lower-cased text, padded by spaces."""
-    data = np.frombuffer(b" " + text.lower().encode("utf-8", "replace") + b" ", dtype=np.uint8).astype(np.uint32)
-    code = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-    return (code * np.uint32(2654435761)) >> np.uint32(16)
+def trigram_counts(text: str) -> np.ndarray:
+    """Number of byte trigrams of the lower-cased text, padded by spaces, in each bucket."""
+    data = np.frombuffer(b" " + text.lower().encode("utf-8", "replace") + b" ", dtype=np.uint8)
+    counts = np.zeros(BUCKETS, np.int64)
+    for at in range(0, len(data) - 2, BLOCK_BYTES):
+        part = data[at : at + BLOCK_BYTES + 2].astype(np.uint32)
+        code = part[:-2] << 16 | part[1:-1] << 8 | part[2:]
+        counts += np.bincount((code * np.uint32(2654435761)) >> np.uint32(16), minlength=BUCKETS)
+    return counts
 
 
 def held_out(folds: int, id_column: str = "doc_id"):
@@ -57,7 +63,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             total = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
-            total += np.bincount(trigram_buckets(text.as_py()), minlength=BUCKETS)
+            total += trigram_counts(text.as_py())
     rows = ((lang, int(b), int(total[b])) for lang, total in counts.items() for b in total.nonzero()[0])
     return record_batches(rows, _COUNT_SCHEMA)
 
@@ -71,26 +77,33 @@ class LanguageModel:
         self._probabilities = (smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def mixture(self, text: str) -> dict[str, float]:
-        """Proportion of each language found in the text, none for no letters."""
+        """Proportion of each language found in the text, none for no letters.
+
+        All sums run over the different trigram buckets of the text, so a long text
+        takes no more memory than its bytes and BUCKETS columns.
+        """
         if not self.languages or not has_letter(text):
             return {}
-        likelihoods = self._probabilities[:, trigram_buckets(text)]
-        n = likelihoods.shape[1]
-        fits = np.log(likelihoods).sum(axis=1, dtype=np.float64)
-        chosen, shares, fit = [int(fits.argmax())], np.ones(1, np.float32), float(fits.max())
+        counts = trigram_counts(text)
+        buckets = counts.nonzero()[0]
+        times = counts[buckets].astype(np.float64)
+        n = int(times.sum())
+        likelihoods = self._probabilities[:, buckets]
+        fits = np.log(likelihoods) @ times
+        chosen, shares, fit = [int(fits.argmax())], np.ones(1), float(fits.max())
         while len(chosen) < len(self.languages):
             # How much each language would gain from a first small share.
-            gains = likelihoods @ (1 / (shares @ likelihoods[chosen]))
+            gains = likelihoods @ (times / (shares @ likelihoods[chosen]))
             gains[chosen] = 0
             best = int(gains.argmax())
             if gains[best] <= n:
                 break
             trial = [*chosen, best]
             part = likelihoods[trial]
-            weights = np.append(shares * 0.8, np.float32(0.2))
+            weights = np.append(shares * 0.8, 0.2)
             for _ in range(ITERATIONS):
-                weights = weights * (part @ (1 / (weights @ part))) / n
-            raised = float(np.log(weights @ part).sum(dtype=np.float64))
+                weights = weights * (part @ (times / (weights @ part))) / n
+            raised = float(np.log(weights @ part) @ times)
             if raised - fit <= PENALTY * math.log(n):
                 break
             chosen, shares, fit = trial, weights, raised
