@@ -66,10 +66,21 @@ class FMIndex:
         first = self._first[symbol]
         return first + low - start, first + high - start
 
-    def search(self, symbols: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Interval of suffixes that begin with the ``length`` symbols at each place."""
-        low = np.zeros(len(places), np.int64)
-        high = np.full(len(places), len(self.order), np.int64)
-        for back in reversed(range(length)):
-            low, high = self.extend(symbols[places + back], low, high)
-        return low, high
+    def matching_statistics(
+        self, symbols: np.ndarray, ends: np.ndarray, limit: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each end, how many of the ``limit`` symbols before it also occur elsewhere
+        as the end of a longer and longer match, and the interval of that match.
+
+        ``symbols`` is part of what is indexed, so a match with one place is only
+        the text itself, and its search stops there.
+        """
+        length, low = np.zeros((2, len(ends)), np.int64)
+        high = np.full(len(ends), len(self.order), np.int64)
+        live = np.arange(len(ends))
+        for back in range(1, limit + 1):
+            next_low, next_high = self.extend(symbols[ends[live] - back], low[live], high[live])
+            more = next_high - next_low > 1
+            live = live[more]
+            length[live], low[live], high[live] = back, next_low[more], next_high[more]
+        return length, low, high

@@ -5,11 +5,12 @@ the same symbols also start earlier: in a document with a smaller id, or
 earlier in the same one.  The steps:
 
 1. Each input split cuts its documents into runs of windows that share an
-   anchor (see ``anchors``).  Of equal runs within the split only the first
-   moves on; the others are repeats.
-2. Runs meet by anchor.  Of equal runs, all but the first are repeats.  If an
-   anchor has several different runs, the first of each needs its symbols
-   compared, because they may still share windows.
+   anchor (see ``anchors``).  Of runs with equal hashes within the split the first
+   moves on, and also the second if the index has to confirm it; the others are
+   repeats.
+2. Runs meet by anchor, where the same goes for all splits.  If an anchor has
+   several runs left, their symbols need comparing, because different ones may
+   still share windows.
 3. Those symbols are fetched from the documents, and an index over each shard
    of them finds the shared windows.
 4. Each document drops what its repeated windows cover.
@@ -42,7 +43,8 @@ class Repeats(NamedTuple):
 
     ``shared`` gets the symbols of several pieces laid end to end, where each
     piece starts, and the places of all windows; it returns, for each window,
-    the first place with equal symbols.
+    the first place with equal symbols.  With ``confirm`` it also gets the first two
+    of all runs with equal hashes.
     """
 
     words: bool
@@ -50,6 +52,7 @@ class Repeats(NamedTuple):
     gram: int
     shard: int  # symbols that are indexed together, more if one anchor has more
     shared: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    confirm: bool
 
 
 def symbols(text: bytes, words: bool) -> np.ndarray:
@@ -90,14 +93,21 @@ def _blocks(batches: Iterator[pa.RecordBatch], how: Repeats) -> Iterator[np.ndar
         yield flush()
 
 
-def _first_of_equal(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted runs, where each set of equal runs starts, and which runs come
-    strictly after the first of their set."""
+def _sift(found: np.ndarray, confirm: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Of runs that may be equal, those that stand for their set, and the others
+    that come strictly after the first of their set, as stretches of windows.
+
+    The first of each set stands for it, and with ``confirm`` the second, too.
+    """
     found = found[:, np.lexsort((found[3], found[2], found[1], found[0]))]
     new = np.ones(found.shape[1], bool)
     new[1:] = (found[:2, 1:] != found[:2, :-1]).any(axis=0)
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-    return found, new, (found[2:4] != found[2:4, first]).any(axis=0)
+    again = (found[2:4] != found[2:4, first]).any(axis=0)
+    if confirm:
+        second = again & ~np.concatenate(([False], again[:-1]))
+        new, again = new | second, again & ~second
+    return found[:, new], _joined(found[2:, again])
 
 
 def _joined(found: np.ndarray) -> np.ndarray:
@@ -114,11 +124,10 @@ def _joined(found: np.ndarray) -> np.ndarray:
 def _split_runs(how: Repeats):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            found, new, again = _first_of_equal(np.concatenate(held, axis=1))
-            repeats = _joined(found[2:, again])
+            kept, repeats = _sift(np.concatenate(held, axis=1), how.confirm)
             none = pa.nulls(repeats.shape[1], pa.int64())
             yield _batch([pa.array(repeats[0] * 31 + repeats[1]), none, none, *repeats], _RUN_NAMES)
-            yield _batch([found[0, new], *found[:, new]], _RUN_NAMES)
+            yield _batch([kept[0], *kept], _RUN_NAMES)
 
         held, size = [], 0
         for block in _blocks(batches, how):
@@ -138,29 +147,30 @@ def _batch(columns: list, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*arrays[:-1], arrays[-1].cast(pa.int32())], names=names)
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet(how: Repeats):
     names = ["compare", "anchor", "doc_id", "start", "windows"]
 
     def rows(compare: bool, columns: list) -> pa.RecordBatch:
         return _batch([pa.array(np.full(len(columns[-1]), compare)), *columns], names)
 
-    held = []
-    for batch in batches:
-        table = [batch.column(n) for n in _RUN_NAMES[1:]]
-        settled = batch.filter(table[0].is_null())
-        if settled.num_rows:
-            yield rows(False, [settled.column(n) for n in names[1:]])
-        runs_ = batch.filter(table[0].is_valid())
-        held.append(np.stack([runs_.column(n).to_numpy().astype(np.int64) for n in _RUN_NAMES[1:]]))
-    if not held:
-        return
-    found, new, again = _first_of_equal(np.concatenate(held, axis=1))
-    repeats = _joined(found[2:, again])
-    yield rows(False, [pa.nulls(repeats.shape[1], pa.int64()), *repeats])
-    firsts = found[:, new]
-    _, which, count = np.unique(firsts[0], return_inverse=True, return_counts=True)
-    unclear = firsts[:, count[which] > 1]
-    yield rows(True, [unclear[0], *unclear[2:]])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            table = [batch.column(n) for n in _RUN_NAMES[1:]]
+            settled = batch.filter(table[0].is_null())
+            if settled.num_rows:
+                yield rows(False, [settled.column(n) for n in names[1:]])
+            runs_ = batch.filter(table[0].is_valid())
+            held.append(np.stack([runs_.column(n).to_numpy().astype(np.int64) for n in _RUN_NAMES[1:]]))
+        if not held:
+            return
+        kept, repeats = _sift(np.concatenate(held, axis=1), how.confirm)
+        yield rows(False, [pa.nulls(repeats.shape[1], pa.int64()), *repeats])
+        _, which, count = np.unique(kept[0], return_inverse=True, return_counts=True)
+        unclear = kept[:, count[which] > 1]
+        yield rows(True, [unclear[0], *unclear[2:]])
+
+    return run
 
 
 def _fetch(how: Repeats):
@@ -238,7 +248,7 @@ def repeated_windows(docs: DataFrame, how: Repeats) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
-    met = texts.mapInArrow(_split_runs(how), _RUNS).repartition("route").mapInArrow(_meet, _FOUND)
+    met = texts.mapInArrow(_split_runs(how), _RUNS).repartition("route").mapInArrow(_meet(how), _FOUND)
     path = scratch_path(spark, "repeated-runs")
     met.write.parquet(path)
     found = spark.read.parquet(path)

@@ -1,9 +1,10 @@
 """Removing repeated word sequences with an FM-index per shard.
 
-Shards of text in which repeats are possible are indexed.  The documents'
-windows stream through backward search over the index's wavelet tree, and a
-match as long as a window gives the interval of all its places, the first of
-which stays.
+Shards of text in which repeats are possible are indexed.  The documents stream
+through backward search over the index's wavelet tree, which gives matching
+statistics: how far back the text before each word also occurs elsewhere, up to the
+length of a window.  A match that long gives the interval of all its places, the
+first of which stays.
 """
 
 from __future__ import annotations
@@ -25,19 +26,21 @@ def shared_windows(words: np.ndarray, begin: np.ndarray, places: np.ndarray, len
     """For each window of ``words`` at ``places``, the first place with equal words."""
     _, symbols = np.unique(words, return_inverse=True)
     index = FMIndex(symbols)
-    low, high = index.search(symbols, places, length)
-    found, which = np.unique(low, return_inverse=True)
-    ends = np.empty_like(found)
-    ends[which] = high
-    bounds = np.stack([found, ends], axis=1).ravel()
+    matched, low, high = index.matching_statistics(symbols, places + length, length)
+    repeated = matched == length
+    first = places.copy()
+    if not repeated.any():
+        return first
+    found, at, which = np.unique(low[repeated], return_index=True, return_inverse=True)
+    bounds = np.stack([found, high[repeated][at]], axis=1).ravel()
     # Matches may also run from one piece into the next; those don't count.
     inside = np.full(len(words) + 1, len(words))
     inside[places] = places
-    first = np.minimum.reduceat(np.append(inside[index.order], len(words)), bounds)[::2]
-    return first[which]
+    first[repeated] = np.minimum.reduceat(np.append(inside[index.order], len(words)), bounds)[::2][which]
+    return first
 
 
-WORD_REPEATS = Repeats(words=True, length=MIN_WORDS, gram=8, shard=1 << 18, shared=shared_windows)
+WORD_REPEATS = Repeats(words=True, length=MIN_WORDS, gram=8, shard=1 << 18, shared=shared_windows, confirm=True)
 
 
 def without_repeated_words(docs: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def shared_windows(text: np.ndarray, begin: np.ndarray, places: np.ndarray, leng
     return first[places]
 
 
-BYTE_REPEATS = Repeats(words=False, length=MIN_BYTES, gram=32, shard=1 << 15, shared=shared_windows)
+BYTE_REPEATS = Repeats(words=False, length=MIN_BYTES, gram=32, shard=1 << 15, shared=shared_windows, confirm=False)
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -30,6 +31,8 @@ from callboard.llm import (
     substring_dedup,
     suffix_dedup,
 )
+from callboard.llm.fm_index import FMIndex
+from callboard.llm.patricia import Copies, PatriciaTrie
 
 SCHEMA = "text string, bits string, doc_id bigint, lang string, source string, row int"
 
@@ -105,18 +108,28 @@ def test_exact_copies(docs):
 
 
 def test_trie_spills_and_still_groups_equal_strings():
-    from callboard.llm.patricia import PatriciaTrie
-
     rnd = random.Random(2)
     texts = [bytes(rnd.choices(b"ab", k=rnd.randint(0, 9))) for _ in range(3000)]
-    trie = PatriciaTrie(memory_bytes=200)
-    for i, text in enumerate(texts):
-        trie.add(text, i)
     want = {}
     for i, text in enumerate(texts):
-        want.setdefault(text, set()).add(i)
-    groups = list(map(set, trie.groups()))
-    assert sorted(map(sorted, groups)) == sorted(map(sorted, want.values()))
+        want.setdefault(text, []).append(i)
+    for memory in (20_000, None):
+        trie = PatriciaTrie(memory)
+        for i, text in enumerate(texts):
+            trie.add(text, Copies(i, 1, text, [i]))
+        groups = sorted((sorted(c.places), c.smallest, c.count, c.digest) for c in trie.groups())
+        assert groups == sorted((ids, ids[0], len(ids), text) for text, ids in want.items())
+
+
+def test_trie_counts_what_many_tiny_texts_take():
+    texts = [b"%012d" % (i * 7919 % 10**12) for i in range(50_000)]
+    tracemalloc.start()
+    trie = PatriciaTrie()
+    for i, text in enumerate(texts):
+        trie.add(text, Copies(i, 1, hashlib.sha256(text).digest(), [i]))
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken <= trie.held <= 3 * taken
 
 
 def _without_repeats(parts, length):
@@ -151,6 +164,21 @@ def test_repeated_words(docs):
         assert tuple(got[i]) == (i, len(words[i]), sum(gone), kept)
 
 
+def test_matching_statistics_equal_a_plain_search():
+    rnd = random.Random(6)
+    for _ in range(60):
+        text = rnd.choices(range(rnd.randint(1, 4)), k=rnd.randint(12, 60))
+        text = np.unique(text, return_inverse=True)[1]
+        ends = np.arange(5, len(text) + 1)
+        index = FMIndex(text)
+        length, low, high = index.matching_statistics(text, ends, 5)
+        places = lambda part: [i for i in range(len(text)) if text[i : i + len(part)].tolist() == part]
+        for end, size, first, last in zip(ends.tolist(), length.tolist(), low, high):
+            assert size == max(n for n in range(6) if n == 0 or len(places(text[end - n : end].tolist())) > 1)
+            if size:
+                assert sorted(index.order[first:last].tolist()) == places(text[end - size : end].tolist())
+
+
 def test_suffix_order_equals_sorting():
     from callboard.llm.suffix_array import suffix_order
 
@@ -225,6 +253,33 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert set(shares) == {"xa", "xb"} and shares["xa"] > shares["xb"] > 0.2
 
 
+def test_trigrams_of_long_texts_are_all_counted():
+    text = "Añb c" * 300_000
+    data = f" {text.lower()} ".encode()
+    want = Counter(zip(data, data[1:], data[2:]))
+    got = language_id.trigram_counts(text)
+    assert sorted(got[got > 0].tolist()) == sorted(want.values())
+
+
+def test_language_shares_are_the_likeliest_ones():
+    rnd = np.random.default_rng(4)
+    counts = np.zeros((3, language_id.BUCKETS))
+    sounds = ("abcd", "cdef", "xyz")
+    say = lambda lang, n: " ".join("".join(rnd.choice(list(sounds[lang]), 3)) for _ in range(n))
+    for lang in range(3):
+        counts[lang] = language_id.trigram_counts(say(lang, 3000))
+    model = language_id.LanguageModel(["a", "b", "c"], counts)
+    chance = (counts + 0.1) / (counts + 0.1).sum(axis=1, keepdims=True)
+    for words in ((60, 0), (40, 25), (20, 70), (150, 100)):
+        text = say(0, words[0]) + " " + say(1, words[1])
+        times = language_id.trigram_counts(text)
+        fit = lambda share: (np.log(share * chance[0] + (1 - share) * chance[1]) * times).sum()
+        likeliest = max(np.linspace(0, 1, 201), key=fit)
+        got = model.mixture(text)
+        assert set(got) == ({"a", "b"} if words[1] else {"a"})
+        assert got["a"] == pytest.approx(likeliest, abs=0.03)
+
+
 def test_licences_are_found_and_inherited(spark):
     mit = "Released under the MIT License."
     rows = [
@@ -341,6 +396,31 @@ def test_mix_reaches_the_targets(docs):
     assert sorted((r.doc_id, r.taken) for r in again.collect()) == sorted((r.doc_id, r.taken) for r in rows)
 
 
+def test_embeddings_with_a_large_group_equal_brute_force(spark):
+    rnd = np.random.default_rng(7)
+    size = 32
+    centre = rnd.standard_normal(size)
+    group = centre + rnd.standard_normal((1500, size)) * rnd.uniform(0.05, 0.3, (1500, 1))
+    pairs = np.repeat(rnd.standard_normal((900, size)), 2, axis=0) + rnd.standard_normal((1800, size)) * 0.2
+    vectors = rnd.permutation(np.concatenate([group, pairs]).astype(np.float32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    got = np.array([(r.n_links, r.component_id) for r in embedding_dedup.near_embeddings(table).orderBy("vec_id").collect()])
+
+    unit = vectors.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = unit @ unit.T >= embedding_dedup.THRESHOLD
+    links = linked.sum(axis=1) - 1
+    # A pair just at the threshold may be missed, with a chance of MISSED.
+    assert (got[:, 0] <= links).all() and got[:, 0].sum() >= links.sum() * (1 - embedding_dedup.MISSED)
+    label = np.arange(len(unit))
+    while True:
+        lowest = np.where(linked, label, len(unit)).min(axis=1)
+        if (lowest == label).all():
+            break
+        label = lowest
+    assert (got[:, 1] == label).mean() > 0.999
+
+
 def test_empty_tables_give_empty_results(spark):
     table = _table(spark, [])
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
