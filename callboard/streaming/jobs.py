@@ -23,9 +23,12 @@ from callboard.streaming.landing import (
     landing_stream,
 )
 from callboard.streaming.overdue import OverdueFiles
+from callboard.streaming.pairing import DealsAndCalls
 
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 500
+# A stored table may hold its days in any order, so deals and calls wait this long for each other.
+BACKLOG_DAYS = 400
 
 
 def _landing(spark: SparkSession, base: str) -> DataFrame:
@@ -51,6 +54,12 @@ def stream_missing_files_job(spark: SparkSession, base: str, folder: str | None
     return job.run(_landing(spark, base))
 
 
+def stream_deals_and_calls_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    specs = Tables(spark, base).specs()
+    job = DealsAndCalls(specs, folder or scratch_path(spark, "stream-deals-and-calls"), kept_days=BACKLOG_DAYS)
+    return job.run(_landing(spark, base))
+
+
 def stream_top_products_job(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     spec = Tables(spark, base).specs()["deals"]
     job = TopProducts(spec, folder or scratch_path(spark, "stream-top-products"))

@@ -28,6 +28,7 @@ def empty(spark, tmp_path_factory):
         people.dated_deals_job,
         replay.report_totals_by_load_job,
         streams.stream_missing_files_job,
+        streams.stream_deals_and_calls_job,
     ],
 )
 def test_no_rows(spark, empty, job):

@@ -7,7 +7,7 @@ import pytest
 
 from callboard.plans import activity, anomalies, checks, estimates, job, landing_jobs, market, people, reports
 from callboard.streaming import jobs as streams
-from callboard.streaming import overdue
+from callboard.streaming import overdue, pairing
 from sample_data import data_dir
 from oracle import assert_same_rows
 
@@ -53,6 +53,7 @@ CASES = {
     "company_variants": (anomalies.company_variants_job, anomalies.COMPANY_VARIANTS_SQL),
     "unknown_caller_units": (anomalies.unknown_caller_units_job, anomalies.UNKNOWN_CALLER_UNITS_SQL),
     "dated_deals": (people.dated_deals_job, people.DATED_DEALS_SQL),
+    "stream_deals_and_calls": (streams.stream_deals_and_calls_job, pairing.STREAM_DEALS_AND_CALLS_SQL),
     "stream_missing_files": (streams.stream_missing_files_job, overdue.STREAM_MISSING_FILES_SQL),
     "table_quality": (checks.table_quality_job, checks.TABLE_QUALITY_SQL),
     "validation_results": (checks.validation_results_job, checks.VALIDATION_RESULTS_SQL),
