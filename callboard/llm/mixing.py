@@ -2,8 +2,8 @@
 
 The mix is a row of equally long slots.  Slot ``i`` owns the ``i``-th van der
 Corput point, the points are mapped through the cumulative target shares of the
-sources, and the ``k``-th point of a source takes the ``k``-th block of that
-source's shuffled words.  So every stretch of the mix, however short, holds
+sources, the slots of each source are ranked, and its shuffled words are dealt to
+them in that order, in blocks.  So every stretch of the mix, however short, holds
 the sources in nearly their target shares.
 
 Everything is DataFrame operations.  Running totals are taken first within
@@ -29,6 +29,8 @@ MAX_REPEATS = 2
 SLOT_WORDS = 4096
 MIN_SLOTS = 1024
 SEED = 17
+# Slots are ranked within ranges of this many, then over the ranges.
+RANGE_SLOTS = 1 << 16
 
 TIMES = "__times"
 
@@ -89,14 +91,37 @@ def _slots(targets: DataFrame, n_slots: int) -> DataFrame:
     points = parts.withColumn(
         "point", F.explode(F.sequence("part", F.least(F.col("part") + (1 << 16), F.col("end")) - 1))
     )
-    block = F.col("point") - F.col("begin")
-    return points.select(
+    slots = points.select(
         F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("bigint").alias("slot"),
         F.col("number_all").alias("number"),
-        block.alias("block"),
-        (block * F.col("block_words")).alias("first_word"),
-        F.least((block + 1) * F.col("block_words"), F.col("words")).alias("end_word"),
-    ).where("first_word < end_word")
+        (F.col("end") - F.col("begin")).alias("slots"),
+        "words",
+        "block_words",
+    )
+    # Blocks are whole words, so a source may have fewer blocks than slots; the
+    # slots left empty lie evenly among the others.
+    ranked = _ranked(slots).withColumn("blocks", F.ceil(F.col("words") / F.col("block_words")))
+    return (
+        ranked.withColumn("block", F.expr("rank * blocks div slots"))
+        .where("blocks > 0 and (rank = 0 or (rank - 1) * blocks div slots < block)")
+        .select(
+            "slot",
+            "number",
+            "block",
+            (F.col("block") * F.col("block_words")).alias("first_word"),
+            F.least((F.col("block") + 1) * F.col("block_words"), F.col("words")).alias("end_word"),
+        )
+    )
+
+
+def _ranked(slots: DataFrame) -> DataFrame:
+    """The slots with their ``rank`` among those of their source, from 0."""
+    ranges = slots.withColumn("range", F.floor(F.col("slot") / RANGE_SLOTS))
+    earlier = Window.partitionBy("number").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("number", "range").count()
+    before = before.select("number", "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("number", "range").orderBy("slot")) - 1
+    return ranges.withColumn("inside", inside).join(before, ["number", "range"]).withColumn("rank", F.col("before") + F.col("inside"))
 
 
 def _lines(sizes: DataFrame, documents: int) -> DataFrame:

@@ -368,7 +368,7 @@ def test_word_order_counts_beyond_word_frequency(spark):
 
 def test_mix_reaches_the_targets(docs):
     texts, table = docs
-    _, taken = mixing.mix_sources(table)
+    mix, taken = mixing.mix_sources(table)
     rows = taken.collect()
     size = {r.doc_id: len((texts[r.doc_id] or "").encode().split()) for r in rows}
     sources = {}
@@ -392,6 +392,18 @@ def test_mix_reaches_the_targets(docs):
     for name, group in sources.items():
         assert group[0].target == pytest.approx(want[name])
         assert sum(r.taken for r in group) == pytest.approx(want[name], abs=1)
+    # A source's words come in the order of its slots: the pieces of a document lie in
+    # neighbouring slots of its source, once for each pass over the source.
+    places, pieces = {}, mix.collect()
+    for name in sources:
+        slots = sorted({p.slot for p in pieces if p.source == name})
+        rank = {slot: i for i, slot in enumerate(slots)}
+        assert max(b - a for a, b in zip(slots, slots[1:])) <= 4 * (slots[-1] - slots[0]) / (len(slots) - 1) + 1
+        for p in pieces:
+            if p.source == name:
+                places.setdefault(p.doc_id, set()).add(rank[p.slot])
+    for ranks in places.values():
+        assert sum(r - 1 not in ranks for r in ranks) <= 2
     again = mixing.mix_sources(table.repartition(3))[1]
     assert sorted((r.doc_id, r.taken) for r in again.collect()) == sorted((r.doc_id, r.taken) for r in rows)
 
