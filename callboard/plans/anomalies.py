@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from callboard.functions.addresses import PART_NAMES, PART_PATTERNS, address_parts, part_fails
 from callboard.functions.text import spelling_key
+from callboard.operators.aggregates import spread
 from callboard.operators.joins import distinct_keys, filter_by_keys, unmatched_rows
 from callboard.sources.tables import Tables
 
@@ -213,7 +214,7 @@ FROM deals WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
 def exact_dedup_deals(deals: DataFrame) -> DataFrame:
     """The deals table with exact repeated rows removed (null equals null,
     text compared exactly); rows sharing an id but differing elsewhere stay."""
-    return deals.dropDuplicates()
+    return spread(deals, *deals.columns).dropDuplicates()
 
 
 EXACT_DEDUP_DEALS_SQL = "SELECT DISTINCT * FROM deals"
