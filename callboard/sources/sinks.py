@@ -52,6 +52,12 @@ def write_single_csv(df: DataFrame, path: str, sort_by: list | None = None) -> N
     one.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def write_csv_parts(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with CSV part files that each have a header row, written by as
+    many tasks as the table is read by."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
 def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by ``write_single_csv`` with a known schema."""
     df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from callboard.sources.sinks import read_report_csv, write_single_csv
+from callboard.sources.sinks import read_report_csv, write_csv_parts, write_single_csv
 from callboard.sources.tables import DEFAULT_SPECS, TableSpec, load_declared_tables, read_declared_csv, resolve_table_paths
 
 SCHEMA = "id bigint, text string, amount double"
@@ -78,3 +78,11 @@ def test_declared_reader_reads_what_the_sink_writes(spark, tmp_out):
     rows = [(1, 'Say "hi, all" now', 2.5), (2, '"', 0.5), (3, "plain, text", None)]
     write_single_csv(spark.createDataFrame(rows, "id bigint, name string, amount double"), tmp_out)
     assert sorted(tuple(r) for r in read_declared_csv(spark, spec, tmp_out).collect()) == rows
+
+
+def test_parts_are_written_side_by_side_and_read_as_one_table(spark, tmp_out):
+    spec = TableSpec("t", "t", ("id", "name"), ("bigint", "string"))
+    rows = [(i, f"name, {i}") for i in range(30)]
+    write_csv_parts(spark.createDataFrame(rows, "id bigint, name string").repartition(3), tmp_out)
+    assert len(_data_files(tmp_out)) == 3
+    assert sorted(map(tuple, read_declared_csv(spark, spec, tmp_out).collect())) == rows
