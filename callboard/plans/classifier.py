@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callboard.functions.numbers import safe_ratio
+from callboard.operators.aggregates import spread
 from callboard.session import reliable_checkpoint
 from callboard.sources.tables import Tables
 
@@ -38,7 +39,7 @@ def deal_features(deals: DataFrame) -> DataFrame:
     products, mean quantity and buyer age, and the Netherlands share."""
     q = F.col("quantity")
     return (
-        deals.where(F.col("caller_id").isNotNull())
+        spread(deals.where(F.col("caller_id").isNotNull()), "caller_id")
         .groupBy(F.col("caller_id").alias("id"))
         .agg(
             F.count(F.lit(1)).cast("double").alias("deals"),

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from callboard.operators import aggregates
 from callboard.plans.anomalies import exact_dedup_deals
+from callboard.plans.classifier import deal_features
 
 
 def _deals(spark):
@@ -21,3 +22,11 @@ def test_dedup_takes_more_tasks_for_more_rows(spark, monkeypatch):
     found = exact_dedup_deals(_deals(spark))
     assert found.count() == 2000
     assert _tasks(found) == 40
+
+
+def test_features_take_more_tasks_for_more_deals(spark, monkeypatch):
+    monkeypatch.setattr(aggregates, "ROWS_PER_TASK", 100, raising=False)
+    deals = _deals(spark).selectExpr("*", "'p' AS product_sold", "40 AS age")
+    found = deal_features(deals)
+    assert found.count() == 1000
+    assert _tasks(found) == 40
