@@ -5,6 +5,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from callboard.sources.sinks import read_report_csv, write_csv_parts, write_single_csv
 from callboard.sources.tables import DEFAULT_SPECS, TableSpec, load_declared_tables, read_declared_csv, resolve_table_paths
@@ -86,3 +87,17 @@ def test_parts_are_written_side_by_side_and_read_as_one_table(spark, tmp_out):
     write_csv_parts(spark.createDataFrame(rows, "id bigint, name string").repartition(3), tmp_out)
     assert len(_data_files(tmp_out)) == 3
     assert sorted(map(tuple, read_declared_csv(spark, spec, tmp_out).collect())) == rows
+
+
+def test_one_large_file_is_written_and_read_in_blocks(spark, tmp_out):
+    texts = ["plain", 'say "hi"', "two\nlines", '"\n"', "a\r\nb", "", None, " x, y ", "\n\n", "é" * 90]
+    rows = [(i, texts[i % 10], i / 4) for i in range(200)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    write_single_csv(df, tmp_out, [F.col("id").desc()], block_bytes=700)
+    assert len(_data_files(tmp_out)) == 1 and os.path.exists(os.path.join(tmp_out, "_SUCCESS"))
+    whole = read_report_csv(spark, tmp_out, SCHEMA)
+    assert [r.id for r in whole.collect()] == list(range(199, -1, -1))
+    back = read_report_csv(spark, tmp_out, SCHEMA, block_bytes=700)
+    assert sorted(map(tuple, back.collect())) == rows
+    per_task = back.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 5 and max(r["count"] for r in per_task) < 50
